@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.naming import logical_table, table_shard
-from rowtide.operators.envelope import explode_rows, named_image, parse_envelope
+from rowtide.operators.envelope import named_image, parse_envelope
 from rowtide.session import small_side
 
 IDENTITY = ["db", "tbl", "dt", "pk"]
@@ -48,48 +48,98 @@ def route(df: DataFrame) -> DataFrame:
     )
 
 
-def with_key(routed: DataFrame, settings: DataFrame) -> DataFrame:
-    """Add ``key_col`` (from settings for exactly this ``(db, tbl)``, else ``id``) and ``pk``.
+def key_lookup(settings: DataFrame) -> DataFrame:
+    """``(_s_db, _s_tbl, _s_key)``: tables whose key column is not the default."""
+    return small_side(
+        normalize_settings(settings)
+        .where(F.col("key_col").isNotNull())
+        .select(F.col("db").alias("_s_db"), F.col("tbl").alias("_s_tbl"), F.col("key_col").alias("_s_key")),
+        bound=settings,
+    )
+
+
+def with_key_col(routed: DataFrame, settings: DataFrame) -> DataFrame:
+    """Add ``key_col``: from settings for exactly this ``(db, tbl)``, else ``id``.
 
     Settings are a small dimension: they are broadcast after a row-count check, so
     the change stream is never shuffled for this lookup.
     """
-    keys = small_side(
-        normalize_settings(settings)
-        .where(F.col("key_col").isNotNull())
-        .select(F.col("db").alias("_s_db"), F.col("tbl").alias("_s_tbl"), F.col("key_col").alias("_s_key"))
+    keys = key_lookup(settings)
+    joined = routed.join(keys, (routed["db"] == keys["_s_db"]) & (routed["tbl"] == keys["_s_tbl"]), "left")
+    return joined.select(*routed.columns, F.coalesce(F.col("_s_key"), F.lit(DEFAULT_KEY)).alias("key_col"))
+
+
+def with_key(routed: DataFrame, settings: DataFrame) -> DataFrame:
+    """Add ``key_col`` and ``pk``, the row image's text for the key column."""
+    return with_key_col(routed, settings).select("*", F.try_element_at(F.col("row"), F.col("key_col")).alias("pk"))
+
+
+def keyed_records(messages: DataFrame, settings: DataFrame) -> DataFrame:
+    """Parsed, routed records with their key column, and the reason they are refused.
+
+    The record text is kept only for refused records, so a persisted copy of this
+    frame stays close to the size of the accepted changes.  Everything a batch
+    needs (changes, rejects, targets) derives from it without parsing again.
+    """
+    parsed = parse_envelope(messages)
+    keyed = with_key_col(route(parsed), settings)
+    dml = F.col("well_formed") & F.col("is_dml")
+    no_rows = dml & (F.col("data").isNull() | (F.size("data") == 0))
+    missing = dml & F.coalesce(
+        F.exists("data", lambda r: F.try_element_at(r, F.col("key_col")).isNull()), F.lit(False)
     )
-    joined = routed.join(
-        keys,
-        (routed["db"] == keys["_s_db"]) & (routed["tbl"] == keys["_s_tbl"]),
-        "left",
+    reason = F.when(~F.col("well_formed"), "malformed").when(no_rows, "no_rows").when(missing, "missing_key")
+    return keyed.select(
+        "partition",
+        "offset",
+        "timestamp",
+        "is_object",
+        "is_dml",
+        "well_formed",
+        "op",
+        "database",
+        "table",
+        "db",
+        "tbl",
+        "dt",
+        "key_col",
+        "ts",
+        "es",
+        F.when(dml, F.col("data")).alias("data"),
+        F.when(dml, F.col("old")).alias("old"),
+        "mysql_type",
+        "sql_type",
+        reason.alias("reason"),
+        F.when(reason.isNotNull(), F.col("value")).alias("value"),
     )
-    key_col = F.coalesce(F.col("_s_key"), F.lit(DEFAULT_KEY))
-    return joined.select(
-        *[c for c in routed.columns],
-        key_col.alias("key_col"),
-    ).select("*", F.try_element_at(F.col("row"), F.col("key_col")).alias("pk"))
 
 
-def keyed_rows(messages: DataFrame, settings: DataFrame) -> DataFrame:
-    """Every row image of every row-change record, routed and keyed (``pk`` may be null)."""
-    return with_key(route(explode_rows(parse_envelope(messages))), settings)
+def rows_of(records: DataFrame) -> DataFrame:
+    """One keyed change per row image of the row-change records (``pk`` may be null)."""
+    return (
+        records.where(F.col("is_dml"))
+        .select(
+            "partition", "offset", "timestamp", "op", "database", "table", "db", "tbl", "dt", "key_col",
+            "ts", "es", "mysql_type", "sql_type", "old", "well_formed",
+            F.posexplode("data").alias("pos", "row"),
+        )
+        .select(
+            "*",
+            F.try_element_at(F.col("row"), F.col("key_col")).alias("pk"),
+            F.try_element_at(F.col("old"), F.col("pos") + 1).alias("old_row"),
+        )
+        .drop("old")
+    )
 
 
-def accepted_changes(messages: DataFrame, settings: DataFrame) -> DataFrame:
-    """Changes the replicator applies: well-formed row-change records, key present.
+def keyed_rows(messages: DataFrame, settings: DataFrame) -> DataFrame:
+    """Every row image of every row-change record, routed and keyed (``pk`` may be null)."""
+    return rows_of(keyed_records(messages, settings))
 
-    Columns: ``partition``, ``offset``, ``pos``, ``timestamp``, ``db``, ``tbl``,
-    ``dt``, ``pk``, ``key_col``, ``op``, ``ts``, ``es``, ``row`` (full image),
-    ``image`` (fields declared in mysqlType, nulls omitted), ``old_row``,
-    ``mysql_type``, ``sql_type``, ``table`` (physical name).
 
-    Records repeated at one topic position are *not* removed here: operators that
-    keep the newest version per key absorb copies inside their own shuffle, and
-    counting operators call :func:`distinct_changes` on the columns they need.
-    """
-    rows = keyed_rows(messages, settings)
-    return rows.where(F.col("well_formed") & F.col("pk").isNotNull()).select(
+def changes_of(records: DataFrame) -> DataFrame:
+    """Accepted changes from keyed records (see :func:`accepted_changes`)."""
+    return rows_of(records).where(F.col("well_formed") & F.col("pk").isNotNull()).select(
         "partition",
         "offset",
         "pos",
@@ -111,11 +161,40 @@ def accepted_changes(messages: DataFrame, settings: DataFrame) -> DataFrame:
     )
 
 
+def accepted_changes(messages: DataFrame, settings: DataFrame) -> DataFrame:
+    """Changes the replicator applies: well-formed row-change records, key present.
+
+    Columns: ``partition``, ``offset``, ``pos``, ``timestamp``, ``db``, ``tbl``,
+    ``dt``, ``pk``, ``key_col``, ``op``, ``ts``, ``es``, ``row`` (full image),
+    ``image`` (fields declared in mysqlType, nulls omitted), ``old_row``,
+    ``mysql_type``, ``sql_type``, ``table`` (physical name).
+
+    Records repeated at one topic position are *not* removed here: operators that
+    keep the newest version per key absorb copies inside their own shuffle, and
+    counting operators call :func:`distinct_changes` on the columns they need.
+    """
+    return changes_of(keyed_records(messages, settings))
+
+
 def distinct_changes(changes: DataFrame) -> DataFrame:
     """One change per ``(partition, offset, pos)``; select needed columns first."""
     return changes.dropDuplicates(POSITION)
 
 
+def rejects_of(records: DataFrame) -> DataFrame:
+    """Refused records and row images from keyed records (see :func:`rejects`)."""
+    whole = records.where(F.col("reason").isin("malformed", "no_rows")).select(
+        "partition", "offset", F.lit(None).cast("int").alias("pos"), "reason", "value"
+    )
+    per_row = (
+        records.where(F.col("reason") == "missing_key")
+        .select("partition", "offset", "value", "key_col", F.posexplode("data").alias("pos", "row"))
+        .where(F.try_element_at(F.col("row"), F.col("key_col")).isNull())
+        .select("partition", "offset", "pos", F.lit("missing_key").alias("reason"), "value")
+    )
+    return whole.unionByName(per_row).dropDuplicates(POSITION)
+
+
 def rejects(messages: DataFrame, settings: DataFrame) -> DataFrame:
     """Records (or row images) the replicator refuses, with a reason.
 
@@ -126,19 +205,4 @@ def rejects(messages: DataFrame, settings: DataFrame) -> DataFrame:
 
     Non-row records (DDL and the like) are skipped, not refused.
     """
-    parsed = parse_envelope(messages)
-    malformed = parsed.where(~F.col("well_formed")).select(
-        "partition", "offset", F.lit(None).cast("int").alias("pos"), F.lit("malformed").alias("reason"), "value"
-    )
-    no_rows = parsed.where(
-        F.col("well_formed") & F.col("is_dml") & (F.col("data").isNull() | (F.size("data") == 0))
-    ).select("partition", "offset", F.lit(None).cast("int").alias("pos"), F.lit("no_rows").alias("reason"), "value")
-    dml = parsed.where(F.col("well_formed") & F.col("is_dml")).select(
-        "partition", "offset", "value", "database", "table", F.posexplode("data").alias("pos", "row")
-    )
-    missing = (
-        with_key(route(dml), settings)
-        .where(F.col("pk").isNull())
-        .select("partition", "offset", "pos", F.lit("missing_key").alias("reason"), "value")
-    )
-    return malformed.unionByName(no_rows).unionByName(missing).dropDuplicates(POSITION)
+    return rejects_of(keyed_records(messages, settings))

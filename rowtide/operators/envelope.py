@@ -72,12 +72,26 @@ def parse_envelope(messages: DataFrame) -> DataFrame:
         )
     )
     op = F.upper("type")
+    well_formed = (
+        is_object
+        & F.col("type").isNotNull()
+        & F.col("database").isNotNull()
+        & F.col("table").isNotNull()
+        & F.col("ts").isNotNull()
+    )
+    # The derived flags come out of a generator too, so filters on them refer to
+    # computed columns instead of repeating the checks.
+    flags = F.struct(
+        F.coalesce(is_object, F.lit(False)).alias("is_object"),
+        op.alias("op"),
+        F.coalesce(is_object & op.isin(DML_OPS), F.lit(False)).alias("is_dml"),
+        F.coalesce(well_formed, F.lit(False)).alias("well_formed"),
+    )
     return parsed.select(
         "partition",
         "offset",
         "timestamp",
         "value",
-        F.coalesce(is_object, F.lit(False)).alias("is_object"),
         "type",
         "database",
         "table",
@@ -88,17 +102,7 @@ def parse_envelope(messages: DataFrame) -> DataFrame:
         F.col("mysqlType").alias("mysql_type"),
         F.col("sqlType").alias("sql_type"),
         "sql",
-    ).select(
-        "*",
-        op.alias("op"),
-        F.coalesce(F.col("is_object") & op.isin(DML_OPS), F.lit(False)).alias("is_dml"),
-        (
-            F.col("is_object")
-            & F.col("type").isNotNull()
-            & F.col("database").isNotNull()
-            & F.col("table").isNotNull()
-            & F.col("ts").isNotNull()
-        ).alias("well_formed"),
+        F.inline(F.array(flags)),
     )
 
 

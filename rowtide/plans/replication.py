@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rowtide.operators import versions
 from rowtide.operators.changes import IDENTITY, VERSION, accepted_changes
 from rowtide.plans import tables
+from rowtide.plans.reference_sql import ACCEPTED_CTE, LATEST_CTE, with_ctes
 from rowtide.session import new_run_dir
 from rowtide.sources.snapshot import SEED_TS, snapshot_changes
 from rowtide.sources.topic import RECORD_SCHEMA
@@ -335,3 +336,132 @@ def orders_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").cast("decimal(22,2)").alias("revenue"))
     )
 
+
+
+# Reference statements of the write-based jobs' results (DuckDB dialect).
+REPLAY_CHANGE_LOG_SQL = with_ctes(LATEST_CTE, "SELECT db, tbl, dt, pk, ts, row FROM live")
+
+APPLY_CHANGES_SQL = with_ctes(
+    LATEST_CTE,
+    """
+SELECT l.db, l.tbl, l.dt, l.pk, l.ts, l.row,
+       coalesce(lower(trim(s.strategy)), 'delete_insert') AS strategy
+FROM live l LEFT JOIN (SELECT DISTINCT ON (db, tbl) db, tbl, strategy FROM table_settings) s
+  ON l.db = s.db AND l.tbl = s.tbl
+""",
+)
+
+
+def _after_cut_sql(later: str) -> str:
+    return with_ctes(
+        ACCEPTED_CTE,
+        f"""
+SELECT db, tbl, dt, pk, ts, image AS row FROM accepted
+WHERE ts < {DEFAULT_CUT} OR (ts >= {DEFAULT_CUT} AND {later})
+QUALIFY row_number() OVER (PARTITION BY db, tbl, dt, pk
+                           ORDER BY ts DESC, "partition" DESC, "offset" DESC, pos DESC) = 1
+    AND op <> 'DELETE'
+""",
+    )
+
+
+APPLY_INSERT_SQL = _after_cut_sql("op = 'INSERT'")
+UPDATE_DELETE_INSERT_SQL = _after_cut_sql("op = 'UPDATE'")
+UPDATE_MERGE_SQL = UPDATE_DELETE_INSERT_SQL
+MERGE_ON_READ_SQL = _after_cut_sql("true")
+
+DELETE_BY_KEY_SQL = with_ctes(
+    ACCEPTED_CTE,
+    f""",
+base AS (
+  SELECT db, tbl, dt, pk, ts, op, image AS row FROM accepted WHERE ts < {DEFAULT_CUT}
+  QUALIFY row_number() OVER (PARTITION BY db, tbl, dt, pk
+                             ORDER BY ts DESC, "partition" DESC, "offset" DESC, pos DESC) = 1
+), keys AS (
+  SELECT DISTINCT db, tbl, dt, pk FROM accepted WHERE ts >= {DEFAULT_CUT} AND op = 'DELETE'
+)
+SELECT b.db, b.tbl, b.dt, b.pk, b.ts, b.row FROM base b
+WHERE b.op <> 'DELETE' AND NOT EXISTS (
+  SELECT 1 FROM keys k WHERE k.db = b.db AND k.tbl = b.tbl AND k.dt IS NOT DISTINCT FROM b.dt AND k.pk = b.pk)
+""",
+)
+
+STREAM_REPLICATE_SQL = REPLAY_CHANGE_LOG_SQL
+STREAM_RESUME_SQL = REPLAY_CHANGE_LOG_SQL
+
+SINK_PARTITIONED_SQL = with_ctes(
+    LATEST_CTE, "SELECT db, dt, count(*) AS n_rows FROM live WHERE tbl = 'orders' GROUP BY db, dt"
+)
+
+SINK_FANOUT_SQL = with_ctes(
+    LATEST_CTE,
+    """
+SELECT t.db, t.tbl, count(l.pk) AS n_rows, count(DISTINCT l.dt) AS n_dt
+FROM (SELECT DISTINCT db, tbl FROM accepted) t
+LEFT JOIN live l ON l.db = t.db AND l.tbl = t.tbl
+GROUP BY t.db, t.tbl
+""",
+)
+
+SINK_APPEND_SQL = with_ctes(
+    ACCEPTED_CTE, 'SELECT "partition", "offset", pos, db, tbl, dt, op, pk, ts FROM accepted'
+)
+
+STREAM_DOWNSTREAM_SQL = with_ctes(
+    ACCEPTED_CTE, 'SELECT db, tbl, dt, pk, op, ts, "partition", "offset", pos FROM accepted'
+)
+
+SCAN_TABLE_SQL = with_ctes(LATEST_CTE, "SELECT pk, ts, row FROM live WHERE db = 'inv' AND tbl = 'stock'")
+
+SCAN_PARTITION_SQL = with_ctes(
+    LATEST_CTE, "SELECT pk, ts, row FROM live WHERE db = 'shop_01' AND tbl = 'orders' AND dt = '05'"
+)
+
+EVOLVE_SCHEMA_SQL = with_ctes(
+    LATEST_CTE, "SELECT db, dt, pk, row['note'] AS note FROM live WHERE tbl = 'orders'"
+)
+
+CHANGES_PER_MINUTE_STREAM_SQL = with_ctes(
+    ACCEPTED_CTE,
+    """
+SELECT db, tbl, make_timestamp((ts - ts % 60000) * 1000) AS window_start,
+       count(*) AS n, count(*) FILTER (WHERE op = 'DELETE') AS n_deletes
+FROM accepted GROUP BY ALL
+""",
+)
+
+_SEEDED_CTE = ACCEPTED_CTE + r""",
+seeded AS (
+  SELECT source_db AS db,
+         CASE WHEN regexp_matches(source_table, '^(.*)_([0-9]+)\z') THEN regexp_extract(source_table, '^(.*)_([0-9]+)\z', 2) END AS dt,
+         CAST(id AS VARCHAR) AS pk, -1::BIGINT AS ts, -1 AS "partition", -1::BIGINT AS "offset", -1 AS pos, 'INSERT' AS op,
+         status, CAST(amount AS VARCHAR) AS amount, CAST(NULL AS VARCHAR) AS note,
+         strftime(created_at AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') AS created_at
+  FROM order_snapshot
+  UNION ALL
+  SELECT db, dt, pk, ts, "partition", "offset", pos, op, image['status'], image['amount'], image['note'], image['created_at']
+  FROM accepted WHERE tbl = 'orders'
+), seeded_live AS (
+  SELECT * FROM seeded
+  QUALIFY row_number() OVER (PARTITION BY db, dt, pk ORDER BY ts DESC, "partition" DESC, "offset" DESC, pos DESC) = 1
+      AND op <> 'DELETE'
+)"""
+
+SEED_REPLICA_FROM_SNAPSHOT_SQL = with_ctes(
+    _SEEDED_CTE,
+    "SELECT db, dt, pk, status, TRY_CAST(amount AS DECIMAL(12,2)) AS amount, note, CASE WHEN ts <> -1 THEN ts END AS ts FROM seeded_live",
+)
+
+ORDERS_REVENUE_BY_SHARD_STATUS_SQL = with_ctes(
+    _SEEDED_CTE,
+    "SELECT dt, status, count(*) AS n, CAST(sum(TRY_CAST(amount AS DECIMAL(12,2))) AS DECIMAL(22,2)) AS revenue FROM seeded_live GROUP BY ALL",
+)
+
+ORDERS_DAILY_REVENUE_SQL = with_ctes(
+    _SEEDED_CTE,
+    """
+SELECT TRY_CAST(left(created_at, 10) AS DATE) AS day, count(*) AS n,
+       CAST(sum(TRY_CAST(amount AS DECIMAL(12,2))) AS DECIMAL(22,2)) AS revenue
+FROM seeded_live WHERE TRY_CAST(left(created_at, 10) AS DATE) IS NOT NULL GROUP BY ALL
+""",
+)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +15,10 @@ BROADCAST_ROW_LIMIT = 100_000
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
-    Read from the session (``spark.checkpoint.dir``); jobs never fall back to a
-    machine-local folder, because executors may run on other hosts.
+    Read from the session (``spark.checkpoint.dir``).  Only a session running in
+    local mode, where driver and executors share one machine, gets a fresh local
+    folder when the setting is missing; on a cluster the setting is required,
+    because executors run on other hosts.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
@@ -23,6 +26,10 @@ def shared_dir(spark: SparkSession) -> str:
             path = spark.sparkContext.getCheckpointDir()
         except Exception:
             path = None
+    if not path and spark.sparkContext.master.startswith("local"):
+        path = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        spark.conf.set("spark.checkpoint.dir", path)
+        spark.sparkContext.setCheckpointDir(path)
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
@@ -36,11 +43,13 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/rowtide/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, bound: DataFrame | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only after checking it holds at most ``limit`` rows.
 
-    The check reads at most ``limit + 1`` rows.  A larger side is returned
-    unchanged, so the join falls back to a shuffle join planned by Catalyst/AQE.
+    ``bound`` optionally names a frame with at least as many rows as ``df`` (its
+    input before filtering or de-duplication), so the check needs no shuffle.  The
+    check reads at most ``limit + 1`` rows.  A larger side is returned unchanged,
+    so the join falls back to a shuffle join planned by Catalyst and AQE.
     """
-    n = df.limit(limit + 1).count()
+    n = (bound if bound is not None else df).limit(limit + 1).count()
     return F.broadcast(df) if n <= limit else df

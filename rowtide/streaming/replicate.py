@@ -28,10 +28,11 @@ from rowtide.operators.changes import (
     IDENTITY,
     STRATEGIES,
     VERSION,
-    accepted_changes,
+    changes_of,
     distinct_changes,
+    keyed_records,
     normalize_settings,
-    rejects,
+    rejects_of,
 )
 from rowtide.operators.versions import latest_per_key
 from rowtide.tables.replica import ReplicaStore
@@ -115,22 +116,22 @@ def replicate_batch(
 
     ``change_filter`` optionally restricts which accepted changes are applied.
     """
-    changes = accepted_changes(messages, settings)
+    records = keyed_records(messages, settings).persist(StorageLevel.MEMORY_AND_DISK)
+    changes = changes_of(records)
     if change_filter is not None:
         changes = changes.where(change_filter)
-    changes = changes.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         plan_targets(changes, settings)
         bid = int(batch_id)
         log = distinct_changes(changes.select(*CHANGELOG_COLUMNS))
         log.write.mode("overwrite").parquet(f"{store.changelog_path}/batch_id={bid}")
-        rejects(messages, settings).write.mode("overwrite").parquet(f"{store.rejects_path}/batch_id={bid}")
+        rejects_of(records).write.mode("overwrite").parquet(f"{store.rejects_path}/batch_id={bid}")
         log.groupBy("db", "tbl", "op").agg(F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(
             f"{store.metrics_path}/batch_id={bid}"
         )
         return apply_batch(changes, bid, store, settings, strategy_override, max_workers)
     finally:
-        changes.unpersist()
+        records.unpersist()
 
 
 def start_replication(

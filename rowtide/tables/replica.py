@@ -299,6 +299,12 @@ class ReplicaStore:
             self.folds_path(db, tbl)
         )
 
+    def fold_pending(self, db: str, tbl: str) -> None:
+        """Fold every side-table batch written so far into the replica."""
+        side = self._read_evolving(self.side_path(db, tbl), {SHARD: T.StringType(), "batch_id": T.LongType()})
+        if side is not None:
+            self.fold_side(db, tbl, side.agg(F.max("batch_id")).first()[0])
+
     def delete_keys(self, db: str, tbl: str, keys: DataFrame) -> None:
         """Remove stored rows named by ``keys`` (``pk``, ``dt``, and a newer version
         ``ts, partition, offset, pos``), each within its own shard, leaving tombstones."""
@@ -341,6 +347,7 @@ class ReplicaStore:
         gets nothing; the rewrite is recorded with ``data_change = false``.
         """
         path = self.table_path(db, tbl)
+        self.fold_pending(db, tbl)
         stored = self.read_stored(db, tbl)
         if stored is None:
             return
@@ -358,7 +365,10 @@ class ReplicaStore:
     def file_counts(self, db: str, tbl: str) -> DataFrame:
         """Per ``dt``: live rows and data files of the stored replica."""
         stored = self.read_stored(db, tbl)
+        if stored is None:
+            return self.spark.createDataFrame([], "dt string, n_rows bigint, n_files int")
+        stored = stored.select(SHARD, "_deleted", F.input_file_name().alias("_file"))
         return stored.groupBy(SHARD).agg(
             F.count(F.when(~F.col("_deleted"), 1)).alias("n_rows"),
-            F.count_distinct(F.input_file_name()).cast("int").alias("n_files"),
+            F.count_distinct("_file").cast("int").alias("n_files"),
         )
