@@ -85,41 +85,79 @@ def net_changes(changes: DataFrame, t1: int, t2: int) -> DataFrame:
     return agg.select(*IDENTITY, change.alias("change")).where(F.col("change").isNotNull())
 
 
-def row_history(changes: DataFrame) -> DataFrame:
+DEFAULT_BUCKET_MS = 60_000
+
+
+def row_history(changes: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
     """One interval of validity per INSERT/UPDATE version of each identity.
 
     ``valid_from`` is the version's ts, ``valid_to`` the ts of the identity's next
-    version of any op (null when none).  Copies of one position are folded inside
-    the same window, so no separate de-duplication shuffle is needed.
+    version of any op (null when none).
+
+    A key's history is split into ``bucket_ms`` buckets of source time, so a key
+    with a large share of all changes is spread over one group per bucket.  The
+    next version inside a bucket comes from a window over the bucket; for a
+    bucket's last version it is the first version of the key's next non-empty
+    bucket, found over a per-bucket summary whose size is bounded by time span,
+    not by the number of changes.
     """
-    w = Window.partitionBy(*IDENTITY).orderBy(*[F.col(c) for c in VERSION])
-    base = changes.select(*POSITION, *IDENTITY, "ts", "op", "image")
-    firsts = base.withColumn("_prev", F.lag(version_struct()).over(w)).where(
-        F.col("_prev").isNull() | (F.col("_prev") != version_struct())
+    b = F.floor(F.col("ts") / F.lit(int(bucket_ms))).cast("bigint")
+    base = changes.select(*POSITION, *IDENTITY, "ts", "op", "image").dropDuplicates(POSITION).withColumn("_b", b)
+    group = [*IDENTITY, "_b"]
+    inside = base.withColumn(
+        "_next_in", F.lead("ts").over(Window.partitionBy(*group).orderBy(*[F.col(c) for c in VERSION]))
+    )
+    firsts = base.groupBy(*group).agg(F.min("ts").alias("_first_ts"))
+    nexts = firsts.select(
+        *[F.col(c).alias(f"_n_{c}") for c in group],
+        F.lead("_first_ts").over(Window.partitionBy(*IDENTITY).orderBy("_b")).alias("_next_bucket_ts"),
     )
-    return firsts.withColumn("valid_to", F.lead("ts").over(w)).where(F.col("op") != "DELETE").select(
+    cond = None
+    for c in group:
+        term = inside[c].eqNullSafe(nexts[f"_n_{c}"])
+        cond = term if cond is None else cond & term
+    joined = inside.join(nexts, cond, "left")
+    return joined.where(F.col("op") != "DELETE").select(
         *POSITION,
         *IDENTITY,
         F.col("ts").alias("valid_from"),
-        "valid_to",
+        F.coalesce("_next_in", "_next_bucket_ts").alias("valid_to"),
         F.col("image").alias("row"),
     )
 
 
-def late_changes(changes: DataFrame) -> DataFrame:
+def late_changes(changes: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
     """Changes that arrived after a newer version of the same identity.
 
     For each change, the newest version among changes of its identity that arrived
     strictly earlier is a running maximum over arrival time; the change is late when
     that version is higher than its own, and ``newer_ts`` is that version's ts (the
     greatest ts among all such newer, earlier arrivals).
+
+    The running maximum is split by ``bucket_ms`` buckets of arrival time: a window
+    inside each bucket, plus the maximum over the key's earlier buckets from a
+    per-bucket summary, so a hot key is spread over many groups.
     """
     arrival = F.unix_micros("timestamp")
-    w = Window.partitionBy(*IDENTITY).orderBy(arrival).rangeBetween(Window.unboundedPreceding, -1)
-    base = changes.select(*POSITION, *IDENTITY, "ts", "timestamp")
-    seen = base.withColumn("_newest_before", F.max(version_struct()).over(w))
-    return (
-        seen.where(F.col("_newest_before") > version_struct())
-        .select(*POSITION, *IDENTITY, "ts", F.col("_newest_before.ts").alias("newer_ts"))
+    b = F.floor(arrival / F.lit(int(bucket_ms) * 1000)).cast("bigint")
+    base = (
+        changes.select(*POSITION, *IDENTITY, "ts", "timestamp")
         .dropDuplicates(POSITION)
+        .withColumn("_arrival", arrival)
+        .withColumn("_b", b)
+        .withColumn("_v", version_struct())
+    )
+    group = [*IDENTITY, "_b"]
+    w_in = Window.partitionBy(*group).orderBy("_arrival").rangeBetween(Window.unboundedPreceding, -1)
+    inside = base.withColumn("_max_in", F.max("_v").over(w_in))
+    per_bucket = base.groupBy(*group).agg(F.max("_v").alias("_bmax"))
+    w_prev = Window.partitionBy(*IDENTITY).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    prev = per_bucket.select(*[F.col(c).alias(f"_p_{c}") for c in group], F.max("_bmax").over(w_prev).alias("_max_prev"))
+    cond = None
+    for c in group:
+        term = inside[c].eqNullSafe(prev[f"_p_{c}"])
+        cond = term if cond is None else cond & term
+    joined = inside.join(prev, cond, "left").withColumn("_newest_before", F.greatest("_max_in", "_max_prev"))
+    return joined.where(F.col("_newest_before") > F.col("_v")).select(
+        *POSITION, *IDENTITY, "ts", F.col("_newest_before.ts").alias("newer_ts")
     )

@@ -79,13 +79,15 @@ def apply_batch(
     settings: DataFrame,
     strategy_override: str | None = None,
     max_workers: int = 4,
+    targets: list[dict] | None = None,
 ) -> list[dict]:
     """Apply accepted changes (any number per key) to their replicas.
 
     Each receiving table is written by its own Spark job; up to ``max_workers``
-    of them run concurrently.
+    of them run concurrently.  ``targets`` may pass a plan already made for these
+    changes by :func:`plan_targets`.
     """
-    targets = plan_targets(changes, settings)
+    targets = targets if targets is not None else plan_targets(changes, settings)
     if strategy_override is not None:
         for t in targets:
             t["strategy"] = strategy_override
@@ -121,7 +123,7 @@ def replicate_batch(
     if change_filter is not None:
         changes = changes.where(change_filter)
     try:
-        plan_targets(changes, settings)
+        targets = plan_targets(changes, settings)
         bid = int(batch_id)
         log = distinct_changes(changes.select(*CHANGELOG_COLUMNS))
         log.write.mode("overwrite").parquet(f"{store.changelog_path}/batch_id={bid}")
@@ -129,7 +131,7 @@ def replicate_batch(
         log.groupBy("db", "tbl", "op").agg(F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(
             f"{store.metrics_path}/batch_id={bid}"
         )
-        return apply_batch(changes, bid, store, settings, strategy_override, max_workers)
+        return apply_batch(changes, bid, store, settings, strategy_override, max_workers, targets)
     finally:
         records.unpersist()
 
