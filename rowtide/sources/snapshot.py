@@ -27,11 +27,11 @@ ORDERS_SNAPSHOT_TYPES = {
 
 
 def _text(col: str, kind: str):
+    """Source text of a snapshot value; times are rendered in UTC whatever the session zone."""
     c = F.col(col)
-    if kind.startswith("datetime(3)"):
-        return F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSS")
     if kind.startswith("datetime"):
-        return F.date_format(c, "yyyy-MM-dd HH:mm:ss")
+        utc = F.to_utc_timestamp(c, F.current_timezone())
+        return F.date_format(utc, "yyyy-MM-dd HH:mm:ss.SSS" if kind.startswith("datetime(3)") else "yyyy-MM-dd HH:mm:ss")
     return c.cast("string")
 
 
