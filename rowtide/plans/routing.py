@@ -208,3 +208,17 @@ def approx_distinct_keys(spark: SparkSession, folder: str, rsd: float = 0.01) ->
     return ch.groupBy("db", "tbl").agg(
         F.approx_count_distinct(F.xxhash64("dt", "pk"), rsd).cast("double").alias("keys")
     )
+
+
+ROUTE_DATABASE_SHARDS_SQL = with_ctes(
+    ENVELOPES_CTE,
+    r"""
+SELECT database, "table",
+  CASE WHEN regexp_matches(database, '^(.*)_([0-9]+)\z') THEN regexp_extract(database, '^(.*)_([0-9]+)\z', 1) ELSE database END AS db,
+  CASE WHEN regexp_matches(b, '^(.*)_([0-9]+)\z') THEN regexp_extract(b, '^(.*)_([0-9]+)\z', 1) ELSE b END AS tbl,
+  nullif(concat_ws('_',
+    CASE WHEN regexp_matches(database, '^(.*)_([0-9]+)\z') THEN regexp_extract(database, '^(.*)_([0-9]+)\z', 2) END,
+    CASE WHEN regexp_matches(b, '^(.*)_([0-9]+)\z') THEN regexp_extract(b, '^(.*)_([0-9]+)\z', 2) END), '') AS dt
+FROM (SELECT DISTINCT database, "table", regexp_replace("table", '_new\z', '') AS b FROM dml)
+""",
+)
