@@ -7,13 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions import naming
+from rowtide.functions.keys import DEFAULT_TARGET_ROWS, integer_key, key_range
 from rowtide.operators import envelope, versions
 from rowtide.operators.changes import IDENTITY, VERSION, distinct_changes, keyed_rows
 from rowtide.plans import tables
 from rowtide.plans.reference_sql import ACCEPTED_CTE, ENVELOPES_CTE, KEYED_ROWS_CTE, LATEST_CTE, with_ctes
 
 DEFAULT_RANGE_WIDTH = 2_000_000
-DEFAULT_TARGET_ROWS = 1_000_000
 
 # Columns of the orders tables, in source order, as projected by ``project_rows``.
 ORDERS_COLUMNS = ["id", "user_id", "amount", "status", "remark", "created_at", "updated_at", "note"]
@@ -134,17 +134,6 @@ PROJECT_ROWS_SQL = with_ctes(
 )
 
 
-def integer_key(pk: Column) -> Column:
-    """The key as a 64-bit integer when its text is a base-10 integer, else null."""
-    return F.when(pk.rlike(r"^-?[0-9]+\z"), pk.try_cast("bigint"))
-
-
-def key_range(dt: Column, key: Column, width: int) -> Column:
-    """``<dt>-<floor(key / width)>``, or just the number when ``dt`` is null."""
-    bucket = F.floor(key.cast("decimal(20,0)") / F.lit(int(width))).cast("bigint")
-    return F.when(key.isNotNull(), F.concat_ws("-", dt, bucket.cast("string")))
-
-
 def key_range_partition(spark: SparkSession, folder: str, width: int = DEFAULT_RANGE_WIDTH) -> DataFrame:
     """Key-range partition value of every orders change (null for non-integer keys)."""
     ch = tables.changes(spark, folder).where(F.col("tbl") == "orders")

@@ -34,28 +34,40 @@ from rowtide.operators.changes import (
     normalize_settings,
     rejects_of,
 )
+from rowtide.functions.keys import DEFAULT_TARGET_ROWS, integer_key, range_width
 from rowtide.operators.versions import latest_per_key
 from rowtide.tables.replica import ReplicaStore
 
 CHANGELOG_COLUMNS = ["partition", "offset", "pos", "db", "tbl", "dt", "op", "pk", "ts"]
 
 
-def plan_targets(changes: DataFrame, settings: DataFrame) -> list[dict]:
+def plan_targets(changes: DataFrame, settings: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> list[dict]:
     """Receiving tables with their strategy, key column, declared columns and shards.
 
-    Only names reach the driver: table, column and partition names.
+    Also proposes each table's key-range width, used if the table is new: the
+    settings' ``bucket_width``, else one sized from the batch's keys so a range
+    holds about ``target_rows`` rows (tables with non-integer keys get none).
+    Only names and a few numbers per table reach the driver.
     """
+    k = integer_key(F.col("pk"))
     per_table = changes.groupBy("db", "tbl", "key_col").agg(
         F.array_distinct(F.flatten(F.collect_set(F.map_keys("mysql_type")))).alias("columns"),
         F.collect_set("dt").alias("dts"),
         F.max(F.col("dt").isNull()).alias("has_unsharded"),
+        F.count(k).alias("_n_int"),
+        F.count(F.lit(1)).alias("_n"),
+        F.min(k).alias("_min_key"),
+        F.max(k).alias("_max_key"),
     )
-    s = normalize_settings(settings).select("db", "tbl", "strategy")
+    s = normalize_settings(settings).select("db", "tbl", "strategy", "bucket_width")
     rows = per_table.join(s, ["db", "tbl"], "left").collect()
     targets = []
     for r in rows:
         strategy = r["strategy"] or DEFAULT_STRATEGY
         dts = list(r["dts"]) + ([None] if r["has_unsharded"] else [])
+        width = r["bucket_width"]
+        if not width and r["_n_int"] and r["_n_int"] == r["_n"]:
+            width = range_width(r["_n_int"], r["_min_key"], r["_max_key"], target_rows)
         targets.append(
             {
                 "db": r["db"],
@@ -64,6 +76,7 @@ def plan_targets(changes: DataFrame, settings: DataFrame) -> list[dict]:
                 "strategy": strategy,
                 "columns": [c for c in (r["columns"] or []) if c is not None],
                 "dts": dts,
+                "range_width": width,
             }
         )
     unknown = sorted(f"{t['db']}.{t['tbl']}={t['strategy']}" for t in targets if t["strategy"] not in STRATEGIES)
@@ -96,7 +109,9 @@ def apply_batch(
 
         def apply_one(t: dict) -> None:
             rows = newest.where((F.col("db") == t["db"]) & (F.col("tbl") == t["tbl"]))
-            store.apply(t["db"], t["tbl"], rows, t["columns"], t["dts"], t["strategy"], int(batch_id), t["key_col"])
+            store.apply(
+                t["db"], t["tbl"], rows, t["columns"], t["dts"], t["strategy"], int(batch_id), t["key_col"], t["range_width"]
+            )
 
         with ThreadPoolExecutor(max_workers=max(1, max_workers)) as pool:
             list(pool.map(apply_one, targets))

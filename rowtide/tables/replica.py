@@ -2,7 +2,8 @@
 
 Layout under a root folder::
 
-    <root>/<db>/<tbl>/dt=<shard>/part-*.parquet    replica (dt null: unsharded)
+    <root>/<db>/<tbl>/dt=<shard>/_range=<k>/*.parquet  replica (dt null: unsharded)
+    <root>/<db>/<tbl>/_layout/                      the table's key-range width
     <root>/_side/<db>/<tbl>/batch_id=<n>/           merge-on-read side table
     <root>/_folds/<db>/<tbl>/                        batches folded into the replica
     <root>/_changelog/batch_id=<n>/                  accepted changes per batch
@@ -13,9 +14,12 @@ Layout under a root folder::
 A replica row holds every source column as a nullable string, the key text
 ``_pk``, its version ``_ts, _partition, _offset, _pos`` and ``_deleted``.  Deleted
 rows stay as tombstones so an older change arriving late cannot revive them; readers
-hide them.  A batch rewrites only the ``dt`` partitions it touches, by dynamic
-partition overwrite, and keeps the newer of stored and incoming versions, so
-replaying any batch is harmless.
+hide them.  Each shard is split into key ranges (``_range = floor(key / width)``
+for integer keys, one range otherwise), so a batch rewrites only the
+``(dt, _range)`` partitions it touches, by dynamic partition overwrite, keeping
+the newer of stored and incoming versions; replaying any batch is harmless.  The
+width comes from the table's settings or is chosen once, when the table is
+created, from the keys of its first batch.
 
 What this gives up against a transactional table format: a partition swap is not
 atomic across partitions and readers are not isolated from it.  Run one writer per
@@ -32,11 +36,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from rowtide.functions.keys import range_index
 from rowtide.functions.naming import is_safe_name
 from rowtide.operators.changes import STRATEGIES
 from rowtide.operators.versions import latest_per_key
 
 SHARD = "dt"
+RANGE = "_range"
 META = ["_pk", "_ts", "_partition", "_offset", "_pos", "_deleted"]
 _META_TYPES = {
     "_pk": T.StringType(),
@@ -46,7 +52,8 @@ _META_TYPES = {
     "_pos": T.IntegerType(),
     "_deleted": T.BooleanType(),
 }
-_RESERVED = set(META) | {SHARD, "batch_id"}
+_RESERVED = set(META) | {SHARD, RANGE, "batch_id"}
+_PARTS = {SHARD: T.StringType(), RANGE: T.LongType()}
 
 
 def stored_version() -> Column:
@@ -68,7 +75,7 @@ def order_columns(columns: Iterable[str], key_col: str | None) -> list[str]:
     return cols
 
 
-def to_stored(changes: DataFrame, columns: list[str]) -> DataFrame:
+def to_stored(changes: DataFrame, columns: list[str], width: int | None = None) -> DataFrame:
     """Changes (with ``image``) as replica rows: payload columns plus metadata."""
     deleted = F.col("op") == "DELETE"
     payload = [F.when(~deleted, F.try_element_at(F.col("image"), F.lit(c))).alias(c) for c in columns]
@@ -81,6 +88,7 @@ def to_stored(changes: DataFrame, columns: list[str]) -> DataFrame:
         F.col("pos").alias("_pos"),
         deleted.alias("_deleted"),
         F.col("dt").alias(SHARD),
+        range_index(F.col("pk"), width).alias(RANGE),
     )
 
 
@@ -88,7 +96,8 @@ def align(df: DataFrame, columns: list[str]) -> DataFrame:
     """Stored rows with exactly ``columns`` as payload (missing ones read as null)."""
     have = set(df.columns)
     payload = [F.col(c) if c in have else F.lit(None).cast("string").alias(c) for c in columns]
-    return df.select(F.col("_pk"), *payload, *[F.col(c) for c in META[1:]], F.col(SHARD))
+    rng = F.col(RANGE) if RANGE in have else F.lit(None).cast("bigint").alias(RANGE)
+    return df.select(F.col("_pk"), *payload, *[F.col(c) for c in META[1:]], F.col(SHARD), rng)
 
 
 def payload_columns(df: DataFrame) -> list[str]:
@@ -103,6 +112,26 @@ def row_map(columns: list[str]) -> Column:
     return F.map_filter(m, lambda k, v: v.isNotNull())
 
 
+def _in(col: str, values: list) -> Column:
+    present = [v for v in values if v is not None]
+    cond = F.col(col).isin(present) if present else F.lit(False)
+    if any(v is None for v in values):
+        cond = cond | F.col(col).isNull()
+    return cond
+
+
+def parts_filter(parts: list[tuple[str | None, int | None]]) -> Column:
+    """Predicate selecting exactly the given ``(dt, _range)`` partitions (prunable)."""
+    by_dt: dict = {}
+    for dt, rng in parts:
+        by_dt.setdefault(dt, []).append(rng)
+    cond = F.lit(False)
+    for dt, ranges in by_dt.items():
+        shard = F.col(SHARD).isNull() if dt is None else F.col(SHARD) == F.lit(dt)
+        cond = cond | (shard & _in(RANGE, ranges))
+    return cond
+
+
 def shard_filter(dts: list[str | None]) -> Column:
     """Predicate selecting the given ``dt`` partitions (null selects the unsharded one)."""
     values = [d for d in dts if d is not None]
@@ -118,6 +147,7 @@ class ReplicaStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._widths: dict[tuple[str, str], int | None] = {}
 
     # -- paths ---------------------------------------------------------------
     def table_path(self, db: str, tbl: str) -> str:
@@ -173,11 +203,11 @@ class ReplicaStore:
 
     def read_stored(self, db: str, tbl: str) -> DataFrame | None:
         """The replica's stored rows, tombstones included (None when not created yet)."""
-        return self._read_evolving(self.table_path(db, tbl), {SHARD: T.StringType()})
+        return self._read_evolving(self.table_path(db, tbl), _PARTS)
 
     def read_side(self, db: str, tbl: str) -> DataFrame | None:
         """Side-table rows not yet folded into the replica."""
-        side = self._read_evolving(self.side_path(db, tbl), {SHARD: T.StringType(), "batch_id": T.LongType()})
+        side = self._read_evolving(self.side_path(db, tbl), {**_PARTS, "batch_id": T.LongType()})
         if side is None:
             return None
         try:
@@ -217,14 +247,34 @@ class ReplicaStore:
 
     # -- writing -------------------------------------------------------------
     def _overwrite_partitions(self, rows: DataFrame, path: str) -> None:
-        """Replace exactly the ``dt`` partitions present in ``rows``, in one write."""
+        """Replace exactly the ``(dt, _range)`` partitions present in ``rows``, in one write."""
         (
             rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(SHARD)
+            .partitionBy(SHARD, RANGE)
             .parquet(path)
         )
 
+    def layout(self, db: str, tbl: str, proposed_width: int | None = None) -> int | None:
+        """The table's key-range width: the stored one, else ``proposed_width`` (stored now)."""
+        key = (db, tbl)
+        if key in self._widths:
+            return self._widths[key]
+        path = f"{self.table_path(db, tbl)}/_layout"
+        try:
+            width = self.spark.read.schema("range_width bigint").parquet(path).first()
+            width = width[0] if width is not None else None
+        except AnalysisException:
+            width = int(proposed_width) if proposed_width else None
+            self.spark.createDataFrame([(width,)], "range_width bigint").coalesce(1).write.mode("overwrite").parquet(path)
+        self._widths[key] = width
+        return width
+
+    @staticmethod
+    def touched_parts(rows: DataFrame) -> list[tuple[str | None, int | None]]:
+        """``(dt, _range)`` partitions a set of stored rows falls into (names only)."""
+        return [(r[SHARD], r[RANGE]) for r in rows.select(SHARD, RANGE).distinct().collect()]
+
     def apply(
         self,
         db: str,
@@ -235,27 +285,30 @@ class ReplicaStore:
         strategy: str,
         batch_id: int,
         key_col: str | None = None,
+        range_width: int | None = None,
     ) -> None:
         """Apply one batch of newest-per-key changes to one replica.
 
         ``changes`` holds one change per identity (deletes included), ``columns`` the
         source columns declared in the batch and ``touched`` its ``dt`` values.
+        ``range_width`` is the key-range width to use if the table is new.
         """
         if strategy not in STRATEGIES:
             raise ValueError(f"{db}.{tbl}: unknown update strategy {strategy!r}")
         check_columns(db, tbl, columns)
         path = self.table_path(db, tbl)
+        width = self.layout(db, tbl, range_width)
         if strategy == "merge_on_read":
-            side = to_stored(changes, order_columns(columns, key_col))
+            side = to_stored(changes, order_columns(columns, key_col), width)
             side.write.mode("overwrite").parquet(f"{self.side_path(db, tbl)}/batch_id={int(batch_id)}")
             return
         stored = self.read_stored(db, tbl)
         cols = order_columns(columns + (payload_columns(stored) if stored is not None else []), key_col)
-        incoming = align(to_stored(changes, cols), cols)
+        incoming = align(to_stored(changes, cols, width), cols)
         if stored is None:
             self._overwrite_partitions(incoming, path)
             return
-        base = align(stored.where(shard_filter(touched)), cols)
+        base = align(stored.where(shard_filter(touched)).where(parts_filter(self.touched_parts(incoming))), cols)
         if strategy == "delete_insert":
             rows = self._delete_insert(base, incoming)
         else:
@@ -284,7 +337,7 @@ class ReplicaStore:
         sv = F.struct(*[F.col(f"s.{c}") for c in ["_ts", "_partition", "_offset", "_pos"]])
         iv = F.struct(*[F.col(f"i.{c}") for c in ["_ts", "_partition", "_offset", "_pos"]])
         take_new = F.col("i._pk").isNotNull() & (F.col("s._pk").isNull() | (iv > sv))
-        out = [F.when(take_new, F.col(f"i.{c}")).otherwise(F.col(f"s.{c}")).alias(c) for c in ["_pk", *cols, *META[1:], SHARD]]
+        out = [F.when(take_new, F.col(f"i.{c}")).otherwise(F.col(f"s.{c}")).alias(c) for c in ["_pk", *cols, *META[1:], SHARD, RANGE]]
         return joined.select(*out)
 
     def fold_side(self, db: str, tbl: str, through_batch: int) -> None:
@@ -292,16 +345,16 @@ class ReplicaStore:
         side = self.read_side(db, tbl)
         if side is None:
             return
-        touched = [r[SHARD] for r in side.select(SHARD).distinct().collect()]
+        touched = self.touched_parts(side)
         merged = self.read_merged(db, tbl)
-        self._overwrite_partitions(merged.where(shard_filter(touched)), self.table_path(db, tbl))
+        self._overwrite_partitions(merged.where(parts_filter(touched)), self.table_path(db, tbl))
         self.spark.createDataFrame([(int(through_batch),)], "through bigint").write.mode("append").parquet(
             self.folds_path(db, tbl)
         )
 
     def fold_pending(self, db: str, tbl: str) -> None:
         """Fold every side-table batch written so far into the replica."""
-        side = self._read_evolving(self.side_path(db, tbl), {SHARD: T.StringType(), "batch_id": T.LongType()})
+        side = self._read_evolving(self.side_path(db, tbl), {**_PARTS, "batch_id": T.LongType()})
         if side is not None:
             self.fold_side(db, tbl, side.agg(F.max("batch_id")).first()[0])
 
@@ -309,7 +362,7 @@ class ReplicaStore:
         """Remove stored rows named by ``keys`` (``pk``, ``dt``, and a newer version
         ``ts, partition, offset, pos``), each within its own shard, leaving tombstones."""
         stored = self.read_stored(db, tbl)
-        touched = [r[SHARD] for r in keys.select(F.col("dt").alias(SHARD)).distinct().collect()]
+        width = self.layout(db, tbl)
         tomb = keys.select(
             F.col("pk").alias("_pk"),
             F.col("ts").alias("_ts"),
@@ -318,13 +371,14 @@ class ReplicaStore:
             F.col("pos").alias("_pos"),
             F.lit(True).alias("_deleted"),
             F.col("dt").alias(SHARD),
+            range_index(F.col("pk"), width).alias(RANGE),
         )
         cols = payload_columns(stored) if stored is not None else []
         incoming = align(tomb, cols)
         if stored is None:
             self._overwrite_partitions(incoming, self.table_path(db, tbl))
             return
-        base = align(stored.where(shard_filter(touched)), cols)
+        base = align(stored.where(parts_filter(self.touched_parts(incoming))), cols)
         self._overwrite_partitions(self._delete_insert(base, incoming), self.table_path(db, tbl))
 
     def tables(self) -> list[tuple[str, str]]:
@@ -337,7 +391,8 @@ class ReplicaStore:
 
     # -- maintenance ---------------------------------------------------------
     def compact(self, db: str, tbl: str, num_files: int = 16, dt: str | None = None, only_dt: bool = False) -> None:
-        """Rewrite a replica (or one ``dt`` partition) into at most ``num_files`` files per partition.
+        """Rewrite a replica (or one ``dt`` partition) into at most ``num_files`` files per
+        ``(dt, _range)`` partition (one range per shard unless the table is large).
 
         Rows are spread over ``num_files`` hash buckets of the key within each
         partition, so one partition is written by up to ``num_files`` tasks and the
@@ -354,7 +409,7 @@ class ReplicaStore:
         rows = stored.where(shard_filter([dt])) if only_dt else stored
         bucket = F.pmod(F.xxhash64("_pk"), F.lit(int(num_files)))
         cols = stored.columns
-        laid_out = rows.withColumn("_bucket", bucket).repartition(SHARD, "_bucket").select(*cols)
+        laid_out = rows.withColumn("_bucket", bucket).repartition(SHARD, RANGE, "_bucket").select(*cols)
         self._overwrite_partitions(laid_out, path)
         record = self.spark.createDataFrame(
             [(db, tbl, dt if only_dt else None, "compact", False, int(num_files))],

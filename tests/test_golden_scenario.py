@@ -105,3 +105,33 @@ def test_compaction_keeps_rows_and_limits_files(spark, scratch_dir):
     assert state(store) == before
     assert counts["07"] == (3, 1)
     assert counts["08"][0] == 0
+
+
+def _files(root):
+    import glob
+    import os
+
+    return {
+        os.path.relpath(p, root)
+        for p in glob.glob(os.path.join(root, "**", "*.parquet"), recursive=True)
+        if "/_layout" not in p
+    }
+
+
+def test_key_ranges_limit_rewrites(spark, scratch_dir):
+    store = ReplicaStore(spark, scratch_dir)
+    s = spark.createDataFrame(
+        [("shop", "users", "uid", None, None), ("shop", "orders", None, None, 2)],
+        "db string, tbl string, key_col string, strategy string, bucket_width bigint",
+    )
+    replicate_batch(topic(spark, [0, 1, 2]), 0, store, s)
+    orders = store.table_path("shop", "orders")
+    before = _files(orders)
+    assert {p.split("/")[1] for p in before if p.startswith("dt=07/")} == {"_range=0", "_range=1"}
+    replicate_batch(topic(spark, [6]), 1, store, s)
+    after = _files(orders)
+    # Offset 6 updates keys 2 and 3, both in range 1 of shard 07: range 0 and shard 08 keep their files.
+    untouched = {p for p in before if not p.startswith("dt=07/_range=1/")}
+    assert untouched <= after
+    assert {p for p in after if p.startswith("dt=07/_range=1/")}.isdisjoint(before)
+    assert state(store)[("shop", "orders", "07", "3")] == {"id": "3", "amount": "31.00"}
