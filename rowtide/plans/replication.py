@@ -5,6 +5,8 @@ seeding.  Each run writes under a fresh folder of the session's shared folder
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -228,11 +230,17 @@ def compact_table(spark: SparkSession, folder: str, num_files: int = 16) -> Data
     """Rewrite every replica into at most ``num_files`` files per partition."""
     store = _store(spark, "compact-table")
     targets = replay_into(spark, folder, store)
-    out = None
-    for db, tbl in _names(targets):
+
+    def compact_one(name: tuple[str, str]) -> DataFrame:
+        db, tbl = name
         store.compact(db, tbl, num_files)
-        counts = store.file_counts(db, tbl).select(F.lit(db).alias("db"), F.lit(tbl).alias("tbl"), "dt", "n_rows", "n_files")
-        out = counts if out is None else out.unionByName(counts)
+        return store.file_counts(db, tbl).select(F.lit(db).alias("db"), F.lit(tbl).alias("tbl"), "dt", "n_rows", "n_files")
+
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        parts = list(pool.map(compact_one, _names(targets)))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
     return out
 
 
@@ -240,8 +248,8 @@ def stream_downstream(spark: SparkSession, folder: str, skip_deletes: bool = Fal
     """What a consumer following the change log as a stream reads (after a compaction)."""
     store = _store(spark, "downstream")
     targets = replay_into(spark, folder, store)
-    for db, tbl in _names(targets):
-        store.compact(db, tbl)
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        list(pool.map(lambda t: store.compact(*t), _names(targets)))
     follow = spark.readStream.schema(
         "partition int, offset bigint, pos int, db string, tbl string, dt string, op string, pk string, ts bigint"
     ).parquet(f"{store.changelog_path}/batch_id=*")

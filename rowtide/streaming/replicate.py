@@ -91,14 +91,16 @@ def apply_batch(
     store: ReplicaStore,
     settings: DataFrame,
     strategy_override: str | None = None,
-    max_workers: int = 4,
+    max_workers: int = 8,
     targets: list[dict] | None = None,
+    side_jobs: list | None = None,
 ) -> list[dict]:
     """Apply accepted changes (any number per key) to their replicas.
 
     Each receiving table is written by its own Spark job; up to ``max_workers``
-    of them run concurrently.  ``targets`` may pass a plan already made for these
-    changes by :func:`plan_targets`.
+    of them run concurrently, together with any ``side_jobs`` (callables writing
+    the batch's change log, rejects and metrics).  ``targets`` may pass a plan
+    already made for these changes by :func:`plan_targets`.
     """
     targets = targets if targets is not None else plan_targets(changes, settings)
     if strategy_override is not None:
@@ -113,8 +115,10 @@ def apply_batch(
                 t["db"], t["tbl"], rows, t["columns"], t["dts"], t["strategy"], int(batch_id), t["key_col"], t["range_width"]
             )
 
+        jobs = [lambda t=t: apply_one(t) for t in targets] + list(side_jobs or [])
         with ThreadPoolExecutor(max_workers=max(1, max_workers)) as pool:
-            list(pool.map(apply_one, targets))
+            for f in [pool.submit(j) for j in jobs]:
+                f.result()
     finally:
         newest.unpersist()
     return targets
@@ -127,7 +131,7 @@ def replicate_batch(
     settings: DataFrame,
     strategy_override: str | None = None,
     change_filter: Column | None = None,
-    max_workers: int = 4,
+    max_workers: int = 8,
 ) -> list[dict]:
     """Apply one batch of topic records to all replicas under ``store``.
 
@@ -141,12 +145,15 @@ def replicate_batch(
         targets = plan_targets(changes, settings)
         bid = int(batch_id)
         log = distinct_changes(changes.select(*CHANGELOG_COLUMNS))
-        log.write.mode("overwrite").parquet(f"{store.changelog_path}/batch_id={bid}")
-        rejects_of(records).write.mode("overwrite").parquet(f"{store.rejects_path}/batch_id={bid}")
-        log.groupBy("db", "tbl", "op").agg(F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(
-            f"{store.metrics_path}/batch_id={bid}"
-        )
-        return apply_batch(changes, bid, store, settings, strategy_override, max_workers, targets)
+        side_jobs = [
+            lambda: log.write.mode("overwrite").parquet(f"{store.changelog_path}/batch_id={bid}"),
+            lambda: rejects_of(records).write.mode("overwrite").parquet(f"{store.rejects_path}/batch_id={bid}"),
+            lambda: log.groupBy("db", "tbl", "op")
+            .agg(F.count(F.lit(1)).alias("n"))
+            .write.mode("overwrite")
+            .parquet(f"{store.metrics_path}/batch_id={bid}"),
+        ]
+        return apply_batch(changes, bid, store, settings, strategy_override, max_workers, targets, side_jobs)
     finally:
         records.unpersist()
 
@@ -179,12 +186,15 @@ def start_replication(
 
 
 def read_all_live(store: ReplicaStore, targets: list[tuple[str, str]] | None = None) -> DataFrame | None:
-    """Union of all replicas' live rows: ``db, tbl, dt, pk, ts, row``."""
+    """Union of all replicas' live rows: ``db, tbl, dt, pk, ts, row``.
+
+    Each replica's schema is resolved by its own small job; they run concurrently.
+    """
+    names = targets if targets is not None else store.tables()
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        frames = [f for f in pool.map(lambda t: store.read_live(*t), names) if f is not None]
     out = None
-    for db, tbl in targets if targets is not None else store.tables():
-        live = store.read_live(db, tbl)
-        if live is None:
-            continue
+    for live in frames:
         out = live if out is None else out.unionByName(live)
     return out
 

@@ -246,8 +246,15 @@ class ReplicaStore:
         )
 
     # -- writing -------------------------------------------------------------
-    def _overwrite_partitions(self, rows: DataFrame, path: str) -> None:
-        """Replace exactly the ``(dt, _range)`` partitions present in ``rows``, in one write."""
+    def _overwrite_partitions(self, rows: DataFrame, path: str, rebalance: bool = True) -> None:
+        """Replace exactly the ``(dt, _range)`` partitions present in ``rows``, in one write.
+
+        With ``rebalance``, rows are first rebalanced on the partition columns: AQE
+        packs small partitions into one task and splits large ones, so each
+        partition gets few, reasonably sized files.
+        """
+        if rebalance:
+            rows = rows.hint("rebalance", SHARD, RANGE)
         (
             rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -410,7 +417,7 @@ class ReplicaStore:
         bucket = F.pmod(F.xxhash64("_pk"), F.lit(int(num_files)))
         cols = stored.columns
         laid_out = rows.withColumn("_bucket", bucket).repartition(SHARD, RANGE, "_bucket").select(*cols)
-        self._overwrite_partitions(laid_out, path)
+        self._overwrite_partitions(laid_out, path, rebalance=False)
         record = self.spark.createDataFrame(
             [(db, tbl, dt if only_dt else None, "compact", False, int(num_files))],
             "db string, tbl string, dt string, action string, data_change boolean, num_files int",
