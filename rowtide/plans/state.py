@@ -255,3 +255,57 @@ def events_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
 EVENTS_DAILY_COUNTS_SQL = with_ctes(
     LATEST_CTE, "SELECT dt, row['level'] AS level, count(*) AS n FROM live WHERE tbl = 'events' GROUP BY ALL"
 )
+
+
+def key_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
+    """Per row identity: first and last source time, changes, deletes, and whether it is live.
+
+    One aggregation with partial aggregation before the shuffle, so a key with a
+    large share of all changes costs one row per map task.
+    """
+    ch = distinct_changes(tables.changes(spark, folder).select("partition", "offset", "pos", *IDENTITY, "ts", "op"))
+    return ch.groupBy(*IDENTITY).agg(
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        F.count(F.lit(1)).alias("n_changes"),
+        F.count(F.when(F.col("op") == "DELETE", 1)).alias("n_deletes"),
+        (F.max_by("op", versions.version_struct()) != "DELETE").alias("live"),
+    )
+
+
+KEY_LIFECYCLE_SQL = with_ctes(
+    ACCEPTED_CTE,
+    """
+SELECT db, tbl, dt, pk, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS n_changes,
+       count(*) FILTER (WHERE op = 'DELETE') AS n_deletes,
+       arg_max(op, (ts, "partition", "offset", pos)) <> 'DELETE' AS live
+FROM accepted GROUP BY db, tbl, dt, pk
+""",
+)
+
+
+def delete_reinsert_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys deleted and inserted again at the same source time, an ordering hazard.
+
+    One row per (identity, ts) holding both a DELETE and an INSERT: their counts and
+    the op that wins at that ts by (partition, offset, pos).
+    """
+    ch = distinct_changes(tables.changes(spark, folder).select("partition", "offset", "pos", *IDENTITY, "ts", "op"))
+    per_ts = ch.groupBy(*IDENTITY, "ts").agg(
+        F.count(F.when(F.col("op") == "DELETE", 1)).alias("n_deletes"),
+        F.count(F.when(F.col("op") == "INSERT", 1)).alias("n_inserts"),
+        F.max_by("op", F.struct("partition", "offset", "pos")).alias("winner"),
+    )
+    return per_ts.where((F.col("n_deletes") > 0) & (F.col("n_inserts") > 0))
+
+
+DELETE_REINSERT_PAIRS_SQL = with_ctes(
+    ACCEPTED_CTE,
+    """
+SELECT db, tbl, dt, pk, ts, count(*) FILTER (WHERE op = 'DELETE') AS n_deletes,
+       count(*) FILTER (WHERE op = 'INSERT') AS n_inserts,
+       arg_max(op, ("partition", "offset", pos)) AS winner
+FROM accepted GROUP BY db, tbl, dt, pk, ts
+HAVING count(*) FILTER (WHERE op = 'DELETE') > 0 AND count(*) FILTER (WHERE op = 'INSERT') > 0
+""",
+)

@@ -22,6 +22,8 @@ CASES = [
     ("count_rows", state.count_rows, state.COUNT_ROWS_SQL),
     ("hot_row_final_state", state.hot_row_final_state, state.HOT_ROW_FINAL_STATE_SQL),
     ("events_daily_counts", state.events_daily_counts, state.EVENTS_DAILY_COUNTS_SQL),
+    ("key_lifecycle", state.key_lifecycle, state.KEY_LIFECYCLE_SQL),
+    ("delete_reinsert_pairs", state.delete_reinsert_pairs, state.DELETE_REINSERT_PAIRS_SQL),
 ]
 
 
