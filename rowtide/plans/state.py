@@ -11,6 +11,7 @@ from rowtide.operators import versions
 from rowtide.operators.changes import IDENTITY, VERSION, distinct_changes
 from rowtide.plans import tables
 from rowtide.plans.reference_sql import ACCEPTED_CTE, LATEST_CTE, with_ctes
+from rowtide.session import small_side
 
 DEFAULT_AS_OF = 1772668800000  # 2026-03-05 00:00 UTC, in ms
 DEFAULT_T1 = 1772582400000  # 2026-03-04 00:00 UTC
@@ -309,3 +310,40 @@ FROM accepted GROUP BY db, tbl, dt, pk, ts
 HAVING count(*) FILTER (WHERE op = 'DELETE') > 0 AND count(*) FILTER (WHERE op = 'INSERT') > 0
 """,
 )
+
+
+def consumer_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Default consumer positions: the middle offset of each topic partition."""
+    per = tables.messages(spark, folder).groupBy("partition").agg(
+        F.min("offset").alias("_lo"), F.max("offset").alias("_hi")
+    )
+    return per.select("partition", F.expr("(_lo + _hi) div 2").alias("position"))
+
+
+def replica_at_offsets(spark: SparkSession, folder: str, positions: dict[int, int] | None = None) -> DataFrame:
+    """Replicas as a consumer at the given per-partition positions sees them.
+
+    Only changes at offsets below their partition's position count; partitions
+    without a position contribute nothing.  Positions are one row per topic
+    partition, broadcast after a size check.
+    """
+    if positions is None:
+        pos = consumer_positions(spark, folder)
+    else:
+        pos = spark.createDataFrame([(int(p), int(o)) for p, o in positions.items()], "partition int, position bigint")
+    ch = tables.changes(spark, folder)
+    seen = ch.join(small_side(pos), "partition").where(F.col("offset") < F.col("position"))
+    return versions.live_state(seen)
+
+
+REPLICA_AT_OFFSETS_SQL = with_ctes(
+    ACCEPTED_CTE,
+    """,
+pos AS (SELECT "partition", (min("offset") + max("offset")) // 2 AS position FROM binlog_messages GROUP BY "partition")
+SELECT db, tbl, dt, pk, ts, image AS row FROM accepted a JOIN pos USING ("partition")
+WHERE a."offset" < pos.position
+QUALIFY row_number() OVER (PARTITION BY db, tbl, dt, pk
+                           ORDER BY ts DESC, "partition" DESC, "offset" DESC, pos DESC) = 1
+    AND op <> 'DELETE'
+""",
+)

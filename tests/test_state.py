@@ -24,6 +24,7 @@ CASES = [
     ("events_daily_counts", state.events_daily_counts, state.EVENTS_DAILY_COUNTS_SQL),
     ("key_lifecycle", state.key_lifecycle, state.KEY_LIFECYCLE_SQL),
     ("delete_reinsert_pairs", state.delete_reinsert_pairs, state.DELETE_REINSERT_PAIRS_SQL),
+    ("replica_at_offsets", state.replica_at_offsets, state.REPLICA_AT_OFFSETS_SQL),
 ]
 
 
