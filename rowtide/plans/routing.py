@@ -177,18 +177,29 @@ WHERE k IS NOT NULL GROUP BY db, tbl
 )
 
 
-def approx_hot_keys(spark: SparkSession, folder: str, threshold: float = 0.01) -> DataFrame:
-    """Row identities taking at least ``threshold`` of all accepted changes.
-
-    Counts are combined per identity before the shuffle, so a hot identity costs one
-    row per map task.  Identities are reported from ``0.75 * threshold`` of the
-    total, which keeps every key at the threshold and none below half of it.
+def approx_hot_keys(
+    spark: SparkSession, folder: str, threshold: float = 0.01, max_items: int = 10_000
+) -> DataFrame:
+    """Row identities taking at least ``threshold`` of all accepted changes, in bounded memory.
+
+    A frequent-items sketch (``approx_top_k``) tracking ``max_items`` identities runs
+    in each task and sketches are merged, so memory per task is bounded whatever the
+    number of keys; its count error is at most ``3.5 / max_items`` of all changes
+    (0.035% by default).  The same aggregation counts all changes.  Identities are
+    reported from ``0.75 * threshold``, so every key at the threshold is reported
+    and none below half of it.
     """
     ch = distinct_changes(tables.changes(spark, folder).select("partition", "offset", "pos", *IDENTITY))
-    counts = ch.groupBy(*IDENTITY).agg(F.count(F.lit(1)).alias("_n"))
-    total = ch.select(F.count(F.lit(1))).scalar()
-    share = F.col("_n") / total
-    return counts.where(F.col("_n") >= F.lit(0.75 * threshold) * total).select(*IDENTITY, share.alias("share"))
+    key = F.to_json(F.struct(*IDENTITY))
+    k = int(2 / threshold)
+    summary = ch.select(key.alias("_key")).agg(
+        F.expr(f"approx_top_k(_key, {k}, {int(max_items)})").alias("_top"), F.count(F.lit(1)).alias("_total")
+    )
+    items = summary.select(F.inline("_top"), "_total")
+    ident = F.from_json("item", "db string, tbl string, dt string, pk string")
+    return items.where(F.col("count") >= F.lit(0.75 * threshold) * F.col("_total")).select(
+        ident.alias("_id"), (F.col("count") / F.col("_total")).alias("share")
+    ).select("_id.db", "_id.tbl", "_id.dt", "_id.pk", "share")
 
 
 def approx_distinct_keys(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
