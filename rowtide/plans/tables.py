@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.operators.changes import accepted_changes
+from rowtide.session import spread
 from rowtide.sources.topic import read_topic
 
 
@@ -25,7 +26,7 @@ def settings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(table_path(folder, "order_snapshot"))
+    return spread(spark.read.parquet(table_path(folder, "order_snapshot")))
 
 
 def source_columns(spark: SparkSession, folder: str) -> DataFrame:

@@ -53,3 +53,18 @@ def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, bound: DataFrame
     """
     n = (bound if bound is not None else df).limit(limit + 1).count()
     return F.broadcast(df) if n <= limit else df
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan over at least ``min_partitions`` tasks when it has fewer.
+
+    A Parquet file is split by row groups, so a file written as one row group is
+    read by one task however large the cluster.  Only then are rows redistributed
+    (round robin); a scan that already has enough splits, as a large table has, is
+    returned unchanged and costs no shuffle.
+    """
+    spark = df.sparkSession
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rowtide.session import spread
+
 # The seven columns a Kafka source produces, in Kafka's own order and types.
 RECORD_SCHEMA = T.StructType(
     [
@@ -46,8 +48,12 @@ def start_filter(start: Mapping[int, int] | None) -> Column:
 
 
 def read_topic(spark: SparkSession, path: str, start: Mapping[int, int] | None = None) -> DataFrame:
-    """Bounded read of a topic stored as Parquet files with the record schema."""
-    return spark.read.schema(RECORD_SCHEMA).parquet(path).where(start_filter(start))
+    """Bounded read of a topic stored as Parquet files with the record schema.
+
+    The start filter is applied at the scan (row groups below it are skipped); a
+    topic stored in too few row groups to occupy the cluster is spread out.
+    """
+    return spread(spark.read.schema(RECORD_SCHEMA).parquet(path).where(start_filter(start)))
 
 
 def read_topic_stream(

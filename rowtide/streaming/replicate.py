@@ -36,6 +36,7 @@ from rowtide.operators.changes import (
 )
 from rowtide.functions.keys import DEFAULT_TARGET_ROWS, integer_key, range_width
 from rowtide.operators.versions import latest_per_key
+from rowtide.session import spread
 from rowtide.tables.replica import ReplicaStore
 
 CHANGELOG_COLUMNS = ["partition", "offset", "pos", "db", "tbl", "dt", "op", "pk", "ts"]
@@ -137,7 +138,7 @@ def replicate_batch(
 
     ``change_filter`` optionally restricts which accepted changes are applied.
     """
-    records = keyed_records(messages, settings).persist(StorageLevel.MEMORY_AND_DISK)
+    records = keyed_records(spread(messages), settings).persist(StorageLevel.MEMORY_AND_DISK)
     changes = changes_of(records)
     if change_filter is not None:
         changes = changes.where(change_filter)

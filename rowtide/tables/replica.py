@@ -9,7 +9,7 @@ Layout under a root folder::
     <root>/_changelog/batch_id=<n>/                  accepted changes per batch
     <root>/_rejects/batch_id=<n>/                    refused records per batch
     <root>/_metrics/batch_id=<n>/                    change counts per batch
-    <root>/_maintenance/                             rewrites that carry no data change
+    <root>/_maintenance/<db>/<tbl>/                  rewrites that carry no data change
 
 A replica row holds every source column as a nullable string, the key text
 ``_pk``, its version ``_ts, _partition, _offset, _pos`` and ``_deleted``.  Deleted
@@ -175,9 +175,11 @@ class ReplicaStore:
     def metrics_path(self) -> str:
         return f"{self.root}/_metrics"
 
-    @property
-    def maintenance_path(self) -> str:
-        return f"{self.root}/_maintenance"
+    def maintenance_path(self, db: str, tbl: str) -> str:
+        """Rewrites of one table that carry no data change (one folder per table, so
+        concurrent maintenance of different tables never shares an output folder)."""
+        self.table_path(db, tbl)
+        return f"{self.root}/_maintenance/{db}/{tbl}"
 
     # -- reading -------------------------------------------------------------
     def _read_evolving(self, path: str, extra: dict[str, T.DataType]) -> DataFrame | None:
@@ -422,7 +424,7 @@ class ReplicaStore:
             [(db, tbl, dt if only_dt else None, "compact", False, int(num_files))],
             "db string, tbl string, dt string, action string, data_change boolean, num_files int",
         )
-        record.write.mode("append").parquet(self.maintenance_path)
+        record.write.mode("append").parquet(self.maintenance_path(db, tbl))
 
     def file_counts(self, db: str, tbl: str) -> DataFrame:
         """Per ``dt``: live rows and data files of the stored replica."""
