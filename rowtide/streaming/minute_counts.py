@@ -9,6 +9,7 @@ Every batch also writes the counts it changed to ``updates/batch_id=<n>``.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -74,7 +75,12 @@ def start_minute_counts(
     )
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        add_batch(spark, root, batch_counts(accepted_changes(batch, settings)), batch_id)
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if not batch.isEmpty():
+                add_batch(spark, root, batch_counts(accepted_changes(batch, settings)), batch_id)
+        finally:
+            batch.unpersist()
 
     writer = deduped.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"processingTime": "20 seconds"})).start()

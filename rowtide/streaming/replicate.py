@@ -179,7 +179,15 @@ def start_replication(
     )
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        replicate_batch(batch, batch_id, store, settings)
+        # The batch is computed once (its plan holds the stateful de-duplication);
+        # batches without records, such as those that only advance the watermark,
+        # write nothing.
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if not batch.isEmpty():
+                replicate_batch(batch, batch_id, store, settings)
+        finally:
+            batch.unpersist()
 
     writer = deduped.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**dict(trigger or {"processingTime": "20 seconds"}))
