@@ -4,6 +4,7 @@ exact counts for the estimates, stated error bounds, and round trips."""
 from __future__ import annotations
 
 import collections
+import json
 import os
 
 import pyarrow.parquet as pq
@@ -161,3 +162,51 @@ def test_typed_view_keys_and_types(spark, folder):
     assert types["uid"] == "bigint" and types["last_login"] == "timestamp_ntz" and types["avatar"] == "binary"
     live = duck(folder).execute(with_ctes(LATEST_CTE, "SELECT pk FROM live WHERE db = 'shop' AND tbl = 'users'")).fetchall()
     assert sorted(r.uid for r in df.collect()) == sorted(int(r[0]) for r in live)
+
+
+def _as_text(v):
+    if v is None or isinstance(v, str):
+        return v
+    return json.dumps(v, separators=(",", ":"))
+
+
+def _as_int(v):
+    return v if isinstance(v, int) and not isinstance(v, bool) else None
+
+
+def _python_envelope(r):
+    try:
+        env = json.loads(r["value"].decode("utf-8"))
+    except (AttributeError, UnicodeDecodeError, ValueError):
+        return None
+    if not isinstance(env, dict):
+        return None
+    data = env.get("data")
+    if isinstance(data, list) and all(isinstance(x, dict) for x in data):
+        data = tuple(norm({k: _as_text(v) for k, v in x.items()}) for x in data)
+    else:
+        data = None
+    mt = env.get("mysqlType")
+    mt = norm({k: _as_text(v) for k, v in mt.items()}) if isinstance(mt, dict) else None
+    stype = env.get("sqlType")
+    if isinstance(stype, dict) and all(_as_int(v) is not None or v is None for v in stype.values()):
+        stype = norm(stype)
+    else:
+        stype = None
+    return (
+        r["partition"], r["offset"], _as_text(env.get("type")), _as_text(env.get("database")), _as_text(env.get("table")),
+        _as_int(env.get("ts")), _as_int(env.get("es")), data, mt, stype,
+    )
+
+
+def test_parse_envelope_matches_python_json(spark, folder):
+    seen = {}
+    for r in raw_records(folder):
+        seen.setdefault((r["partition"], r["offset"]), r)
+    want = collections.Counter(e for e in (_python_envelope(r) for r in seen.values()) if e is not None)
+    got = collections.Counter(
+        (r.partition, r.offset, r.type, r.database, r.table, r.ts, r.es,
+         None if r.data is None else tuple(norm(x) for x in r.data), norm(r.mysql_type), norm(r.sql_type))
+        for r in topic.parse_envelope(spark, folder).collect()
+    )
+    assert got == want
