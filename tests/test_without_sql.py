@@ -210,3 +210,48 @@ def test_parse_envelope_matches_python_json(spark, folder):
         for r in topic.parse_envelope(spark, folder).collect()
     )
     assert got == want
+
+
+def _typed_users_expected(row):
+    import datetime as dt
+    import decimal
+
+    def as_int(text, bits):
+        try:
+            v = int(text.strip())
+        except (AttributeError, ValueError):
+            return None
+        return v if -(2 ** (bits - 1)) <= v < 2 ** (bits - 1) else None
+
+    def as_dec(text):
+        try:
+            v = decimal.Decimal(text.strip()).quantize(decimal.Decimal("0.0001"), rounding=decimal.ROUND_HALF_UP)
+        except (AttributeError, decimal.InvalidOperation):
+            return None
+        return v if abs(v) < decimal.Decimal(10) ** 16 else None
+
+    def as_ts(text):
+        try:
+            return dt.datetime.fromisoformat(text.strip())
+        except (AttributeError, ValueError):
+            return None
+
+    def as_date(text):
+        try:
+            return dt.date.fromisoformat(text.strip())
+        except (AttributeError, ValueError):
+            return None
+
+    g = row.get
+    return (
+        as_int(g("uid"), 64), g("name"), g("email"), as_dec(g("balance")), as_int(g("is_vip"), 32), g("profile"),
+        as_ts(g("last_login")), None if g("avatar") is None else g("avatar").encode("latin-1", errors="replace"),
+        as_date(g("birthday")),
+    )
+
+
+def test_typed_view_values_match_python_conversion(spark, folder):
+    live = duck(folder).execute(with_ctes(LATEST_CTE, "SELECT row FROM live WHERE db = 'shop' AND tbl = 'users'")).fetchall()
+    want = collections.Counter(tuple(norm(x) for x in _typed_users_expected(dict(norm(r[0])[1]))) for r in live)
+    got = collections.Counter(tuple(norm(x) for x in r) for r in schema.typed_view(spark, folder).collect())
+    assert got == want
