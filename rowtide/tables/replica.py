@@ -3,7 +3,7 @@
 Layout under a root folder::
 
     <root>/<db>/<tbl>/dt=<shard>/_range=<k>/*.parquet  replica (dt null: unsharded)
-    <root>/<db>/<tbl>/_layout/                      the table's key-range width
+    <root>/<db>/<tbl>/_layout/                      key-range width and column list
     <root>/_side/<db>/<tbl>/batch_id=<n>/           merge-on-read side table
     <root>/_folds/<db>/<tbl>/                        batches folded into the replica
     <root>/_changelog/batch_id=<n>/                  accepted changes per batch
@@ -53,7 +53,7 @@ _META_TYPES = {
     "_deleted": T.BooleanType(),
 }
 _RESERVED = set(META) | {SHARD, RANGE, "batch_id"}
-_PARTS = {SHARD: T.StringType(), RANGE: T.LongType()}
+_LAYOUT_SCHEMA = "range_width bigint, columns array<string>"
 
 
 def stored_version() -> Column:
@@ -147,7 +147,6 @@ class ReplicaStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._widths: dict[tuple[str, str], int | None] = {}
 
     # -- paths ---------------------------------------------------------------
     def table_path(self, db: str, tbl: str) -> str:
@@ -182,34 +181,43 @@ class ReplicaStore:
         return f"{self.root}/_maintenance/{db}/{tbl}"
 
     # -- reading -------------------------------------------------------------
-    def _read_evolving(self, path: str, extra: dict[str, T.DataType]) -> DataFrame | None:
-        """Read Parquet written over time with growing column sets.
-
-        Footers are merged (all payload columns are strings, so merging never
-        conflicts) and partition columns keep declared types, so ``dt=07`` stays
-        the text ``07``.
+    def stored_schema(self, columns: list[str], batch: bool = False) -> T.StructType:
+        """Declared schema of stored rows: payload strings, metadata, partition columns."""
+        fields = [T.StructField("_pk", T.StringType())]
+        fields += [T.StructField(c, T.StringType()) for c in columns]
+        fields += [T.StructField(c, _META_TYPES[c]) for c in META[1:]]
+        fields += [T.StructField(SHARD, T.StringType()), T.StructField(RANGE, T.LongType())]
+        if batch:
+            fields.append(T.StructField("batch_id", T.LongType()))
+        return T.StructType(fields)
+
+    def _read_declared(self, path: str, columns: list[str], batch: bool = False) -> DataFrame | None:
+        """Read stored rows with the declared schema; files lacking newer columns read null.
+
+        Declaring the schema avoids merging the footers of every file of the table
+        on each read, and keeps ``dt=07`` the text ``07``.
         """
         try:
-            inferred = self.spark.read.option("mergeSchema", "true").parquet(path).schema
+            return self.spark.read.schema(self.stored_schema(columns, batch)).parquet(path)
         except AnalysisException:
             return None
-        fields = []
-        for f in inferred.fields:
-            if f.name in extra:
-                fields.append(T.StructField(f.name, extra[f.name]))
-            elif f.name in _META_TYPES:
-                fields.append(T.StructField(f.name, _META_TYPES[f.name]))
-            else:
-                fields.append(T.StructField(f.name, T.StringType()))
-        return self.spark.read.schema(T.StructType(fields)).parquet(path)
 
     def read_stored(self, db: str, tbl: str) -> DataFrame | None:
         """The replica's stored rows, tombstones included (None when not created yet)."""
-        return self._read_evolving(self.table_path(db, tbl), _PARTS)
+        layout = self.read_layout(db, tbl)
+        if layout is None:
+            return None
+        return self._read_declared(self.table_path(db, tbl), layout[1])
+
+    def _read_side_batches(self, db: str, tbl: str) -> DataFrame | None:
+        layout = self.read_layout(db, tbl)
+        if layout is None:
+            return None
+        return self._read_declared(self.side_path(db, tbl), layout[1], batch=True)
 
     def read_side(self, db: str, tbl: str) -> DataFrame | None:
         """Side-table rows not yet folded into the replica."""
-        side = self._read_evolving(self.side_path(db, tbl), {**_PARTS, "batch_id": T.LongType()})
+        side = self._read_side_batches(db, tbl)
         if side is None:
             return None
         try:
@@ -226,7 +234,7 @@ class ReplicaStore:
         side = self.read_side(db, tbl)
         if side is None:
             return base
-        cols = order_columns(payload_columns(side) + (payload_columns(base) if base is not None else []), None)
+        cols = payload_columns(side)
         both = align(side, cols) if base is None else align(base, cols).unionByName(align(side, cols))
         renamed = both.withColumnsRenamed({"_ts": "ts", "_partition": "partition", "_offset": "offset", "_pos": "pos"})
         latest = latest_per_key(renamed, identity=["_pk", SHARD])
@@ -264,20 +272,42 @@ class ReplicaStore:
             .parquet(path)
         )
 
-    def layout(self, db: str, tbl: str, proposed_width: int | None = None) -> int | None:
-        """The table's key-range width: the stored one, else ``proposed_width`` (stored now)."""
-        key = (db, tbl)
-        if key in self._widths:
-            return self._widths[key]
-        path = f"{self.table_path(db, tbl)}/_layout"
+    def layout_path(self, db: str, tbl: str) -> str:
+        return f"{self.table_path(db, tbl)}/_layout"
+
+    def read_layout(self, db: str, tbl: str) -> tuple[int | None, list[str]] | None:
+        """The table's key-range width and column list, or None for a new table."""
         try:
-            width = self.spark.read.schema("range_width bigint").parquet(path).first()
-            width = width[0] if width is not None else None
+            row = self.spark.read.schema(_LAYOUT_SCHEMA).parquet(self.layout_path(db, tbl)).first()
         except AnalysisException:
-            width = int(proposed_width) if proposed_width else None
-            self.spark.createDataFrame([(width,)], "range_width bigint").coalesce(1).write.mode("overwrite").parquet(path)
-        self._widths[key] = width
-        return width
+            return None
+        return None if row is None else (row["range_width"], list(row["columns"] or []))
+
+    def layout(
+        self,
+        db: str,
+        tbl: str,
+        proposed_width: int | None = None,
+        columns: list[str] | None = None,
+        key_col: str | None = None,
+    ) -> tuple[int | None, list[str]]:
+        """The table's layout, created or widened as needed.
+
+        A new table takes ``proposed_width``; the width never changes afterwards.
+        Columns only ever grow: new ones are recorded before any data carrying them
+        is written, so readers always declare a superset of the stored columns.
+        """
+        current = self.read_layout(db, tbl)
+        width = (int(proposed_width) if proposed_width else None) if current is None else current[0]
+        known = [] if current is None else current[1]
+        wanted = order_columns(known + list(columns or []), key_col if current is None else (known[0] if known else key_col))
+        if current is None or set(wanted) != set(known):
+            merged = known + [c for c in wanted if c not in known]
+            self.spark.createDataFrame([(width, merged)], _LAYOUT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+                self.layout_path(db, tbl)
+            )
+            known = merged
+        return width, known
 
     @staticmethod
     def touched_parts(rows: DataFrame) -> list[tuple[str | None, int | None]]:
@@ -306,14 +336,14 @@ class ReplicaStore:
             raise ValueError(f"{db}.{tbl}: unknown update strategy {strategy!r}")
         check_columns(db, tbl, columns)
         path = self.table_path(db, tbl)
-        width = self.layout(db, tbl, range_width)
+        existed = self.read_layout(db, tbl) is not None
+        width, cols = self.layout(db, tbl, range_width, columns, key_col)
         if strategy == "merge_on_read":
-            side = to_stored(changes, order_columns(columns, key_col), width)
+            side = to_stored(changes, cols, width)
             side.write.mode("overwrite").parquet(f"{self.side_path(db, tbl)}/batch_id={int(batch_id)}")
             return
-        stored = self.read_stored(db, tbl)
-        cols = order_columns(columns + (payload_columns(stored) if stored is not None else []), key_col)
         incoming = align(to_stored(changes, cols, width), cols)
+        stored = self.read_stored(db, tbl) if existed else None
         if stored is None:
             self._overwrite_partitions(incoming, path)
             return
@@ -363,15 +393,18 @@ class ReplicaStore:
 
     def fold_pending(self, db: str, tbl: str) -> None:
         """Fold every side-table batch written so far into the replica."""
-        side = self._read_evolving(self.side_path(db, tbl), {**_PARTS, "batch_id": T.LongType()})
+        side = self._read_side_batches(db, tbl)
         if side is not None:
-            self.fold_side(db, tbl, side.agg(F.max("batch_id")).first()[0])
+            through = side.agg(F.max("batch_id")).first()[0]
+            if through is not None:
+                self.fold_side(db, tbl, through)
 
     def delete_keys(self, db: str, tbl: str, keys: DataFrame) -> None:
         """Remove stored rows named by ``keys`` (``pk``, ``dt``, and a newer version
         ``ts, partition, offset, pos``), each within its own shard, leaving tombstones."""
-        stored = self.read_stored(db, tbl)
-        width = self.layout(db, tbl)
+        existed = self.read_layout(db, tbl) is not None
+        width, cols = self.layout(db, tbl)
+        stored = self.read_stored(db, tbl) if existed else None
         tomb = keys.select(
             F.col("pk").alias("_pk"),
             F.col("ts").alias("_ts"),
@@ -382,7 +415,6 @@ class ReplicaStore:
             F.col("dt").alias(SHARD),
             range_index(F.col("pk"), width).alias(RANGE),
         )
-        cols = payload_columns(stored) if stored is not None else []
         incoming = align(tomb, cols)
         if stored is None:
             self._overwrite_partitions(incoming, self.table_path(db, tbl))
