@@ -26,7 +26,7 @@ def shared_dir(spark: SparkSession) -> str:
             path = spark.sparkContext.getCheckpointDir()
         except Exception:
             path = None
-    if not path and spark.sparkContext.master.startswith("local"):
+    if not path and _is_local(spark):
         path = tempfile.mkdtemp(prefix="run-", dir="/tmp")
         spark.conf.set("spark.checkpoint.dir", path)
         spark.sparkContext.setCheckpointDir(path)
@@ -38,6 +38,14 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def _is_local(spark: SparkSession) -> bool:
+    """True for a classic session whose master runs everything on this machine."""
+    try:
+        return spark.sparkContext.master.startswith("local")
+    except Exception:
+        return False
+
+
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared folder, unique to one run of one job."""
     return f"{shared_dir(spark)}/rowtide/{purpose}-{uuid.uuid4().hex[:12]}"
@@ -63,8 +71,10 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     (round robin); a scan that already has enough splits, as a large table has, is
     returned unchanged and costs no shuffle.
     """
-    spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without access to the RDD layer keep the scan as it is.
+        return df
+    return df.repartition(target) if splits < target else df
