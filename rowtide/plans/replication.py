@@ -16,7 +16,7 @@ from rowtide.plans import tables
 from rowtide.plans.reference_sql import ACCEPTED_CTE, LATEST_CTE, with_ctes
 from rowtide.session import new_run_dir
 from rowtide.sources.snapshot import SEED_TS, snapshot_changes
-from rowtide.sources.topic import RECORD_SCHEMA
+from rowtide.sources.topic import RECORD_SCHEMA, read_topic_stream, single_file_glob
 from rowtide.streaming import minute_counts
 from rowtide.streaming.replicate import apply_batch, read_all_live, read_changelog, replicate_batch, start_replication
 from rowtide.tables.replica import ReplicaStore
@@ -40,12 +40,8 @@ def _names(targets: list[dict]) -> list[tuple[str, str]]:
 
 
 def topic_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's topic file as a streaming source with the declared record schema.
-
-    The file is named by a one-file glob, which the file source lists like a folder.
-    """
-    path = tables.table_path(folder, "binlog_messages")
-    return spark.readStream.schema(RECORD_SCHEMA).parquet(path[:-1] + "[" + path[-1] + "]")
+    """The folder's topic file as a streaming source with the declared record schema."""
+    return read_topic_stream(spark, single_file_glob(tables.table_path(folder, "binlog_messages")))
 
 
 def replay_into(spark: SparkSession, folder: str, store: ReplicaStore, batch_id: int = 0, **kw) -> list[dict]:

@@ -56,6 +56,14 @@ def read_topic(spark: SparkSession, path: str, start: Mapping[int, int] | None =
     return spread(spark.read.schema(RECORD_SCHEMA).parquet(path).where(start_filter(start)))
 
 
+def single_file_glob(path: str) -> str:
+    """A glob matching exactly one file, so the file stream source can follow it.
+
+    The file source lists folders; a bare file path is refused, a glob is listed.
+    """
+    return path[:-1] + "[" + path[-1] + "]"
+
+
 def read_topic_stream(
     spark: SparkSession,
     path: str,
