@@ -83,5 +83,6 @@ def typed(text: Column, type_name: str, charset: str = "ISO-8859-1") -> Column:
     if type_name == "string":
         return text
     if type_name == "binary":
-        return F.encode(text, charset)
+        encoded = F.encode(text, charset)
+        return F.when(text.rlike(r"^[\x00-\xFF]*\z"), encoded) if charset == "ISO-8859-1" else encoded
     return text.try_cast(type_name)

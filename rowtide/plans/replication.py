@@ -248,7 +248,7 @@ def stream_downstream(spark: SparkSession, folder: str, skip_deletes: bool = Fal
         list(pool.map(lambda t: store.compact(*t), _names(targets)))
     follow = spark.readStream.schema(
         "partition int, offset bigint, pos int, db string, tbl string, dt string, op string, pk string, ts bigint"
-    ).parquet(f"{store.changelog_path}/batch_id=*")
+    ).parquet(f"{store.changelog_path}/run=*/batch_id=*")
     if skip_deletes:
         follow = follow.where(F.col("op") != "DELETE")
     out = f"{store.root}/_consumer"

@@ -51,6 +51,27 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/rowtide/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def _file(spark: SparkSession, path: str) -> tuple:
+    """A path as the cluster's file system sees it, with that file system."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()), found
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """True when a write to ``folder`` ended well, which leaves a ``_SUCCESS`` file."""
+    files, marker = _file(spark, f"{folder}/_SUCCESS")
+    return files.exists(marker)
+
+
+def complete_folders(spark: SparkSession, parent: str) -> list[str]:
+    """Names of the folders under ``parent`` whose writes ended well."""
+    files, found = _file(spark, parent)
+    if not files.exists(found):
+        return []
+    names = sorted(entry.getPath().getName() for entry in files.listStatus(found) if entry.isDirectory())
+    return [name for name in names if is_complete(spark, f"{parent}/{name}")]
+
+
 def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, bound: DataFrame | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only after checking it holds at most ``limit`` rows.
 

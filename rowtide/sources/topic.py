@@ -88,14 +88,14 @@ def read_kafka_stream(
 
     ``starting_offsets`` takes Kafka's JSON form (``{"topic":{"0":42}}``) or
     ``earliest``/``latest``.  Only the first run uses it: a restarted query resumes
-    from its checkpoint.
+    from its checkpoint.  If the topic no longer holds the next offsets, the query
+    fails instead of skipping them; ``options`` can say otherwise.
     """
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
-        .option("failOnDataLoss", "false")
     )
     for k, v in (options or {}).items():
         reader = reader.option(k, v)

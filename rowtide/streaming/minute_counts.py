@@ -9,13 +9,13 @@ Every batch also writes the counts it changed to ``updates/batch_id=<n>``.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from rowtide.operators.changes import POSITION, accepted_changes, distinct_changes
+from rowtide.streaming.replicate import run_name, unseen, write_once
 
 _TOTALS_SCHEMA = "db string, tbl string, window_start timestamp, n bigint, n_deletes bigint, through_batch bigint, day string"
 
@@ -25,8 +25,7 @@ def minute_of(ts_ms) -> F.Column:
 
 
 def batch_counts(changes: DataFrame) -> DataFrame:
-    ch = distinct_changes(changes.select(*POSITION, "db", "tbl", "ts", "op"))
-    return ch.groupBy("db", "tbl", minute_of(F.col("ts")).alias("window_start")).agg(
+    return changes.groupBy("db", "tbl", minute_of(F.col("ts")).alias("window_start")).agg(
         F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("op") == "DELETE", 1)).alias("n_deletes")
     )
 
@@ -66,23 +65,23 @@ def start_minute_counts(
     root: str,
     checkpoint: str,
     trigger: dict | None = None,
-    redelivery_window: str = "1 hour",
 ) -> StreamingQuery:
-    """Start the per-minute count stream over streaming topic records."""
-    spark = source.sparkSession
-    deduped = source.withWatermark("timestamp", redelivery_window).dropDuplicatesWithinWatermark(
-        ["topic", "partition", "offset"]
-    )
+    """Start the per-minute count stream over streaming topic records.
+
+    The positions of counted changes are kept in ``counted``, so a record that is
+    delivered again, in whatever batch, counts once.
+    """
+    spark, series = source.sparkSession, run_name(checkpoint)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            if not batch.isEmpty():
-                add_batch(spark, root, batch_counts(accepted_changes(batch, settings)), batch_id)
-        finally:
-            batch.unpersist()
-
-    writer = deduped.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+        if batch.isEmpty():
+            return
+        changes = distinct_changes(accepted_changes(batch, settings).select(*POSITION, "db", "tbl", "ts", "op"))
+        own = f"{root}/counted/run={series}/batch_id={batch_id}"
+        write_once(unseen(changes, f"{root}/counted", series, batch_id), own)
+        add_batch(spark, root, batch_counts(spark.read.schema(changes.schema).parquet(own)), batch_id)
+
+    writer = source.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"processingTime": "20 seconds"})).start()
 
 

@@ -6,8 +6,8 @@ a bounded replay of the whole topic.  Per batch it:
 1. parses, routes and keys the records once and persists the accepted changes;
 2. checks every receiving table's strategy before writing anything (an unknown
    strategy stops the batch, so nothing is half-applied);
-3. writes the batch's change log, rejects and metrics, each to its own
-   ``batch_id=<n>`` folder, replaced on retry;
+3. writes the batch's change log, rejects and metrics, each to a folder of its own
+   that a retry leaves as it is; positions that earlier batches logged are skipped;
 4. keeps the newest change per key within the batch and applies it to each
    replica with the table's strategy; stored versions guard against older
    changes, so a retried or replayed batch changes nothing.
@@ -15,6 +15,8 @@ a bounded replay of the whole topic.  Per batch it:
 
 from __future__ import annotations
 
+import hashlib
+import uuid
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -22,6 +24,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from rowtide.operators.changes import (
     DEFAULT_STRATEGY,
@@ -36,10 +39,39 @@ from rowtide.operators.changes import (
 )
 from rowtide.functions.keys import DEFAULT_TARGET_ROWS, integer_key, range_width
 from rowtide.operators.versions import latest_per_key
-from rowtide.session import spread
+from rowtide.session import is_complete, spread
 from rowtide.tables.replica import ReplicaStore
 
 CHANGELOG_COLUMNS = ["partition", "offset", "pos", "db", "tbl", "dt", "op", "pk", "ts"]
+POSITION_SCHEMA = "partition int, offset bigint, pos int, run string, batch_id bigint"
+
+
+def run_name(checkpoint: str | None = None) -> str:
+    """Names one series of batch numbers: a stream by its checkpoint, a replay by chance."""
+    return "r-" + (hashlib.sha256(checkpoint.encode()).hexdigest() if checkpoint else uuid.uuid4().hex)[:16]
+
+
+def unseen(rows: DataFrame, path: str, run: str, batch_id: int) -> DataFrame:
+    """``rows`` without the topic positions that other batches already wrote under ``path``.
+
+    Transport may deliver a record again in any later batch.  Only offsets in the range of
+    this batch are looked up.
+    """
+    bounds = rows.agg(F.min("offset"), F.max("offset")).first()
+    try:
+        written = rows.sparkSession.read.schema(POSITION_SCHEMA).parquet(path)
+    except AnalysisException:
+        return rows
+    own = (F.col("run") == run) & (F.col("batch_id") == batch_id)
+    written = written.where(F.col("offset").between(bounds[0], bounds[1]) & ~own)
+    same = [rows[c].eqNullSafe(written[c]) for c in ("partition", "offset", "pos")]
+    return rows.join(written, same[0] & same[1] & same[2], "left_anti")
+
+
+def write_once(rows: DataFrame, folder: str) -> None:
+    """Write a batch's folder unless an earlier try finished it: followers read each file once."""
+    if not is_complete(rows.sparkSession, folder):
+        rows.write.mode("overwrite").parquet(folder)
 
 
 def plan_targets(changes: DataFrame, settings: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> list[dict]:
@@ -95,6 +127,7 @@ def apply_batch(
     max_workers: int = 8,
     targets: list[dict] | None = None,
     side_jobs: list | None = None,
+    run: str | None = None,
 ) -> list[dict]:
     """Apply accepted changes (any number per key) to their replicas.
 
@@ -103,6 +136,7 @@ def apply_batch(
     the batch's change log, rejects and metrics).  ``targets`` may pass a plan
     already made for these changes by :func:`plan_targets`.
     """
+    run = run or run_name()
     targets = targets if targets is not None else plan_targets(changes, settings)
     if strategy_override is not None:
         for t in targets:
@@ -113,7 +147,7 @@ def apply_batch(
         def apply_one(t: dict) -> None:
             rows = newest.where((F.col("db") == t["db"]) & (F.col("tbl") == t["tbl"]))
             store.apply(
-                t["db"], t["tbl"], rows, t["columns"], t["dts"], t["strategy"], int(batch_id), t["key_col"], t["range_width"]
+                t["db"], t["tbl"], rows, t["columns"], t["dts"], t["strategy"], int(batch_id), t["key_col"], t["range_width"], run
             )
 
         jobs = [lambda t=t: apply_one(t) for t in targets] + list(side_jobs or [])
@@ -133,11 +167,14 @@ def replicate_batch(
     strategy_override: str | None = None,
     change_filter: Column | None = None,
     max_workers: int = 8,
+    run: str | None = None,
 ) -> list[dict]:
     """Apply one batch of topic records to all replicas under ``store``.
 
-    ``change_filter`` optionally restricts which accepted changes are applied.
+    ``change_filter`` optionally restricts which accepted changes are applied.  ``run``
+    names the series that ``batch_id`` counts in; without it the batch is a series of its own.
     """
+    run = run or run_name()
     records = keyed_records(spread(messages), settings).persist(StorageLevel.MEMORY_AND_DISK)
     changes = changes_of(records)
     if change_filter is not None:
@@ -145,16 +182,16 @@ def replicate_batch(
     try:
         targets = plan_targets(changes, settings)
         bid = int(batch_id)
-        log = distinct_changes(changes.select(*CHANGELOG_COLUMNS))
+        own = f"run={run}/batch_id={bid}"
+        log = unseen(distinct_changes(changes.select(*CHANGELOG_COLUMNS)), store.changelog_path, run, bid)
+        counts = log.groupBy("db", "tbl", "op").agg(F.count(F.lit(1)).alias("n"))
+        refused = unseen(rejects_of(records), store.rejects_path, run, bid)
         side_jobs = [
-            lambda: log.write.mode("overwrite").parquet(f"{store.changelog_path}/batch_id={bid}"),
-            lambda: rejects_of(records).write.mode("overwrite").parquet(f"{store.rejects_path}/batch_id={bid}"),
-            lambda: log.groupBy("db", "tbl", "op")
-            .agg(F.count(F.lit(1)).alias("n"))
-            .write.mode("overwrite")
-            .parquet(f"{store.metrics_path}/batch_id={bid}"),
+            lambda: write_once(log, f"{store.changelog_path}/{own}"),
+            lambda: write_once(refused, f"{store.rejects_path}/{own}"),
+            lambda: write_once(counts, f"{store.metrics_path}/{own}"),
         ]
-        return apply_batch(changes, bid, store, settings, strategy_override, max_workers, targets, side_jobs)
+        return apply_batch(changes, bid, store, settings, strategy_override, max_workers, targets, side_jobs, run)
     finally:
         records.unpersist()
 
@@ -165,31 +202,21 @@ def start_replication(
     settings: DataFrame,
     checkpoint: str,
     trigger: Mapping[str, object] | None = None,
-    redelivery_window: str = "1 hour",
 ) -> StreamingQuery:
     """Start the replication stream over a streaming DataFrame of topic records.
 
-    Records copied by at-least-once delivery are dropped within
-    ``redelivery_window`` of arrival time (bounded state); copies arriving later
-    are still harmless to replicas, because stored versions absorb them.  The
-    checkpoint makes a restarted query resume after its last committed batch.
+    No record is dropped for being late, however far topic partitions drift apart.
+    Copies made by at-least-once delivery are absorbed by stored versions in the replicas
+    and by topic position in the change log, rejects and metrics.  The checkpoint
+    makes a restarted query resume after its last committed batch.
     """
-    deduped = source.withWatermark("timestamp", redelivery_window).dropDuplicatesWithinWatermark(
-        ["topic", "partition", "offset"]
-    )
+    series = run_name(checkpoint)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        # The batch is computed once (its plan holds the stateful de-duplication);
-        # batches without records, such as those that only advance the watermark,
-        # write nothing.
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            if not batch.isEmpty():
-                replicate_batch(batch, batch_id, store, settings)
-        finally:
-            batch.unpersist()
-
-    writer = deduped.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+        if not batch.isEmpty():
+            replicate_batch(batch, batch_id, store, settings, run=series)
+
+    writer = source.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**dict(trigger or {"processingTime": "20 seconds"}))
     return writer.start()
 
@@ -211,6 +238,6 @@ def read_all_live(store: ReplicaStore, targets: list[tuple[str, str]] | None = N
 def read_changelog(store: ReplicaStore) -> DataFrame:
     """The change log as a bounded table (one folder per batch)."""
     return store.spark.read.schema(
-        "partition int, offset bigint, pos int, db string, tbl string, dt string, op string, pk string, ts bigint, batch_id bigint"
+        "partition int, offset bigint, pos int, db string, tbl string, dt string, op string, pk string, ts bigint, run string, batch_id bigint"
     ).parquet(store.changelog_path)
 

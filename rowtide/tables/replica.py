@@ -23,12 +23,14 @@ created, from the keys of its first batch.
 
 What this gives up against a transactional table format: a partition swap is not
 atomic across partitions and readers are not isolated from it.  Run one writer per
-table, compact between batches, and rebuild from the change log after a crash
-during a commit.
+table and compact between batches.  Before partitions are replaced, their new
+content is written aside in full; the next write to the table puts back whatever a
+crash left missing.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,6 +42,7 @@ from rowtide.functions.keys import range_index
 from rowtide.functions.naming import is_safe_name
 from rowtide.operators.changes import STRATEGIES
 from rowtide.operators.versions import latest_per_key
+from rowtide.session import complete_folders
 
 SHARD = "dt"
 RANGE = "_range"
@@ -54,6 +57,7 @@ _META_TYPES = {
 }
 _RESERVED = set(META) | {SHARD, RANGE, "batch_id"}
 _LAYOUT_SCHEMA = "range_width bigint, columns array<string>"
+_FOLDED_SCHEMA = "run string, batch_id bigint"
 
 
 def stored_version() -> Column:
@@ -180,6 +184,10 @@ class ReplicaStore:
         self.table_path(db, tbl)
         return f"{self.root}/_maintenance/{db}/{tbl}"
 
+    def staging_path(self, db: str, tbl: str) -> str:
+        self.table_path(db, tbl)
+        return f"{self.root}/_staged/{db}/{tbl}"
+
     # -- reading -------------------------------------------------------------
     def stored_schema(self, columns: list[str], batch: bool = False) -> T.StructType:
         """Declared schema of stored rows: payload strings, metadata, partition columns."""
@@ -188,17 +196,17 @@ class ReplicaStore:
         fields += [T.StructField(c, _META_TYPES[c]) for c in META[1:]]
         fields += [T.StructField(SHARD, T.StringType()), T.StructField(RANGE, T.LongType())]
         if batch:
-            fields.append(T.StructField("batch_id", T.LongType()))
+            fields += [T.StructField("run", T.StringType()), T.StructField("batch_id", T.LongType())]
         return T.StructType(fields)
 
-    def _read_declared(self, path: str, columns: list[str], batch: bool = False) -> DataFrame | None:
+    def _read_declared(self, path: str | list[str], columns: list[str], batch: bool = False) -> DataFrame | None:
         """Read stored rows with the declared schema; files lacking newer columns read null.
 
         Declaring the schema avoids merging the footers of every file of the table
         on each read, and keeps ``dt=07`` the text ``07``.
         """
         try:
-            return self.spark.read.schema(self.stored_schema(columns, batch)).parquet(path)
+            return self.spark.read.schema(self.stored_schema(columns, batch)).parquet(*([path] if isinstance(path, str) else path))
         except AnalysisException:
             return None
 
@@ -221,12 +229,11 @@ class ReplicaStore:
         if side is None:
             return None
         try:
-            through = self.spark.read.schema("through bigint").parquet(self.folds_path(db, tbl)).agg(F.max("through")).first()[0]
+            folded = self.spark.read.schema(_FOLDED_SCHEMA).parquet(self.folds_path(db, tbl))
+            side = side.join(folded.distinct(), ["run", "batch_id"], "left_anti")
         except AnalysisException:
-            through = None
-        if through is not None:
-            side = side.where(F.col("batch_id") > F.lit(int(through)))
-        return side.drop("batch_id")
+            pass  # nothing was folded yet
+        return side.drop("run", "batch_id")
 
     def read_merged(self, db: str, tbl: str) -> DataFrame | None:
         """Replica rows merged with its side table at read time, tombstones included."""
@@ -236,9 +243,7 @@ class ReplicaStore:
             return base
         cols = payload_columns(side)
         both = align(side, cols) if base is None else align(base, cols).unionByName(align(side, cols))
-        renamed = both.withColumnsRenamed({"_ts": "ts", "_partition": "partition", "_offset": "offset", "_pos": "pos"})
-        latest = latest_per_key(renamed, identity=["_pk", SHARD])
-        return latest.withColumnsRenamed({"ts": "_ts", "partition": "_partition", "offset": "_offset", "pos": "_pos"})
+        return self._newest(both)
 
     def read_live(self, db: str, tbl: str) -> DataFrame | None:
         """Consumers' view: ``db, tbl, dt, pk, ts, row`` of live rows, tombstones hidden."""
@@ -272,13 +277,60 @@ class ReplicaStore:
             .parquet(path)
         )
 
+    def _replace_partitions(self, db: str, tbl: str, rows: DataFrame, files_by: str | None = None) -> None:
+        """Replace partitions of an existing replica so that a crash loses nothing.
+
+        Swapping removes old files before new ones arrive, and ``rows`` may read the old
+        ones.  So the new content is first written aside in full.  ``files_by`` names a column
+        whose values get a file each.
+        """
+        token = uuid.uuid4().hex
+        rows.write.parquet(f"{self.staging_path(db, tbl)}/{token}")
+        staged = self.spark.read.schema(rows.schema).parquet(f"{self.staging_path(db, tbl)}/{token}")
+        if files_by:
+            staged = staged.repartition(SHARD, RANGE, files_by).drop(files_by)
+        self._overwrite_partitions(staged, self.table_path(db, tbl), rebalance=not files_by)
+        self._mark_swapped(db, tbl, [token])
+
+    def _mark_swapped(self, db: str, tbl: str, tokens: list[str]) -> None:
+        done = self.spark.range(1).select(F.lit(True).alias("swapped"))
+        for token in tokens:
+            done.write.mode("overwrite").parquet(f"{self.staging_path(db, tbl)}/{token}-swapped")
+
+    def restore(self, db: str, tbl: str) -> None:
+        """Put back partitions whose swap a crash interrupted.
+
+        Every row has a version, so merging the content written aside with what is stored
+        is right whatever happened in between.
+        """
+        folders = set(complete_folders(self.spark, self.staging_path(db, tbl)))
+        tokens = sorted(t for t in folders if not t.endswith("-swapped") and f"{t}-swapped" not in folders)
+        layout = self.read_layout(db, tbl)
+        if not tokens or layout is None:
+            return
+        staged = self._read_declared([f"{self.staging_path(db, tbl)}/{t}" for t in tokens], layout[1])
+        both, parts = align(staged, layout[1]), self.touched_parts(staged)
+        stored = self.read_stored(db, tbl)
+        if stored is not None:
+            both = both.unionByName(align(stored.where(parts_filter(parts)), layout[1]))
+        self._replace_partitions(db, tbl, self._newest(both))
+        self._mark_swapped(db, tbl, tokens)
+
+    @staticmethod
+    def _newest(rows: DataFrame) -> DataFrame:
+        """The newest stored version of each row."""
+        renamed = rows.withColumnsRenamed({"_ts": "ts", "_partition": "partition", "_offset": "offset", "_pos": "pos"})
+        latest = latest_per_key(renamed, identity=["_pk", SHARD])
+        return latest.withColumnsRenamed({"ts": "_ts", "partition": "_partition", "offset": "_offset", "pos": "_pos"})
+
     def layout_path(self, db: str, tbl: str) -> str:
         return f"{self.table_path(db, tbl)}/_layout"
 
     def read_layout(self, db: str, tbl: str) -> tuple[int | None, list[str]] | None:
         """The table's key-range width and column list, or None for a new table."""
         try:
-            row = self.spark.read.schema(_LAYOUT_SCHEMA).parquet(self.layout_path(db, tbl)).first()
+            records = self.spark.read.schema(_LAYOUT_SCHEMA).parquet(self.layout_path(db, tbl))
+            row = records.orderBy(F.size("columns").desc()).first()
         except AnalysisException:
             return None
         return None if row is None else (row["range_width"], list(row["columns"] or []))
@@ -295,7 +347,8 @@ class ReplicaStore:
 
         A new table takes ``proposed_width``; the width never changes afterwards.
         Columns only ever grow: new ones are recorded before any data carrying them
-        is written, so readers always declare a superset of the stored columns.
+        is written, so readers always declare a superset of the stored columns.  Each
+        record is a new file; the longest column list is the current one.
         """
         current = self.read_layout(db, tbl)
         width = (int(proposed_width) if proposed_width else None) if current is None else current[0]
@@ -303,7 +356,7 @@ class ReplicaStore:
         wanted = order_columns(known + list(columns or []), key_col if current is None else (known[0] if known else key_col))
         if current is None or set(wanted) != set(known):
             merged = known + [c for c in wanted if c not in known]
-            self.spark.createDataFrame([(width, merged)], _LAYOUT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+            self.spark.createDataFrame([(width, merged)], _LAYOUT_SCHEMA).coalesce(1).write.mode("append").parquet(
                 self.layout_path(db, tbl)
             )
             known = merged
@@ -325,12 +378,14 @@ class ReplicaStore:
         batch_id: int,
         key_col: str | None = None,
         range_width: int | None = None,
+        run: str = "run",
     ) -> None:
         """Apply one batch of newest-per-key changes to one replica.
 
         ``changes`` holds one change per identity (deletes included), ``columns`` the
         source columns declared in the batch and ``touched`` its ``dt`` values.
-        ``range_width`` is the key-range width to use if the table is new.
+        ``range_width`` is the key-range width to use if the table is new; ``run`` names the
+        stream or replay, whose batch numbers start anew.
         """
         if strategy not in STRATEGIES:
             raise ValueError(f"{db}.{tbl}: unknown update strategy {strategy!r}")
@@ -340,9 +395,10 @@ class ReplicaStore:
         width, cols = self.layout(db, tbl, range_width, columns, key_col)
         if strategy == "merge_on_read":
             side = to_stored(changes, cols, width)
-            side.write.mode("overwrite").parquet(f"{self.side_path(db, tbl)}/batch_id={int(batch_id)}")
+            side.write.mode("overwrite").parquet(f"{self.side_path(db, tbl)}/run={run}/batch_id={int(batch_id)}")
             return
         incoming = align(to_stored(changes, cols, width), cols)
+        self.restore(db, tbl)
         stored = self.read_stored(db, tbl) if existed else None
         if stored is None:
             self._overwrite_partitions(incoming, path)
@@ -352,7 +408,7 @@ class ReplicaStore:
             rows = self._delete_insert(base, incoming)
         else:
             rows = self._merge(base, incoming, cols)
-        self._overwrite_partitions(rows, path)
+        self._replace_partitions(db, tbl, rows)
 
     @staticmethod
     def _same_identity(a: DataFrame, b: DataFrame) -> Column:
@@ -379,31 +435,33 @@ class ReplicaStore:
         out = [F.when(take_new, F.col(f"i.{c}")).otherwise(F.col(f"s.{c}")).alias(c) for c in ["_pk", *cols, *META[1:], SHARD, RANGE]]
         return joined.select(*out)
 
-    def fold_side(self, db: str, tbl: str, through_batch: int) -> None:
-        """Fold the side table into the replica, rewriting only the partitions it touches."""
-        side = self.read_side(db, tbl)
+    def fold_pending(self, db: str, tbl: str) -> None:
+        """Fold every side-table batch written so far into the replica.
+
+        Only the partitions that the side table touches are read and rewritten.  Each
+        folded batch is recorded by run and number.
+        """
+        self.restore(db, tbl)
+        side, batches = self.read_side(db, tbl), self._read_side_batches(db, tbl)
         if side is None:
             return
         touched = self.touched_parts(side)
-        merged = self.read_merged(db, tbl)
-        self._overwrite_partitions(merged.where(parts_filter(touched)), self.table_path(db, tbl))
-        self.spark.createDataFrame([(int(through_batch),)], "through bigint").write.mode("append").parquet(
-            self.folds_path(db, tbl)
-        )
-
-    def fold_pending(self, db: str, tbl: str) -> None:
-        """Fold every side-table batch written so far into the replica."""
-        side = self._read_side_batches(db, tbl)
-        if side is not None:
-            through = side.agg(F.max("batch_id")).first()[0]
-            if through is not None:
-                self.fold_side(db, tbl, through)
+        if not touched:
+            return
+        cols = payload_columns(side)
+        both, stored = align(side, cols), self.read_stored(db, tbl)
+        if stored is not None:
+            both = both.unionByName(align(stored.where(parts_filter(touched)), cols))
+        folded = batches.select("run", "batch_id").distinct().collect()
+        self._replace_partitions(db, tbl, self._newest(both))
+        self.spark.createDataFrame(folded, _FOLDED_SCHEMA).coalesce(1).write.mode("append").parquet(self.folds_path(db, tbl))
 
     def delete_keys(self, db: str, tbl: str, keys: DataFrame) -> None:
         """Remove stored rows named by ``keys`` (``pk``, ``dt``, and a newer version
         ``ts, partition, offset, pos``), each within its own shard, leaving tombstones."""
         existed = self.read_layout(db, tbl) is not None
         width, cols = self.layout(db, tbl)
+        self.restore(db, tbl)
         stored = self.read_stored(db, tbl) if existed else None
         tomb = keys.select(
             F.col("pk").alias("_pk"),
@@ -420,38 +478,38 @@ class ReplicaStore:
             self._overwrite_partitions(incoming, self.table_path(db, tbl))
             return
         base = align(stored.where(parts_filter(self.touched_parts(incoming))), cols)
-        self._overwrite_partitions(self._delete_insert(base, incoming), self.table_path(db, tbl))
+        self._replace_partitions(db, tbl, self._delete_insert(base, incoming))
 
     def tables(self) -> list[tuple[str, str]]:
-        """(db, tbl) of replicas under the root, from the change log's targets."""
+        """(db, tbl) of replicas under the root, from the batches' metrics."""
         try:
-            log = self.spark.read.parquet(self.changelog_path)
+            log = self.spark.read.parquet(self.metrics_path)
         except AnalysisException:
             return []
         return sorted((r["db"], r["tbl"]) for r in log.select("db", "tbl").distinct().collect())
 
     # -- maintenance ---------------------------------------------------------
     def compact(self, db: str, tbl: str, num_files: int = 16, dt: str | None = None, only_dt: bool = False) -> None:
-        """Rewrite a replica (or one ``dt`` partition) into at most ``num_files`` files per
-        ``(dt, _range)`` partition (one range per shard unless the table is large).
-
-        Rows are spread over ``num_files`` hash buckets of the key within each
-        partition, so one partition is written by up to ``num_files`` tasks and the
-        rest of the table by the other tasks in parallel.  The rewrite goes through
-        dynamic partition overwrite: new files are staged and swapped in at commit,
-        never destroying the files being read.  Rows are unchanged, so the change log
-        gets nothing; the rewrite is recorded with ``data_change = false``.
+        """Rewrite a replica (or one ``dt`` partition) into at most ``num_files`` files per ``dt``.
+
+        The key ranges of a ``dt`` share the files: rows are spread over hash buckets of the
+        key within each range, so the partition is written by several tasks.  A range
+        needs a file of its own, so a ``dt`` with more ranges than ``num_files`` gets one file
+        for each.  Rows are unchanged, so the change log gets nothing; the rewrite is
+        recorded with ``data_change = false``.
         """
-        path = self.table_path(db, tbl)
         self.fold_pending(db, tbl)
         stored = self.read_stored(db, tbl)
         if stored is None:
             return
         rows = stored.where(shard_filter([dt])) if only_dt else stored
-        bucket = F.pmod(F.xxhash64("_pk"), F.lit(int(num_files)))
+        ranges = rows.select(SHARD, RANGE).distinct().groupBy(SHARD).agg(F.count(F.lit(1)).alias("_ranges"))
+        share = F.greatest(F.lit(1), F.floor(F.lit(int(num_files)) / F.col("_ranges")))
+        bucket = F.pmod(F.xxhash64("_pk"), share)
         cols = stored.columns
-        laid_out = rows.withColumn("_bucket", bucket).repartition(SHARD, RANGE, "_bucket").select(*cols)
-        self._overwrite_partitions(laid_out, path, rebalance=False)
+        shared = rows.alias("r").join(ranges.alias("n"), F.col(f"r.{SHARD}").eqNullSafe(F.col(f"n.{SHARD}")))
+        shared = shared.select("r.*", bucket.alias("_bucket"))
+        self._replace_partitions(db, tbl, shared.select(*cols, "_bucket"), files_by="_bucket")
         record = self.spark.createDataFrame(
             [(db, tbl, dt if only_dt else None, "compact", False, int(num_files))],
             "db string, tbl string, dt string, action string, data_change boolean, num_files int",
