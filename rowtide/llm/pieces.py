@@ -14,6 +14,7 @@ import re
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -188,6 +189,12 @@ class PieceCodec(dict):
         return b"".join(map(self.raw.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
 
 
+@lru_cache(maxsize=1)
+def _shared_codec(pieces: tuple, scores: tuple, byte_pieces: tuple) -> PieceCodec:
+    """One codec for all tasks of a Python worker, so that each starts with its known chunks."""
+    return PieceCodec(Vocabulary(list(pieces), dict(scores), list(byte_pieces)))
+
+
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> DataFrame:
     """Add ``piece_ids``, ``n_pieces`` and ``decoded`` to every document.
 
@@ -198,7 +205,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "t
     at = docs.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = PieceCodec(vocabulary)
+        codec = _shared_codec(tuple(vocabulary.pieces), tuple(vocabulary.scores.items()), tuple(vocabulary.bytes_))
         for whole in batches:
             for start in range(0, whole.num_rows, 1000):
                 batch = whole.slice(start, 1000)
