@@ -6,11 +6,12 @@ Rules:
   such suffix is removed, only at the very end and case-sensitively;
 - a name that then ends in ``_<digits>`` is a shard: the digits (leading zeros kept)
   are the shard value ``dt`` and the part before the underscore is the logical name;
-- a database may be sharded the same way, when database routing is switched on.
+- a database may be sharded the same way; the replicator folds it when asked to.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 from pyspark.sql import Column
@@ -68,3 +69,22 @@ def database_and_table_shard(database: Column | str, table: Column | str) -> Col
 def is_safe_name(name: str | None) -> bool:
     """True when ``name`` can be used as one folder name without escaping."""
     return bool(name) and SAFE_NAME.match(name) is not None
+
+
+def folder_name(name: str) -> str:
+    """Any database or table name as the name of one folder.
+
+    Safe names stay as they are.  In others, a leading underscore (which marks hidden
+    folders) and every character but ASCII letters, digits and ``_ $ -`` become ``~`` and
+    two hex digits per UTF-8 byte; a result too long for a folder is shortened to a digest.
+    """
+    if is_safe_name(name):
+        return name
+    kept = re.compile(r"[A-Za-z0-9_$-]")
+    escaped = "".join(
+        c if kept.match(c) and (i or c != "_") else "".join(f"~{b:02x}" for b in c.encode("utf-8", "surrogatepass"))
+        for i, c in enumerate(name)
+    )
+    if 0 < len(escaped) <= 200:
+        return escaped
+    return "~" + hashlib.sha256(name.encode("utf-8", "surrogatepass")).hexdigest()

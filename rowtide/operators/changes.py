@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.naming import logical_table, table_shard
+from rowtide.functions.naming import database_and_table_shard, logical_table, routed_database, table_shard
 from rowtide.operators.envelope import named_image, parse_envelope
 from rowtide.session import small_side
 
@@ -38,14 +38,16 @@ def normalize_settings(settings: DataFrame) -> DataFrame:
     ).dropDuplicates(["db", "tbl"])
 
 
-def route(df: DataFrame) -> DataFrame:
-    """Add ``db``, ``tbl`` and ``dt`` from the physical ``database`` and ``table``."""
-    return df.select(
-        "*",
-        F.col("database").alias("db"),
-        logical_table("table").alias("tbl"),
-        table_shard("table").alias("dt"),
-    )
+def route(df: DataFrame, fold_databases: bool = False) -> DataFrame:
+    """Add ``db``, ``tbl`` and ``dt`` from the physical ``database`` and ``table``.
+
+    With ``fold_databases``, numbered databases form one (``shop_01`` becomes ``shop``) and
+    their number leads ``dt``, as in ``01_05``.
+    """
+    db, dt = F.col("database"), table_shard("table")
+    if fold_databases:
+        db, dt = routed_database("database"), database_and_table_shard("database", "table")
+    return df.select("*", db.alias("db"), logical_table("table").alias("tbl"), dt.alias("dt"))
 
 
 def key_lookup(settings: DataFrame) -> DataFrame:
@@ -74,7 +76,7 @@ def with_key(routed: DataFrame, settings: DataFrame) -> DataFrame:
     return with_key_col(routed, settings).select("*", F.try_element_at(F.col("row"), F.col("key_col")).alias("pk"))
 
 
-def keyed_records(messages: DataFrame, settings: DataFrame) -> DataFrame:
+def keyed_records(messages: DataFrame, settings: DataFrame, fold_databases: bool = False) -> DataFrame:
     """Parsed, routed records with their key column, and the reason they are refused.
 
     The record text is kept only for refused records, so a persisted copy of this
@@ -82,7 +84,7 @@ def keyed_records(messages: DataFrame, settings: DataFrame) -> DataFrame:
     needs (changes, rejects, targets) derives from it without parsing again.
     """
     parsed = parse_envelope(messages)
-    keyed = with_key_col(route(parsed), settings)
+    keyed = with_key_col(route(parsed, fold_databases), settings)
     dml = F.col("well_formed") & F.col("is_dml")
     no_rows = dml & (F.col("data").isNull() | (F.size("data") == 0))
     missing = dml & F.coalesce(
@@ -182,7 +184,15 @@ def distinct_changes(changes: DataFrame) -> DataFrame:
 
 
 def rejects_of(records: DataFrame) -> DataFrame:
-    """Refused records and row images from keyed records (see :func:`rejects`)."""
+    """Records (or row images) the replicator refuses, with a reason, from keyed records.
+
+    - ``malformed``: null value, invalid UTF-8, not a JSON object, or no string
+      type, database, table or integer ts;
+    - ``no_rows``: a row-change record whose ``data`` is null or empty;
+    - ``missing_key``: a row image whose key value is absent or null.
+
+    Non-row records (DDL and the like) are skipped, not refused.
+    """
     whole = records.where(F.col("reason").isin("malformed", "no_rows")).select(
         "partition", "offset", F.lit(None).cast("int").alias("pos"), "reason", "value"
     )
@@ -193,16 +203,3 @@ def rejects_of(records: DataFrame) -> DataFrame:
         .select("partition", "offset", "pos", F.lit("missing_key").alias("reason"), "value")
     )
     return whole.unionByName(per_row).dropDuplicates(POSITION)
-
-
-def rejects(messages: DataFrame, settings: DataFrame) -> DataFrame:
-    """Records (or row images) the replicator refuses, with a reason.
-
-    - ``malformed``: null value, invalid UTF-8, not a JSON object, or no string
-      type, database, table or integer ts;
-    - ``no_rows``: a row-change record whose ``data`` is null or empty;
-    - ``missing_key``: a row image whose key value is absent or null.
-
-    Non-row records (DDL and the like) are skipped, not refused.
-    """
-    return rejects_of(keyed_records(messages, settings))

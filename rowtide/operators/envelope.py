@@ -13,7 +13,7 @@ records that are not clean objects, and only those few are re-checked.  A genera
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,6 +46,16 @@ ENVELOPE_SCHEMA = T.StructType(
 _OBJECT_START = r"^[\t\n\r ]*\{"
 
 
+def _is_text(field: str) -> Column:
+    """True when a parsed text field was a JSON string, not a number, flag or structure.
+
+    The parser turns those into text.  Only texts that could come from one are looked up again.
+    """
+    doubtful = F.col(field).rlike(r"^(?:[-0-9\[{]|true\z|false\z)")
+    found = F.try_variant_get(F.try_parse_json("value"), f"$.{field}", "variant")
+    return F.when(doubtful, F.schema_of_variant(found) == "STRING").otherwise(F.col(field).isNotNull())
+
+
 def parse_envelope(messages: DataFrame) -> DataFrame:
     """Parse every record's envelope.
 
@@ -74,9 +84,9 @@ def parse_envelope(messages: DataFrame) -> DataFrame:
     op = F.upper("type")
     well_formed = (
         is_object
-        & F.col("type").isNotNull()
-        & F.col("database").isNotNull()
-        & F.col("table").isNotNull()
+        & _is_text("type")
+        & _is_text("database")
+        & _is_text("table")
         & F.col("ts").isNotNull()
     )
     # The derived flags come out of a generator too, so filters on them refer to

@@ -46,12 +46,6 @@ def state_at(changes: DataFrame, as_of: int) -> DataFrame:
     return live_state(changes.where(F.col("ts") <= F.lit(as_of)))
 
 
-def tombstones(changes: DataFrame) -> DataFrame:
-    """Identities whose newest change is a DELETE, with ``deleted_ts``."""
-    latest = latest_per_key(changes.select(*IDENTITY, *VERSION, "op"))
-    return latest.where(F.col("op") == "DELETE").select(*IDENTITY, F.col("ts").alias("deleted_ts"))
-
-
 def comparable_row(image: Column) -> Column:
     """A map made comparable: its entries sorted by key (maps have no equality)."""
     return F.array_sort(F.map_entries(image))

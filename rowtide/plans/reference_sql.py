@@ -17,6 +17,7 @@ _msg AS (
   SELECT "partition", "offset", "timestamp", txt,
          j->>'$.type' AS type, upper(j->>'$.type') AS op,
          j->>'$.database' AS database, j->>'$.table' AS "table",
+         json_type(j, '$.database') = 'VARCHAR' AND json_type(j, '$.table') = 'VARCHAR' AS named,
          CASE WHEN json_type(j, '$.ts') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(j->>'$.ts' AS BIGINT) END AS ts,
          CASE WHEN json_type(j, '$.es') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(j->>'$.es' AS BIGINT) END AS es,
          TRY(json_transform(j->'$.data', '["MAP(VARCHAR, VARCHAR)"]')) AS data,
@@ -33,7 +34,7 @@ _msg AS (
 KEYED_ROWS_CTE = ENVELOPES_CTE + r""",
 _rows AS (
   SELECT "partition", "offset", "timestamp", op, database, "table", ts, es, mysql_type, sql_type, old,
-         (database IS NOT NULL AND "table" IS NOT NULL AND ts IS NOT NULL) AS well_formed,
+         (coalesce(named, false) AND ts IS NOT NULL) AS well_formed,
          generate_subscripts(data, 1) - 1 AS pos, unnest(data) AS row
   FROM dml
 ), _based AS (

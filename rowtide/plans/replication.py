@@ -6,6 +6,7 @@ seeding.  Each run writes under a fresh folder of the session's shared folder
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from rowtide.operators import versions
 from rowtide.operators.changes import IDENTITY, VERSION, accepted_changes
 from rowtide.plans import tables
-from rowtide.plans.reference_sql import ACCEPTED_CTE, LATEST_CTE, with_ctes
+from rowtide.plans.reference_sql import ACCEPTED_CTE, KEYED_ROWS_CTE, LATEST_CTE, with_ctes
 from rowtide.session import new_run_dir
 from rowtide.sources.snapshot import SEED_TS, snapshot_changes
 from rowtide.sources.topic import RECORD_SCHEMA, read_topic_stream, single_file_glob
@@ -161,12 +162,32 @@ def delete_by_key(spark: SparkSession, folder: str, cut: int = DEFAULT_CUT) -> D
     deletes = versions.latest_per_key(
         ch.where((F.col("ts") >= F.lit(cut)) & (F.col("op") == "DELETE")).select(*IDENTITY, *VERSION)
     )
+    deletes.write.parquet(f"{store.root}/_deletes")  # parsed once for all tables
+    deletes = spark.read.schema(deletes.schema).parquet(f"{store.root}/_deletes")
     named = sorted((r["db"], r["tbl"]) for r in deletes.select("db", "tbl").distinct().collect())
     for db, tbl in named:
         store.delete_keys(db, tbl, deletes.where((F.col("db") == db) & (F.col("tbl") == tbl)))
     return _live_or_empty(spark, store, sorted(set(_names(base)) | set(named)))
 
 
+def apply_delete(spark: SparkSession, folder: str) -> DataFrame:
+    """Tombstones that the replicas keep after the whole topic was applied."""
+    store = _store(spark, "apply-delete")
+    found = [store.read_tombstones(*name) for name in _names(replay_into(spark, folder, store))]
+    if not found:
+        return spark.createDataFrame([], "db string, tbl string, dt string, pk string, deleted_ts bigint")
+    return reduce(DataFrame.unionByName, found)
+
+
+def quarantine_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Refused records or row images with their reason, as stored next to the replicas."""
+    store = _store(spark, "rejects")
+    replay_into(spark, folder, store)
+    return spark.read.schema(
+        "partition int, offset bigint, pos int, reason string, value string, run string, batch_id bigint"
+    ).parquet(store.rejects_path).drop("run", "batch_id")
+
+
 def sink_partitioned(spark: SparkSession, folder: str) -> DataFrame:
     """Orders replicas written partitioned by shard and read back: live rows per (db, dt)."""
     store = _store(spark, "partitioned")
@@ -390,6 +411,33 @@ WHERE b.op <> 'DELETE' AND NOT EXISTS (
 """,
 )
 
+APPLY_DELETE_SQL = with_ctes(
+    LATEST_CTE, "SELECT db, tbl, dt, pk, ts AS deleted_ts FROM latest WHERE op = 'DELETE'"
+)
+
+QUARANTINE_REJECTS_SQL = with_ctes(
+    KEYED_ROWS_CTE,
+    """,
+m AS (
+  SELECT DISTINCT ON ("partition", "offset") "partition", "offset", txt FROM _obj
+  WHERE txt IS NULL OR j IS NULL OR json_type(j, '$.type') IS DISTINCT FROM 'VARCHAR'
+     OR json_type(j, '$.database') IS DISTINCT FROM 'VARCHAR' OR json_type(j, '$.table') IS DISTINCT FROM 'VARCHAR'
+     OR json_type(j, '$.ts') NOT IN ('BIGINT', 'UBIGINT') OR json_type(j, '$.ts') IS NULL
+), d AS (
+  SELECT DISTINCT ON ("partition", "offset") "partition", "offset", txt FROM envelopes
+  WHERE op IN ('INSERT', 'UPDATE', 'DELETE') AND coalesce(named, false) AND ts IS NOT NULL
+    AND (data IS NULL OR len(data) = 0)
+), k AS (
+  SELECT DISTINCT ON (r."partition", r."offset", r.pos) r."partition", r."offset", r.pos, e.txt
+  FROM keyed_rows r JOIN envelopes e ON r."partition" = e."partition" AND r."offset" = e."offset"
+  WHERE r.well_formed AND r.pk IS NULL
+)
+SELECT "partition", "offset", CAST(NULL AS INTEGER) AS pos, 'malformed' AS reason, txt AS value FROM m
+UNION ALL SELECT "partition", "offset", CAST(NULL AS INTEGER), 'no_rows', txt FROM d
+UNION ALL SELECT "partition", "offset", CAST(pos AS INTEGER), 'missing_key', txt FROM k
+""",
+)
+
 STREAM_REPLICATE_SQL = REPLAY_CHANGE_LOG_SQL
 STREAM_RESUME_SQL = REPLAY_CHANGE_LOG_SQL
 

@@ -120,16 +120,6 @@ GROUP BY ALL
 )
 
 
-def apply_delete(spark: SparkSession, folder: str) -> DataFrame:
-    """Tombstones: identities whose newest change is a DELETE, with ``deleted_ts``."""
-    return versions.tombstones(tables.changes(spark, folder))
-
-
-APPLY_DELETE_SQL = with_ctes(
-    LATEST_CTE, "SELECT db, tbl, dt, pk, ts AS deleted_ts FROM latest WHERE op = 'DELETE'"
-)
-
-
 def shard_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """Keys live in two or more shards of one logical table."""
     live = versions.live_state(tables.changes(spark, folder)).where(F.col("dt").isNotNull())

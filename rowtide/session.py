@@ -72,6 +72,12 @@ def complete_folders(spark: SparkSession, parent: str) -> list[str]:
     return [name for name in names if is_complete(spark, f"{parent}/{name}")]
 
 
+def remove_written(spark: SparkSession, folder: str) -> None:
+    """Remove a working folder; only for one that the caller has just written itself."""
+    files, found = _file(spark, folder)
+    files.delete(found, True)
+
+
 def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, bound: DataFrame | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only after checking it holds at most ``limit`` rows.
 

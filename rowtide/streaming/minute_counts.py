@@ -1,10 +1,10 @@
 """Continuous change counts per table and minute of source time.
 
-State lives in a Parquet table partitioned by day of the minute, not in the
-stream's memory, so no record is dropped for being late: a late change updates
-its own (old) minute.  Each batch rewrites only the days it touches and stamps
-them with its batch id, so a retried batch skips days it already added to.
-Every batch also writes the counts it changed to ``updates/batch_id=<n>``.
+State lives in Parquet files partitioned by day of the minute, not in the stream's
+memory, so no record is dropped for being late: a late change counts in its own (old)
+minute.  A batch only adds files, and a minute's total is the sum over batches, so no
+crash can lose a count.  Every batch also writes the new totals of the minutes that it
+changed to ``updates``, for followers.
 """
 
 from __future__ import annotations
@@ -12,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from rowtide.operators.changes import POSITION, accepted_changes, distinct_changes
 from rowtide.streaming.replicate import run_name, unseen, write_once
 
-_TOTALS_SCHEMA = "db string, tbl string, window_start timestamp, n bigint, n_deletes bigint, through_batch bigint, day string"
+_COUNTS_SCHEMA = "db string, tbl string, window_start timestamp, n bigint, n_deletes bigint, day string"
+_WINDOW = ["db", "tbl", "window_start"]
 
 
 def minute_of(ts_ms) -> F.Column:
@@ -30,33 +30,18 @@ def batch_counts(changes: DataFrame) -> DataFrame:
     )
 
 
-def add_batch(spark: SparkSession, root: str, counts: DataFrame, batch_id: int) -> None:
-    """Add one batch's counts to the stored totals, idempotently per day."""
+def add_batch(spark: SparkSession, root: str, counts: DataFrame, own: str) -> None:
+    """Add one batch's counts, then write the new totals of the minutes it changed.
+
+    Both folders are written once, so a retried batch changes nothing.
+    """
     day = F.date_format("window_start", "yyyy-MM-dd")
-    counts = counts.withColumn("day", day)
-    counts.write.mode("overwrite").parquet(f"{root}/updates/batch_id={int(batch_id)}")
-    touched = [r["day"] for r in counts.select("day").distinct().collect()]
-    if not touched:
-        return
-    try:
-        stored = spark.read.schema(_TOTALS_SCHEMA).parquet(f"{root}/totals").where(F.col("day").isin(touched))
-        done = [r["day"] for r in stored.where(F.col("through_batch") >= batch_id).select("day").distinct().collect()]
-    except AnalysisException:
-        stored, done = None, []
-    fresh = counts.where(~F.col("day").isin(done)) if done else counts
-    if stored is not None:
-        stored = stored.where(~F.col("day").isin(done)) if done else stored
-        fresh = stored.select("db", "tbl", "window_start", "n", "n_deletes", "day").unionByName(fresh)
-    totals = fresh.groupBy("db", "tbl", "window_start", "day").agg(
-        F.sum("n").alias("n"), F.sum("n_deletes").alias("n_deletes")
-    ).withColumn("through_batch", F.lit(int(batch_id)).cast("bigint"))
-    (
-        totals.select("db", "tbl", "window_start", "n", "n_deletes", "through_batch", "day")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(f"{root}/totals")
-    )
+    write_once(counts.withColumn("day", day), f"{root}/counts/{own}", partition_by="day")
+    mine = spark.read.schema(_COUNTS_SCHEMA).parquet(f"{root}/counts/{own}")
+    days = [r["day"] for r in mine.select("day").distinct().collect()]
+    if days:
+        stored = spark.read.schema(_COUNTS_SCHEMA).parquet(f"{root}/counts").where(F.col("day").isin(days))
+        write_once(_totals(stored.join(mine.select(*_WINDOW), _WINDOW, "left_semi")), f"{root}/updates/{own}")
 
 
 def start_minute_counts(
@@ -77,15 +62,18 @@ def start_minute_counts(
         if batch.isEmpty():
             return
         changes = distinct_changes(accepted_changes(batch, settings).select(*POSITION, "db", "tbl", "ts", "op"))
-        own = f"{root}/counted/run={series}/batch_id={batch_id}"
-        write_once(unseen(changes, f"{root}/counted", series, batch_id), own)
-        add_batch(spark, root, batch_counts(spark.read.schema(changes.schema).parquet(own)), batch_id)
+        own = f"run={series}/batch_id={batch_id}"
+        write_once(unseen(changes, f"{root}/counted", series, batch_id), f"{root}/counted/{own}")
+        add_batch(spark, root, batch_counts(spark.read.schema(changes.schema).parquet(f"{root}/counted/{own}")), own)
 
     writer = source.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"processingTime": "20 seconds"})).start()
 
 
+def _totals(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*_WINDOW).agg(F.sum("n").alias("n"), F.sum("n_deletes").alias("n_deletes"))
+
+
 def read_totals(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(_TOTALS_SCHEMA).parquet(f"{root}/totals").select(
-        "db", "tbl", "window_start", "n", "n_deletes"
-    )
+    """Changes and deletes per table and minute, over all batches so far."""
+    return _totals(spark.read.schema(_COUNTS_SCHEMA).parquet(f"{root}/counts"))

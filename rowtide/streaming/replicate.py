@@ -68,10 +68,10 @@ def unseen(rows: DataFrame, path: str, run: str, batch_id: int) -> DataFrame:
     return rows.join(written, same[0] & same[1] & same[2], "left_anti")
 
 
-def write_once(rows: DataFrame, folder: str) -> None:
+def write_once(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
     """Write a batch's folder unless an earlier try finished it: followers read each file once."""
     if not is_complete(rows.sparkSession, folder):
-        rows.write.mode("overwrite").parquet(folder)
+        rows.write.mode("overwrite").parquet(folder, partitionBy=partition_by)
 
 
 def plan_targets(changes: DataFrame, settings: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> list[dict]:
@@ -79,7 +79,8 @@ def plan_targets(changes: DataFrame, settings: DataFrame, target_rows: int = DEF
 
     Also proposes each table's key-range width, used if the table is new: the
     settings' ``bucket_width``, else one sized from the batch's keys so a range
-    holds about ``target_rows`` rows (tables with non-integer keys get none).
+    holds about ``target_rows`` rows (tables with non-integer keys get none).  The
+    outermost keys on either side do not count, as one outlier would stretch every range.
     Only names and a few numbers per table reach the driver.
     """
     k = integer_key(F.col("pk"))
@@ -89,8 +90,7 @@ def plan_targets(changes: DataFrame, settings: DataFrame, target_rows: int = DEF
         F.max(F.col("dt").isNull()).alias("has_unsharded"),
         F.count(k).alias("_n_int"),
         F.count(F.lit(1)).alias("_n"),
-        F.min(k).alias("_min_key"),
-        F.max(k).alias("_max_key"),
+        F.percentile_approx(k, [0.05, 0.95]).alias("_usual_keys"),
     )
     s = normalize_settings(settings).select("db", "tbl", "strategy", "bucket_width")
     rows = per_table.join(s, ["db", "tbl"], "left").collect()
@@ -100,7 +100,7 @@ def plan_targets(changes: DataFrame, settings: DataFrame, target_rows: int = DEF
         dts = list(r["dts"]) + ([None] if r["has_unsharded"] else [])
         width = r["bucket_width"]
         if not width and r["_n_int"] and r["_n_int"] == r["_n"]:
-            width = range_width(r["_n_int"], r["_min_key"], r["_max_key"], target_rows)
+            width = range_width(r["_n_int"], *r["_usual_keys"], target_rows)
         targets.append(
             {
                 "db": r["db"],
@@ -168,14 +168,16 @@ def replicate_batch(
     change_filter: Column | None = None,
     max_workers: int = 8,
     run: str | None = None,
+    fold_databases: bool = False,
 ) -> list[dict]:
     """Apply one batch of topic records to all replicas under ``store``.
 
     ``change_filter`` optionally restricts which accepted changes are applied.  ``run``
     names the series that ``batch_id`` counts in; without it the batch is a series of its own.
+    ``fold_databases`` makes one replica of a table that numbered databases share.
     """
     run = run or run_name()
-    records = keyed_records(spread(messages), settings).persist(StorageLevel.MEMORY_AND_DISK)
+    records = keyed_records(spread(messages), settings, fold_databases).persist(StorageLevel.MEMORY_AND_DISK)
     changes = changes_of(records)
     if change_filter is not None:
         changes = changes.where(change_filter)
@@ -202,6 +204,7 @@ def start_replication(
     settings: DataFrame,
     checkpoint: str,
     trigger: Mapping[str, object] | None = None,
+    fold_databases: bool = False,
 ) -> StreamingQuery:
     """Start the replication stream over a streaming DataFrame of topic records.
 
@@ -214,7 +217,7 @@ def start_replication(
 
     def run(batch: DataFrame, batch_id: int) -> None:
         if not batch.isEmpty():
-            replicate_batch(batch, batch_id, store, settings, run=series)
+            replicate_batch(batch, batch_id, store, settings, run=series, fold_databases=fold_databases)
 
     writer = source.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**dict(trigger or {"processingTime": "20 seconds"}))

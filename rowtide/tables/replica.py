@@ -33,16 +33,16 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from rowtide.functions.keys import range_index
-from rowtide.functions.naming import is_safe_name
+from rowtide.functions.naming import folder_name
 from rowtide.operators.changes import STRATEGIES
 from rowtide.operators.versions import latest_per_key
-from rowtide.session import complete_folders
+from rowtide.session import complete_folders, remove_written
 
 SHARD = "dt"
 RANGE = "_range"
@@ -60,29 +60,45 @@ _LAYOUT_SCHEMA = "range_width bigint, columns array<string>"
 _FOLDED_SCHEMA = "run string, batch_id bigint"
 
 
-def stored_version() -> Column:
-    return F.struct(*[F.col(c) for c in ["_ts", "_partition", "_offset", "_pos"]])
+def stored_column(column: str) -> str:
+    """The replica column for a source column; ``~`` sets it apart from the replica's own."""
+    return f"{column}~" if column.lower() in _RESERVED or column.endswith("~") else column
 
 
-def check_columns(db: str, tbl: str, columns: Iterable[str]) -> None:
-    clash = sorted(set(columns) & _RESERVED)
-    if clash:
-        raise ValueError(f"{db}.{tbl}: source columns {clash} clash with replica columns")
+def source_column(column: str) -> str:
+    """The source column that a replica column holds."""
+    return column.removesuffix("~")
 
 
 def order_columns(columns: Iterable[str], key_col: str | None) -> list[str]:
-    """Key column first, then the others by name (code-point order)."""
-    cols = sorted(set(columns))
+    """Key column first, then the others by name (code-point order).
+
+    Of names that differ only in case, which mean one column at the source, the first counts.
+    """
+    cols = sorted({c.lower(): c for c in reversed(list(columns))}.values())
     if key_col in cols:
         cols.remove(key_col)
         cols.insert(0, key_col)
     return cols
 
 
-def to_stored(changes: DataFrame, columns: list[str], width: int | None = None) -> DataFrame:
-    """Changes (with ``image``) as replica rows: payload columns plus metadata."""
+def to_stored(
+    changes: DataFrame, columns: list[str], width: int | None = None, declared: Iterable[str] = ()
+) -> DataFrame:
+    """Changes (with ``image``) as replica rows: payload columns plus metadata.
+
+    ``declared`` holds the source columns as these changes spell them.
+    """
     deleted = F.col("op") == "DELETE"
-    payload = [F.when(~deleted, F.try_element_at(F.col("image"), F.lit(c))).alias(c) for c in columns]
+    spellings: dict[str, set[str]] = {}
+    for name in [*declared, *map(source_column, columns)]:
+        spellings.setdefault(name.lower(), set()).add(name)
+
+    def value(column: str) -> Column:
+        names = sorted(spellings[source_column(column).lower()])
+        return F.coalesce(*[F.try_element_at(F.col("image"), F.lit(n)) for n in names])
+
+    payload = [F.when(~deleted, value(c)).alias(c) for c in columns]
     return changes.select(
         F.col("pk").alias("_pk"),
         *payload,
@@ -112,7 +128,7 @@ def row_map(columns: list[str]) -> Column:
     """Payload columns as a map of the non-null ones."""
     if not columns:
         return F.create_map().cast("map<string,string>")
-    m = F.map_from_arrays(F.array(*[F.lit(c) for c in columns]), F.array(*[F.col(c) for c in columns]))
+    m = F.map_from_arrays(F.array(*[F.lit(source_column(c)) for c in columns]), F.array(*[F.col(c) for c in columns]))
     return F.map_filter(m, lambda k, v: v.isNotNull())
 
 
@@ -154,17 +170,13 @@ class ReplicaStore:
 
     # -- paths ---------------------------------------------------------------
     def table_path(self, db: str, tbl: str) -> str:
-        if not (is_safe_name(db) and is_safe_name(tbl)):
-            raise ValueError(f"unsafe database or table name for a folder: {db!r}.{tbl!r}")
-        return f"{self.root}/{db}/{tbl}"
+        return f"{self.root}/{folder_name(db)}/{folder_name(tbl)}"
 
     def side_path(self, db: str, tbl: str) -> str:
-        self.table_path(db, tbl)
-        return f"{self.root}/_side/{db}/{tbl}"
+        return f"{self.root}/_side/{folder_name(db)}/{folder_name(tbl)}"
 
     def folds_path(self, db: str, tbl: str) -> str:
-        self.table_path(db, tbl)
-        return f"{self.root}/_folds/{db}/{tbl}"
+        return f"{self.root}/_folds/{folder_name(db)}/{folder_name(tbl)}"
 
     @property
     def changelog_path(self) -> str:
@@ -181,12 +193,10 @@ class ReplicaStore:
     def maintenance_path(self, db: str, tbl: str) -> str:
         """Rewrites of one table that carry no data change (one folder per table, so
         concurrent maintenance of different tables never shares an output folder)."""
-        self.table_path(db, tbl)
-        return f"{self.root}/_maintenance/{db}/{tbl}"
+        return f"{self.root}/_maintenance/{folder_name(db)}/{folder_name(tbl)}"
 
     def staging_path(self, db: str, tbl: str) -> str:
-        self.table_path(db, tbl)
-        return f"{self.root}/_staged/{db}/{tbl}"
+        return f"{self.root}/_staged/{folder_name(db)}/{folder_name(tbl)}"
 
     # -- reading -------------------------------------------------------------
     def stored_schema(self, columns: list[str], batch: bool = False) -> T.StructType:
@@ -245,6 +255,19 @@ class ReplicaStore:
         both = align(side, cols) if base is None else align(base, cols).unionByName(align(side, cols))
         return self._newest(both)
 
+    def read_tombstones(self, db: str, tbl: str) -> DataFrame | None:
+        """Deleted rows that the replica remembers: ``db, tbl, dt, pk, deleted_ts``."""
+        merged = self.read_merged(db, tbl)
+        if merged is None:
+            return None
+        return merged.where(F.col("_deleted")).select(
+            F.lit(db).alias("db"),
+            F.lit(tbl).alias("tbl"),
+            F.col(SHARD).alias("dt"),
+            F.col("_pk").alias("pk"),
+            F.col("_ts").alias("deleted_ts"),
+        )
+
     def read_live(self, db: str, tbl: str) -> DataFrame | None:
         """Consumers' view: ``db, tbl, dt, pk, ts, row`` of live rows, tombstones hidden."""
         merged = self.read_merged(db, tbl)
@@ -282,7 +305,7 @@ class ReplicaStore:
 
         Swapping removes old files before new ones arrive, and ``rows`` may read the old
         ones.  So the new content is first written aside in full.  ``files_by`` names a column
-        whose values get a file each.
+        whose values get a file each.  After the swap the content written aside is removed.
         """
         token = uuid.uuid4().hex
         rows.write.parquet(f"{self.staging_path(db, tbl)}/{token}")
@@ -290,7 +313,7 @@ class ReplicaStore:
         if files_by:
             staged = staged.repartition(SHARD, RANGE, files_by).drop(files_by)
         self._overwrite_partitions(staged, self.table_path(db, tbl), rebalance=not files_by)
-        self._mark_swapped(db, tbl, [token])
+        remove_written(self.spark, f"{self.staging_path(db, tbl)}/{token}")
 
     def _mark_swapped(self, db: str, tbl: str, tokens: list[str]) -> None:
         done = self.spark.range(1).select(F.lit(True).alias("swapped"))
@@ -389,15 +412,16 @@ class ReplicaStore:
         """
         if strategy not in STRATEGIES:
             raise ValueError(f"{db}.{tbl}: unknown update strategy {strategy!r}")
-        check_columns(db, tbl, columns)
         path = self.table_path(db, tbl)
         existed = self.read_layout(db, tbl) is not None
-        width, cols = self.layout(db, tbl, range_width, columns, key_col)
+        width, cols = self.layout(
+            db, tbl, range_width, sorted(map(stored_column, columns)), stored_column(key_col) if key_col else None
+        )
         if strategy == "merge_on_read":
-            side = to_stored(changes, cols, width)
+            side = to_stored(changes, cols, width, columns)
             side.write.mode("overwrite").parquet(f"{self.side_path(db, tbl)}/run={run}/batch_id={int(batch_id)}")
             return
-        incoming = align(to_stored(changes, cols, width), cols)
+        incoming = align(to_stored(changes, cols, width, columns), cols)
         self.restore(db, tbl)
         stored = self.read_stored(db, tbl) if existed else None
         if stored is None:
@@ -410,19 +434,15 @@ class ReplicaStore:
             rows = self._merge(base, incoming, cols)
         self._replace_partitions(db, tbl, rows)
 
-    @staticmethod
-    def _same_identity(a: DataFrame, b: DataFrame) -> Column:
-        return (a["_pk"] == b["_pk"]) & a[SHARD].eqNullSafe(b[SHARD])
-
     def _delete_insert(self, base: DataFrame, incoming: DataFrame) -> DataFrame:
-        """Drop stored rows that a newer incoming change replaces, then add those changes."""
-        b = base.select("_pk", SHARD, stored_version().alias("_stored_v"))
-        newer = incoming.join(b, self._same_identity(incoming, b), "left").where(
-            F.col("_stored_v").isNull() | (stored_version() > F.col("_stored_v"))
-        ).select(*[incoming[c] for c in incoming.columns])
-        keys = newer.select("_pk", SHARD)
-        kept = base.join(keys, self._same_identity(base, keys), "left_anti")
-        return kept.unionByName(newer)
+        """Add the changes and drop every row that a newer one replaces, in one pass.
+
+        Of equal versions the stored one stays.
+        """
+        both = base.withColumn("_stored", F.lit(True)).unionByName(incoming.withColumn("_stored", F.lit(False)))
+        newest_first = [F.desc(c) for c in ["_ts", "_partition", "_offset", "_pos", "_stored"]]
+        place = F.row_number().over(Window.partitionBy("_pk", SHARD).orderBy(*newest_first))
+        return both.withColumn("_place", place).where(F.col("_place") == 1).drop("_place", "_stored")
 
     def _merge(self, base: DataFrame, incoming: DataFrame, cols: list[str]) -> DataFrame:
         """Upsert: per identity keep the whole newer row of stored and incoming."""

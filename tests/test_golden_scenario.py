@@ -14,7 +14,7 @@ import itertools
 import pytest
 from pyspark.sql import functions as F
 
-from rowtide.operators.changes import rejects
+from rowtide.operators.changes import keyed_records, rejects_of
 from rowtide.sources.topic import RECORD_SCHEMA
 from rowtide.streaming.replicate import read_all_live, replicate_batch
 from rowtide.tables.replica import ReplicaStore
@@ -75,7 +75,7 @@ def test_final_state(spark, scratch_dir, strategy, batching):
 
 
 def test_rejects_reasons(spark):
-    got = {(r.offset, r.pos, r.reason) for r in rejects(topic(spark, range(12)), settings(spark, None)).collect()}
+    got = {(r.offset, r.pos, r.reason) for r in rejects_of(keyed_records(topic(spark, range(12)), settings(spark, None))).collect()}
     assert got == {(8, None, "malformed"), (9, 0, "missing_key")}
 
 

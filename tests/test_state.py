@@ -14,7 +14,6 @@ CASES = [
     ("net_changes_between", state.net_changes_between, state.NET_CHANGES_BETWEEN_SQL),
     ("row_history", state.row_history, state.ROW_HISTORY_SQL),
     ("late_changes_report", state.late_changes_report, state.LATE_CHANGES_REPORT_SQL),
-    ("apply_delete", state.apply_delete, state.APPLY_DELETE_SQL),
     ("shard_key_collisions", state.shard_key_collisions, state.SHARD_KEY_COLLISIONS_SQL),
     ("key_changing_updates", state.key_changing_updates, state.KEY_CHANGING_UPDATES_SQL),
     ("table_freshness", state.table_freshness, state.TABLE_FRESHNESS_SQL),
