@@ -179,11 +179,15 @@ def accepted_changes(messages: DataFrame, settings: DataFrame) -> DataFrame:
 
 
 def distinct_changes(changes: DataFrame) -> DataFrame:
-    """One change per ``(partition, offset, pos)``; select needed columns first."""
-    return changes.dropDuplicates(POSITION)
+    """One change per ``(partition, offset, pos)``; select needed columns first, without maps.
+
+    Records repeated at one position are equal, so whole rows are compared: that plans a
+    hash aggregate, where picking one row per position would sort.
+    """
+    return changes.distinct()
 
 
-def rejects_of(records: DataFrame) -> DataFrame:
+def rejects_of(records: DataFrame, *more: str) -> DataFrame:
     """Records (or row images) the replicator refuses, with a reason, from keyed records.
 
     - ``malformed``: null value, invalid UTF-8, not a JSON object, or no string
@@ -191,15 +195,18 @@ def rejects_of(records: DataFrame) -> DataFrame:
     - ``no_rows``: a row-change record whose ``data`` is null or empty;
     - ``missing_key``: a row image whose key value is absent or null.
 
-    Non-row records (DDL and the like) are skipped, not refused.
+    Non-row records (DDL and the like) are skipped, not refused.  ``more`` names further
+    columns of ``records`` to keep.
     """
-    whole = records.where(F.col("reason").isin("malformed", "no_rows")).select(
-        "partition", "offset", F.lit(None).cast("int").alias("pos"), "reason", "value"
+    keyless = F.filter(
+        F.transform(
+            "data", lambda r, i: F.when(F.try_element_at(r, F.col("key_col")).isNull(), i.cast("int"))
+        ),
+        lambda i: i.isNotNull(),
     )
-    per_row = (
-        records.where(F.col("reason") == "missing_key")
-        .select("partition", "offset", "value", "key_col", F.posexplode("data").alias("pos", "row"))
-        .where(F.try_element_at(F.col("row"), F.col("key_col")).isNull())
-        .select("partition", "offset", "pos", F.lit("missing_key").alias("reason"), "value")
+    refused = F.when(F.col("reason") == "missing_key", keyless).otherwise(F.array(F.lit(None).cast("int")))
+    return (
+        records.where(F.col("reason").isNotNull())
+        .select("partition", "offset", F.explode(refused).alias("pos"), "reason", "value", *more)
+        .distinct()
     )
-    return whole.unionByName(per_row).dropDuplicates(POSITION)

@@ -81,6 +81,14 @@ def net_changes(changes: DataFrame, t1: int, t2: int) -> DataFrame:
 
 DEFAULT_BUCKET_MS = 60_000
 
+# An identity and a span of time.  ``_dt`` is never null, so plain joins on these columns
+# find their rows where the window before them left them.
+BUCKET = ["db", "tbl", "_dt", "pk", "_b"]
+
+
+def shard_key() -> Column:
+    return F.coalesce(F.concat(F.lit("="), F.col("dt")), F.lit("")).alias("_dt")
+
 
 def row_history(changes: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
     """One interval of validity per INSERT/UPDATE version of each identity.
@@ -96,26 +104,21 @@ def row_history(changes: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataF
     not by the number of changes.
     """
     b = F.floor(F.col("ts") / F.lit(int(bucket_ms))).cast("bigint")
-    base = changes.select(*POSITION, *IDENTITY, "ts", "op", "image").dropDuplicates(POSITION).withColumn("_b", b)
-    group = [*IDENTITY, "_b"]
-    inside = base.withColumn(
-        "_next_in", F.lead("ts").over(Window.partitionBy(*group).orderBy(*[F.col(c) for c in VERSION]))
+    base = changes.select(*POSITION, *IDENTITY, "ts", "op", "image", shard_key(), b.alias("_b"))
+    in_order = Window.partitionBy(*BUCKET).orderBy(*[F.col(c) for c in VERSION])
+    # Of records repeated at one topic position, the last is kept: its successor is another version.
+    inside = base.withColumn("_next", F.lead(version_struct()).over(in_order)).where(
+        F.col("_next").isNull() | (F.col("_next") != version_struct())
     )
-    firsts = base.groupBy(*group).agg(F.min("ts").alias("_first_ts"))
+    firsts = base.groupBy(*BUCKET).agg(F.min("ts").alias("_first_ts"))
     nexts = firsts.select(
-        *[F.col(c).alias(f"_n_{c}") for c in group],
-        F.lead("_first_ts").over(Window.partitionBy(*IDENTITY).orderBy("_b")).alias("_next_bucket_ts"),
+        *BUCKET, F.lead("_first_ts").over(Window.partitionBy(*BUCKET[:-1]).orderBy("_b")).alias("_next_bucket_ts")
     )
-    cond = None
-    for c in group:
-        term = inside[c].eqNullSafe(nexts[f"_n_{c}"])
-        cond = term if cond is None else cond & term
-    joined = inside.join(nexts, cond, "left")
-    return joined.where(F.col("op") != "DELETE").select(
+    return inside.join(nexts, BUCKET).where(F.col("op") != "DELETE").select(
         *POSITION,
         *IDENTITY,
         F.col("ts").alias("valid_from"),
-        F.coalesce("_next_in", "_next_bucket_ts").alias("valid_to"),
+        F.coalesce("_next.ts", "_next_bucket_ts").alias("valid_to"),
         F.col("image").alias("row"),
     )
 
@@ -134,24 +137,17 @@ def late_changes(changes: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> Data
     """
     arrival = F.unix_micros("timestamp")
     b = F.floor(arrival / F.lit(int(bucket_ms) * 1000)).cast("bigint")
-    base = (
-        changes.select(*POSITION, *IDENTITY, "ts", "timestamp")
-        .dropDuplicates(POSITION)
-        .withColumn("_arrival", arrival)
-        .withColumn("_b", b)
-        .withColumn("_v", version_struct())
+    base = changes.select(
+        *POSITION, *IDENTITY, "ts", arrival.alias("_arrival"), b.alias("_b"), shard_key(), version_struct().alias("_v")
     )
-    group = [*IDENTITY, "_b"]
-    w_in = Window.partitionBy(*group).orderBy("_arrival").rangeBetween(Window.unboundedPreceding, -1)
+    w_in = Window.partitionBy(*BUCKET).orderBy("_arrival").rangeBetween(Window.unboundedPreceding, -1)
     inside = base.withColumn("_max_in", F.max("_v").over(w_in))
-    per_bucket = base.groupBy(*group).agg(F.max("_v").alias("_bmax"))
-    w_prev = Window.partitionBy(*IDENTITY).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    prev = per_bucket.select(*[F.col(c).alias(f"_p_{c}") for c in group], F.max("_bmax").over(w_prev).alias("_max_prev"))
-    cond = None
-    for c in group:
-        term = inside[c].eqNullSafe(prev[f"_p_{c}"])
-        cond = term if cond is None else cond & term
-    joined = inside.join(prev, cond, "left").withColumn("_newest_before", F.greatest("_max_in", "_max_prev"))
-    return joined.where(F.col("_newest_before") > F.col("_v")).select(
-        *POSITION, *IDENTITY, "ts", F.col("_newest_before.ts").alias("newer_ts")
+    per_bucket = base.groupBy(*BUCKET).agg(F.max("_v").alias("_bmax"))
+    w_prev = Window.partitionBy(*BUCKET[:-1]).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    prev = per_bucket.select(*BUCKET, F.max("_bmax").over(w_prev).alias("_max_prev"))
+    joined = inside.join(prev, BUCKET).withColumn("_newest_before", F.greatest("_max_in", "_max_prev"))
+    return (
+        joined.where(F.col("_newest_before") > F.col("_v"))
+        .select(*POSITION, *IDENTITY, "ts", F.col("_newest_before.ts").alias("newer_ts"))
+        .dropDuplicates(POSITION)
     )

@@ -24,6 +24,8 @@ from rowtide.tables.replica import ReplicaStore
 
 DEFAULT_CUT = 1772582400000  # 2026-03-04 00:00 UTC, in ms
 
+REPLAY_BATCH_BYTES = 256 << 30
+
 _EMPTY_STATE = "db string, tbl string, dt string, pk string, ts bigint, row map<string,string>"
 
 
@@ -40,9 +42,9 @@ def _names(targets: list[dict]) -> list[tuple[str, str]]:
     return [(t["db"], t["tbl"]) for t in targets]
 
 
-def topic_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's topic file as a streaming source with the declared record schema."""
-    return read_topic_stream(spark, single_file_glob(tables.table_path(folder, "binlog_messages")))
+def topic_stream(spark: SparkSession, folder: str, **limits: int) -> DataFrame:
+    """The folder's topic as a streaming source with the declared record schema."""
+    return read_topic_stream(spark, single_file_glob(tables.table_path(folder, "binlog_messages")), **limits)
 
 
 def replay_into(spark: SparkSession, folder: str, store: ReplicaStore, batch_id: int = 0, **kw) -> list[dict]:
@@ -50,11 +52,16 @@ def replay_into(spark: SparkSession, folder: str, store: ReplicaStore, batch_id:
     return replicate_batch(tables.messages(spark, folder), batch_id, store, tables.settings(spark, folder), **kw)
 
 
-def replay_change_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Rebuild all replicas from the whole retained topic in one bounded run."""
+def replay_change_log(spark: SparkSession, folder: str, batch_bytes: int = REPLAY_BATCH_BYTES) -> DataFrame:
+    """Rebuild all replicas from the whole retained topic in one bounded run.
+
+    The topic's files are applied in batches of up to ``batch_bytes``, so what a batch keeps
+    at hand does not grow with the topic.
+    """
     store = _store(spark, "replay")
-    targets = replay_into(spark, folder, store)
-    return _live_or_empty(spark, store, _names(targets))
+    source = topic_stream(spark, folder, max_bytes_per_trigger=batch_bytes)
+    run_stream(spark, source, folder, store, f"{store.root}/_checkpoint")
+    return _live_or_empty(spark, store)
 
 
 def run_stream(spark: SparkSession, source: DataFrame, folder: str, store: ReplicaStore, checkpoint: str) -> None:

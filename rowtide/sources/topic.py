@@ -69,11 +69,17 @@ def read_topic_stream(
     path: str,
     start: Mapping[int, int] | None = None,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Streaming read of a topic folder (or file) with the record schema."""
+    """Streaming read of a topic folder (or file) with the record schema.
+
+    A batch takes at most so many files or bytes; a single larger file is still one batch.
+    """
     reader = spark.readStream.schema(RECORD_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", int(max_bytes_per_trigger))
     return reader.parquet(path).where(start_filter(start))
 
 

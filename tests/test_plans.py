@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
+import pytest
+
 from rowtide.operators import versions
-from rowtide.operators.changes import IDENTITY, VERSION
-from rowtide.plans import state, tables
+from rowtide.operators.changes import IDENTITY, POSITION, VERSION, distinct_changes
+from rowtide.plans import schema, state, tables, topic
 
 
 def plan(df) -> str:
@@ -33,3 +37,19 @@ def test_json_is_parsed_once(spark, sf001):
 def test_state_comparison_aggregates_partially(spark, sf001):
     p = plan(state.net_changes_between(spark, sf001))
     assert "partial_max_by" in p
+
+
+@pytest.mark.parametrize("job", [topic.rejects_by_table, schema.schema_diff, schema.stringify_columns], ids=lambda j: j.__name__)
+def test_reports_parse_the_topic_once(spark, sf001, job):
+    assert plan(job(spark, sf001)).count("from_json(") == 1
+
+
+@pytest.mark.parametrize("job", [state.row_history, state.late_changes_report], ids=lambda j: j.__name__)
+def test_histories_meet_their_summaries_without_another_shuffle(spark, sf001, job):
+    """One exchange each for the changes, the summary's two steps and its way back."""
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*pk#", plan(job(spark, sf001)))) <= 4
+
+
+def test_distinct_changes_use_a_hash_aggregate(spark, sf001):
+    changes = distinct_changes(tables.changes(spark, sf001).select(*POSITION, *IDENTITY, "op"))
+    assert re.search(r"(\w+Aggregate)\(", plan(changes)).group(1) == "HashAggregate"

@@ -10,6 +10,7 @@ import json
 
 import pytest
 
+from rowtide.plans import replication
 from rowtide.sources.topic import RECORD_SCHEMA
 from rowtide.streaming import minute_counts
 from rowtide.streaming.replicate import read_all_live, read_changelog, replicate_batch, start_replication
@@ -99,3 +100,15 @@ def test_a_swap_that_stops_half_way_is_finished_by_the_next_write(spark, scratch
     replicate_batch(frame(spark, SLICES[1]), 1, store, settings(spark), run="r-1")
     replicate_batch(frame(spark, SLICES[2]), 2, store, settings(spark), run="r-1")
     assert live(store) == [("1", "a"), ("2", "b2"), ("3", "c")]
+
+
+def test_replay_in_several_batches_equals_one_batch(spark, sf0001, scratch_dir):
+    topic = spark.read.schema(RECORD_SCHEMA).parquet(f"{sf0001}/binlog_messages.parquet")
+    topic.repartition(3).write.parquet(f"{scratch_dir}/binlog_messages.parquet")
+    spark.read.parquet(f"{sf0001}/table_settings.parquet").write.parquet(f"{scratch_dir}/table_settings.parquet")
+
+    def rows(live):
+        return sorted((r.db, r.tbl, r.dt or "", r.pk, r.ts, sorted(r.row.items())) for r in live.collect())
+
+    in_parts = rows(replication.replay_change_log(spark, scratch_dir, batch_bytes=1))
+    assert in_parts and in_parts == rows(replication.replay_change_log(spark, sf0001))
