@@ -5,19 +5,23 @@ is a repeat.  Finding them does not need every suffix in order.  Equal strings s
 anchor (see ``anchors``), so only suffixes at anchors that occur more than once are
 sorted, shard by shard.  Neighbours in that order give the common-prefix values, and from
 them follows, one byte further left at a time, which strings before each anchor repeat.
+Anchors that stand in very many different surroundings are not sorted; there, strings of
+``length`` bytes are compared by hash.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from dataclasses import fields
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rowtide.llm.anchors import ANCHOR, find_anchors
+from rowtide.llm.anchors import ANCHOR, Anchors, find_anchors
 from rowtide.llm.common import materialize, read_table
 
 LENGTH = 100
@@ -25,6 +29,14 @@ LENGTH = 100
 # Anchors sorted together; a shard is read in parts of about this many.
 PART = 100_000
 
+# An anchor with more different surroundings than this is not sorted: its windows are compared
+# by hash, which spreads them over all tasks.  One in SHARE surroundings is counted for this.
+WIDE = 4096
+SHARE = 64
+
+# Runs and windows that are handled at once while texts are read.
+ROWS = 1_000_000
+
 RUN = "doc_id long, key long, content long, start int, count int, offset int, covered boolean"
 SPAN = "doc_id long, start int, stop int"
 
@@ -35,36 +47,88 @@ def _as_bytes(column: pa.Array) -> Iterator[np.ndarray]:
         yield np.frombuffer(text.as_buffer() if text.is_valid else b"", np.uint8)
 
 
-def anchor_runs(texts: DataFrame, length: int) -> DataFrame:
+def _joined(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts one after another, and where each text ends in them."""
+    ends = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
+    return np.frombuffer(texts.buffers()[2] or b"", np.uint8)[ends[0] : ends[-1]], ends[1:] - ends[0]
+
+
+def wide_anchors(texts: DataFrame, length: int) -> np.ndarray:
+    """Anchors with more than about ``WIDE`` different surroundings, such as a phrase that most texts hold.
+
+    One in ``SHARE`` surroundings is counted.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                found = find_anchors(*_joined(batch.column(0)), length)
+                counted = found.content % SHARE == 0
+                yield pa.RecordBatch.from_pydict({"key": found.key[counted], "content": found.content[counted]})
+
+    counted = texts.select("text").mapInArrow(run, "key long, content long").distinct()
+    wide = counted.groupBy("key").count().where(F.col("count") > WIDE // SHARE)
+    return np.sort(wide.select("key").toArrow().column(0).to_numpy())
+
+
+def _split_runs(found: Anchors, split: np.ndarray, data: np.ndarray, begins: np.ndarray, length: int) -> Anchors:
+    """``found`` with the runs marked in ``split`` as single windows, whose key and content hash the whole window."""
+    sizes = np.where(split, found.count, 1)
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    step = np.arange(len(row)) - (np.cumsum(sizes) - sizes)[row]
+    out = Anchors(*(getattr(found, f.name)[row] for f in fields(Anchors)))
+    out.start, out.offset = out.start + step, out.offset - step
+    single = np.flatnonzero(split[row])
+    places = (begins[out.text[single]] + out.start[single]).tolist()
+    view = memoryview(data)
+    hashes = np.frombuffer(b"".join(xxhash.xxh3_128_digest(view[at : at + length]) for at in places), np.int64)
+    out.key[single], out.content[single], out.count[single] = hashes[::2], hashes[1::2], 1
+    return out
+
+
+def anchor_runs(texts: DataFrame, length: int, wide: np.ndarray) -> DataFrame:
     """All anchors of ``texts(doc_id, text)``; ``covered`` marks runs that an earlier text of the batch holds too.
 
     Marking copies here means that a text with very many copies sends only one for each batch.
+    Runs at ``wide`` anchors are split into windows.  Equal windows have equal anchors, so
+    either all of them are split or none, and they meet by their own hash instead of the anchor.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch.take(np.argsort(np.asarray(batch.column(0)), kind="stable"))
-            texts = batch.column(1)
-            ends = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
-            data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[ends[0] : ends[-1]] if len(ends) else np.zeros(0, np.uint8)
-            found = find_anchors(data, ends[1:].astype(np.int64) - ends[0], length)
-            key, content, start, count, offset = found.key, found.content, found.start, found.count, found.offset
-            if not len(key):
+            if not batch.num_rows:
                 continue
-            doc = np.asarray(batch.column(0))[found.text]
-            both = key ^ (content * 31)
-            order = np.argsort(both, kind="stable")
-            follows = np.concatenate([[False], both[order][1:] == both[order][:-1]])[: len(order)]
-            first = np.maximum.accumulate(np.where(follows, 0, np.arange(len(order))))
-            covered = np.zeros(len(order), bool)
-            # Rows that repeat an id hold the same text in the same place, which is no earlier one.
-            covered[order] = follows & ((doc[order] != doc[order[first]]) | (start[order] != start[order[first]]))
-            # Covered runs need no partner any more, so they may go to any task.
-            key = np.where(covered, content ^ (doc * 1_000_003 + start), key)
-            for at in range(0, len(key), 200_000):
-                part = slice(at, at + 200_000)
-                columns = [doc[part], key[part], content[part], *(x[part].astype(np.int32) for x in (start, count, offset)), covered[part]]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=[c.split()[0] for c in RUN.split(", ")])
+            batch = batch.take(np.argsort(np.asarray(batch.column(0)), kind="stable"))
+            data, ends = _joined(batch.column(1))
+            found = find_anchors(data, ends, length)
+            split = np.isin(found.key, wide)
+            part = np.cumsum(np.where(split, found.count, 1)) // ROWS
+            edges = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1).tolist(), len(part)]
+            begins = np.concatenate([[0], ends[:-1]])
+            for low, high in zip(edges, edges[1:]):
+                if low < high:
+                    runs = Anchors(*(getattr(found, f.name)[low:high] for f in fields(Anchors)))
+                    yield from marked(_split_runs(runs, split[low:high], data, begins, length), batch)
+
+    def marked(found: Anchors, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        key, content, start, count, offset = found.key, found.content, found.start, found.count, found.offset
+        doc = np.asarray(batch.column(0))[found.text]
+        both = key ^ (content * 31)
+        order = np.argsort(both, kind="stable")
+        follows = np.concatenate([[False], both[order][1:] == both[order][:-1]])
+        first = np.maximum.accumulate(np.where(follows, 0, np.arange(len(order))))
+        covered = np.zeros(len(order), bool)
+        # Rows that repeat an id hold the same text in the same place, which is no earlier one.
+        covered[order] = follows & ((doc[order] != doc[order[first]]) | (start[order] != start[order[first]]))
+        # Covered runs need no partner any more, so they may go to any task, and neighbours as one.
+        key = np.where(covered, content ^ (doc * 1_000_003 + start), key)
+        goes_on = covered[1:] & covered[:-1] & (found.text[1:] == found.text[:-1]) & (start[1:] == start[:-1] + count[:-1])
+        opens = np.flatnonzero(np.concatenate([[True], ~goes_on]))
+        columns = [doc[opens], key[opens], content[opens], start[opens], np.add.reduceat(count, opens), offset[opens], covered[opens]]
+        for at in range(0, len(opens), 200_000):
+            part = [pa.array(c[at : at + 200_000]) for c in columns]
+            part[3:6] = [c.cast(pa.int32()) for c in part[3:6]]
+            yield pa.RecordBatch.from_arrays(part, names=[c.split()[0] for c in RUN.split(", ")])
 
     return texts.select("doc_id", "text").mapInArrow(run, RUN)
 
@@ -141,8 +205,7 @@ def repeated_spans(segments: DataFrame, length: int) -> DataFrame:
     """Spans of repeats among ``segments``, whose rows hold one run with its bytes each.
 
     Segments are dealt out and sorted by anchor.  A task reads its shard in parts that end
-    between anchors, so it needs memory for one part, or for the different surroundings
-    of one anchor.
+    between anchors, so it needs memory for one part.
     """
     columns = ["key", "doc_id", "start", "count", "offset", "bytes"]
 
@@ -219,7 +282,7 @@ def with_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     text.  ``repeats`` is null where nothing repeats.
     """
     texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    runs = materialize(shared_runs(anchor_runs(texts, length)), "repeats")
+    runs = materialize(shared_runs(anchor_runs(texts, length, wide_anchors(texts, length))), "repeats")
     compared = runs.where("not covered").groupBy("doc_id").agg(F.collect_list(F.struct("key", "start", "count", "offset")).alias("runs"))
     segments = texts.join(compared, "doc_id").mapInArrow(
         _cut_segments(length), "key long, doc_id long, start int, count int, offset int, bytes binary"

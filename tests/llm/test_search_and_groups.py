@@ -138,6 +138,25 @@ def test_repeated_passages_equal_brute_force(spark, scratch_dir):
     assert {r.doc_id: r.text for r in shorter}[5] == ""
 
 
+def test_a_phrase_in_very_many_texts_is_spread_over_tasks(spark, scratch_dir, monkeypatch):
+    rng = np.random.default_rng(10)
+    letters = lambda n: "".join(rng.choice(list("abcdefgh "), n))
+    phrase, passage = letters(90), letters(60)
+    texts = {i: letters(60) + phrase + (passage if i % 50 == 0 else letters(60)) for i in range(6000)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    largest, compare = [], repeats.repeated_spans
+
+    def watched(segments, length):
+        largest.append(max((r["count"] for r in segments.groupBy("key").count().collect()), default=0))
+        return compare(segments, length)
+
+    monkeypatch.setattr(repeats, "repeated_spans", watched)
+    found = {r.doc_id: (r.n_removed, r.kept_sha256) for r in repeats.repeated_bytes(spark, scratch_dir).collect()}
+    assert found == {i: (n, hashlib.sha256(kept).hexdigest()) for i, (kept, n) in brute_repeats(texts, repeats.LENGTH).items()}
+    assert largest[0] < 4500
+
+
 def test_rows_that_repeat_an_id_do_not_remove_each_other(spark):
     text = "".join(np.random.default_rng(8).choice(list("abcdef "), 400))
     docs = spark.createDataFrame([(1, text), (1, text), (None, text), (2, text)], "doc_id long, text string")
