@@ -37,8 +37,8 @@ SHARE = 64
 # Runs and windows that are handled at once while texts are read.
 ROWS = 1_000_000
 
-RUN = "doc_id long, key long, content long, start int, count int, offset int, covered boolean"
-SPAN = "doc_id long, start int, stop int"
+RUN = "doc_id long, text_id long, key long, content long, start int, count int, offset int, covered boolean"
+SPAN = "doc_id long, text_id long, start int, stop int"
 
 
 def _as_bytes(column: pa.Array) -> Iterator[np.ndarray]:
@@ -87,7 +87,7 @@ def _split_runs(found: Anchors, split: np.ndarray, data: np.ndarray, begins: np.
 
 
 def anchor_runs(texts: DataFrame, length: int, wide: np.ndarray) -> DataFrame:
-    """All anchors of ``texts(doc_id, text)``; ``covered`` marks runs that an earlier text of the batch holds too.
+    """All anchors of ``texts(doc_id, text_id, text)``; ``covered`` marks runs that an earlier text of the batch holds too.
 
     Marking copies here means that a text with very many copies sends only one for each batch.
     Runs at ``wide`` anchors are split into windows.  Equal windows have equal anchors, so
@@ -98,8 +98,8 @@ def anchor_runs(texts: DataFrame, length: int, wide: np.ndarray) -> DataFrame:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            batch = batch.take(np.argsort(np.asarray(batch.column(0)), kind="stable"))
-            data, ends = _joined(batch.column(1))
+            batch = batch.take(np.lexsort([np.asarray(batch.column(1)), np.asarray(batch.column(0))]))
+            data, ends = _joined(batch.column(2))
             found = find_anchors(data, ends, length)
             split = np.isin(found.key, wide)
             part = np.cumsum(np.where(split, found.count, 1)) // ROWS
@@ -112,39 +112,41 @@ def anchor_runs(texts: DataFrame, length: int, wide: np.ndarray) -> DataFrame:
 
     def marked(found: Anchors, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         key, content, start, count, offset = found.key, found.content, found.start, found.count, found.offset
-        doc = np.asarray(batch.column(0))[found.text]
+        doc, text_id = (np.asarray(batch.column(i))[found.text] for i in range(2))
         both = key ^ (content * 31)
         order = np.argsort(both, kind="stable")
         follows = np.concatenate([[False], both[order][1:] == both[order][:-1]])
         first = np.maximum.accumulate(np.where(follows, 0, np.arange(len(order))))
         covered = np.zeros(len(order), bool)
-        # Rows that repeat an id hold the same text in the same place, which is no earlier one.
-        covered[order] = follows & ((doc[order] != doc[order[first]]) | (start[order] != start[order[first]]))
+        # Rows that repeat an id and its text hold the same in the same place, which is no earlier one.
+        differs = [x[order] != x[order[first]] for x in (doc, text_id, start)]
+        covered[order] = follows & np.any(differs, axis=0)
         # Covered runs need no partner any more, so they may go to any task, and neighbours as one.
         key = np.where(covered, content ^ (doc * 1_000_003 + start), key)
         goes_on = covered[1:] & covered[:-1] & (found.text[1:] == found.text[:-1]) & (start[1:] == start[:-1] + count[:-1])
         opens = np.flatnonzero(np.concatenate([[True], ~goes_on]))
-        columns = [doc[opens], key[opens], content[opens], start[opens], np.add.reduceat(count, opens), offset[opens], covered[opens]]
+        count = np.add.reduceat(count, opens)
+        columns = [*(x[opens] for x in (doc, text_id, key, content, start)), count, offset[opens], covered[opens]]
         for at in range(0, len(opens), 200_000):
             part = [pa.array(c[at : at + 200_000]) for c in columns]
-            part[3:6] = [c.cast(pa.int32()) for c in part[3:6]]
+            part[4:7] = [c.cast(pa.int32()) for c in part[4:7]]
             yield pa.RecordBatch.from_arrays(part, names=[c.split()[0] for c in RUN.split(", ")])
 
-    return texts.select("doc_id", "text").mapInArrow(run, RUN)
+    return texts.select("doc_id", "text_id", "text").mapInArrow(run, RUN)
 
 
 def shared_runs(runs: DataFrame) -> DataFrame:
     """The runs whose anchor occurs with other surroundings, or that repeat an earlier run whole."""
     same = Window.partitionBy("key", "covered", "content")
     anchor = Window.partitionBy("key", "covered")
-    place = F.struct("doc_id", "start")
+    place = F.struct("doc_id", "text_id", "start")
     return (
         runs.repartition("key")
         .withColumn("first", F.min(place).over(same))
         .withColumn("varied", F.min("content").over(anchor) != F.max("content").over(anchor))
         .withColumn("covered", F.col("covered") | (place > F.col("first")))
         .where("covered or varied")
-        .select("doc_id", "key", "start", "count", "offset", "covered")
+        .select("doc_id", "text_id", "key", "start", "count", "offset", "covered")
     )
 
 
@@ -207,14 +209,15 @@ def repeated_spans(segments: DataFrame, length: int) -> DataFrame:
     Segments are dealt out and sorted by anchor.  A task reads its shard in parts that end
     between anchors, so it needs memory for one part.
     """
-    columns = ["key", "doc_id", "start", "count", "offset", "bytes"]
+    columns = ["key", "doc_id", "text_id", "start", "count", "offset", "bytes"]
 
     def compare(held: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(held).combine_chunks()
-        key, doc, start, count, offset = (table.column(i).to_numpy().astype(np.int64) for i in range(5))
-        order = np.lexsort([start, doc])
-        table, key, doc, start, count, offset = table.take(order), key[order], doc[order], start[order], count[order], offset[order]
-        place = np.cumsum(np.concatenate([[True], (doc[1:] != doc[:-1]) | (start[1:] != start[:-1])]))
+        columns = [table.column(i).to_numpy().astype(np.int64) for i in range(6)]
+        order = np.lexsort([columns[3], columns[2], columns[1]])
+        table, (key, doc, text_id, start, count, offset) = table.take(order), (c[order] for c in columns)
+        moved = np.any([x[1:] != x[:-1] for x in (doc, text_id, start)], axis=0)
+        place = np.cumsum(np.concatenate([[True], moved]))
         joined = table.column("bytes").combine_chunks()
         texts = np.frombuffer(b"".join(x.as_buffer() for x in joined), np.uint8)
         group = np.unique(key, return_inverse=True)[1]
@@ -226,6 +229,7 @@ def repeated_spans(segments: DataFrame, length: int) -> DataFrame:
         return pa.RecordBatch.from_pydict(
             {
                 "doc_id": doc[row[opens]],
+                "text_id": text_id[row[opens]],
                 "start": (start[row[opens]] + window[opens]).astype(np.int32),
                 "stop": (start[row[closes]] + window[closes] + length).astype(np.int32),
             }
@@ -264,11 +268,11 @@ def _cut_segments(length: int):
             owner = np.repeat(np.arange(len(sizes)), sizes)
             stop = start + count + length - 1
             cut = [texts[o][a:b] for o, a, b in zip(owner.tolist(), start.tolist(), stop.tolist(), strict=True)]
-            doc = np.asarray(batch.column("doc_id"))[owner]
-            columns = [key, doc, start, count, offset, pa.array(cut, pa.binary())]
+            doc, text_id = (np.asarray(batch.column(name))[owner] for name in ("doc_id", "text_id"))
+            columns = [key, doc, text_id, start, count, offset, pa.array(cut, pa.binary())]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c) if isinstance(c, np.ndarray) else c for c in columns],
-                names=["key", "doc_id", "start", "count", "offset", "bytes"],
+                names=["key", "doc_id", "text_id", "start", "count", "offset", "bytes"],
             )
 
     return run
@@ -278,19 +282,24 @@ def with_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Add ``repeats``: the spans of bytes (``start``, ``stop``) to remove from each text, unmerged.
 
     Earlier means a smaller ``doc_id``, or the same text and an earlier start.  Texts without
-    an id are not compared and keep all their bytes; rows that repeat an id count as one
-    text.  ``repeats`` is null where nothing repeats.
+    an id are not compared and keep all their bytes.  Rows that repeat an id and its text count
+    as one text; different texts under one id are told apart by their hash, which also orders them.  ``repeats`` is null where nothing repeats.
     """
-    texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = docs.where("doc_id is not null and text is not null").select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_id"), "text"
+    )
     runs = materialize(shared_runs(anchor_runs(texts, length, wide_anchors(texts, length))), "repeats")
-    compared = runs.where("not covered").groupBy("doc_id").agg(F.collect_list(F.struct("key", "start", "count", "offset")).alias("runs"))
-    segments = texts.join(compared, "doc_id").mapInArrow(
-        _cut_segments(length), "key long, doc_id long, start int, count int, offset int, bytes binary"
+    compared = runs.where("not covered").groupBy("doc_id", "text_id").agg(F.collect_list(F.struct("key", "start", "count", "offset")).alias("runs"))
+    segments = texts.join(compared, ["doc_id", "text_id"]).mapInArrow(
+        _cut_segments(length), "key long, doc_id long, text_id long, start int, count int, offset int, bytes binary"
     )
-    whole = runs.where("covered").select("doc_id", "start", (F.col("start") + F.col("count") + length - 1).alias("stop"))
+    whole = runs.where("covered").select("doc_id", "text_id", "start", (F.col("start") + F.col("count") + length - 1).alias("stop"))
     spans = whole.union(repeated_spans(segments, length))
-    repeats = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("repeats"))
-    return docs.drop("repeats").join(repeats.withColumnRenamed("doc_id", "repeats_id"), F.col("doc_id") == F.col("repeats_id"), "left").drop("repeats_id")
+    repeats = spans.groupBy(F.col("doc_id").alias("repeats_id"), F.col("text_id").alias("repeats_text")).agg(
+        F.collect_list(F.struct("start", "stop")).alias("repeats")
+    )
+    same_text = (F.col("doc_id") == F.col("repeats_id")) & (F.xxhash64("text") == F.col("repeats_text"))
+    return docs.drop("repeats").join(repeats, same_text, "left").drop("repeats_id", "repeats_text")
 
 
 def merged(spans: pa.Scalar, size: int) -> np.ndarray:

@@ -163,6 +163,16 @@ def test_rows_that_repeat_an_id_do_not_remove_each_other(spark):
     assert sorted((r.doc_id or 0, r.text) for r in repeats.remove_repeats(spark, docs, "").collect()) == [(0, text), (1, text), (1, text), (2, "")]
 
 
+def test_different_texts_under_one_id_are_told_apart(spark):
+    rng = np.random.default_rng(11)
+    letters = lambda n: "".join(rng.choice(list("abcdef "), n))
+    passage, short, alone = letters(150), letters(120), letters(500)
+    rows = [(1, passage), (2, letters(300) + passage), (2, short), (2, alone), (3, "x" + short), (4, alone[200:400] + "y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    want = [(1, passage), (2, rows[1][1][:300]), (2, short), (2, alone), (3, "x"), (4, "y")]
+    assert sorted(map(tuple, repeats.remove_repeats(spark, docs, "").collect())) == sorted(want)
+
+
 def brute_targets(sizes):
     order = sorted((s for s in sizes if s is not None)) + [s for s in sizes if s is None]
     weights = {s: (5, 2, 1)[i % 3] for i, s in enumerate(order)}
