@@ -39,11 +39,13 @@ def entry_intervals(entries: DataFrame) -> DataFrame:
     ``entries`` has ``key``, ``day`` and ``action``: ``block``, ``allow`` or ``remove``.  One
     entry holds from its day until the key's next one.  Of several on one day the strictest
     counts, so a key has at most one interval for each day of the list's history.  Rows
-    without key or day, or with another action, say nothing.
+    without key or day, or with another action, say nothing.  Hosts are read without regard to
+    case, paths as they are written.
     """
+    key = F.concat(F.lower(F.regexp_extract("key", "^[^/]*", 0)), F.regexp_replace("key", "^[^/]*", ""))
     strictness = F.when(F.col("action") == "block", 2).when(F.col("action") == "allow", 1).when(F.col("action") == "remove", 0)
     daily = (
-        entries.where("key is not null and day is not null").groupBy(F.lower("key").alias("key"), "day")
+        entries.where("key is not null and day is not null").groupBy(key.alias("key"), "day")
         .agg(F.max(strictness).alias("says")).where("says is not null")
     )
     following = F.lead("day").over(Window.partitionBy("key").orderBy("day"))

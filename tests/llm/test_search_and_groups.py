@@ -209,6 +209,13 @@ def test_mix_meets_its_targets(spark, scratch_dir):
     assert words == {r.doc_id: r.taken for r in found}
 
 
+def test_listed_paths_keep_their_case(spark):
+    entries = spark.createDataFrame([("A.com/Docs", dt.date(2026, 1, 1), "block")], "key string, day date, action string")
+    urls = ["http://a.com/Docs/1", "http://A.COM/Docs", "http://a.com/docs/1"]
+    captures = spark.createDataFrame([(u, dt.datetime(2026, 1, 2)) for u in urls], "url string, fetched_at timestamp")
+    assert {r.url: r.blocked for r in url_filter.judge_captures(captures, entries).collect()} == dict(zip(urls, [True, True, False], strict=True))
+
+
 def test_captures_are_judged_by_the_list_of_their_day(spark):
     day = lambda n: dt.date(2026, 1, n)
     entries = [("bad.com", day(5), "block"), ("bad.com", day(9), "remove"), ("bad.com/ok", day(5), "allow"), ("x.org", day(2), "block"),
