@@ -16,6 +16,8 @@ from rowtide.session import new_run_dir, spread
 # A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+ROW_KEY = "_row_key"
+
 # Folds A-Z only, so that every engine and language library agrees on the result.
 ASCII_LOWER = str.maketrans({c: chr(c + 32) for c in range(ord("A"), ord("Z") + 1)})
 
@@ -37,6 +39,14 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def with_row_keys(df: DataFrame, purpose: str) -> DataFrame:
+    """``df``, written with a number of its own for each row in the column ``ROW_KEY``.
+
+    It tells rows apart that share an id, have none, or are equal throughout.
+    """
+    return materialize(df.withColumn(ROW_KEY, F.monotonically_increasing_id()), purpose)
+
+
 def map_batches(df: DataFrame, work: Callable[[pa.RecordBatch], dict | None], schema: str) -> DataFrame:
     """Apply ``work`` to every Arrow batch; it returns the output columns by name."""
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rowtide.llm.common import WORD, materialize, read_table
+from rowtide.llm.common import ROW_KEY, WORD, materialize, read_table, with_row_keys
 
 BLOCK_WORDS = 128
 SHARD_SLOTS = 100_000
@@ -76,17 +76,19 @@ def word_streams(docs: DataFrame) -> DataFrame:
     ``docs`` has ``sid``, ``doc_id``, ``size`` and ``tie``, which orders rows that share an id.
     Documents are numbered within hashed pieces of their source, then pieces within the
     source, so no task sorts a whole source.  ``(sid, piece, nth)`` identifies a row.
+    Documents without an id are spread by ``tie``.
     """
+    hashed = F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("tie")))
     pieces = -(-docs.count() // PIECE_DOCUMENTS) or 1
     within = Window.partitionBy("sid", "piece").orderBy("doc_id", "size", "tie")
     numbered = (
-        docs.withColumn("piece", F.pmod(F.xxhash64("doc_id"), F.lit(pieces)))
+        docs.withColumn("piece", F.pmod(hashed, F.lit(pieces)))
         .withColumn("nth", F.row_number().over(within))
         .withColumn("start", F.sum("size").over(within.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"))
     )
     across = Window.partitionBy("sid").orderBy("piece").rowsBetween(Window.unboundedPreceding, 0)
     offsets = (
-        docs.groupBy("sid", F.pmod(F.xxhash64("doc_id"), F.lit(pieces)).alias("piece")).agg(F.sum("size").alias("words"))
+        docs.groupBy("sid", F.pmod(hashed, F.lit(pieces)).alias("piece")).agg(F.sum("size").alias("words"))
         .select("sid", "piece", (F.sum("words").over(across) - F.col("words")).alias("offset"))
     )
     return numbered.join(offsets, ["sid", "piece"]).withColumn("start", F.col("start") + F.col("offset")).drop("offset")
@@ -131,23 +133,24 @@ def taken_spans(streams: DataFrame, slots: DataFrame) -> DataFrame:
     """Words of each document that each slot takes: ``first`` to ``last``, counted in the document."""
     last_block = F.expr(f"(start + size - 1) div {BLOCK_WORDS}")
     blocks = F.explode(F.sequence(F.expr(f"start div {BLOCK_WORDS}"), last_block))
-    pieces = streams.where("size > 0").select("sid", "piece", "nth", "doc_id", "start", "size", blocks.alias("block"))
+    pieces = streams.where("size > 0").select("*", blocks.alias("block"))
     opens = F.col("block") * BLOCK_WORDS
     first = F.greatest(F.lit(0), opens - F.col("start"))
     end = F.least("size", opens + F.col("take") - F.col("start"))
     return (
         pieces.join(slots, ["sid", "block"])
-        .select("shard", "sid", "piece", "nth", "doc_id", "size", "epoch", first.alias("first"), (end - 1).alias("last"))
+        .select("shard", *streams.columns, "epoch", first.alias("first"), (end - 1).alias("last"))
         .where("last >= first")
     )
 
 
-def _streams_and_targets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _streams_and_targets(docs: DataFrame, *carried: str) -> tuple[DataFrame, DataFrame]:
+    """The streams, with the ``carried`` columns of each document, and the sources' targets."""
     sized = materialize(
-        docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("tie")), "mix"
+        docs.select("doc_id", *carried, "source", word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("tie")), "mix"
     )
     targets = materialize(source_targets(sized), "mix-targets")
-    streams = word_streams(sized.join(targets, sized["source"].eqNullSafe(targets["source"])).select("sid", "doc_id", "size", "tie"))
+    streams = word_streams(sized.join(targets, sized["source"].eqNullSafe(targets["source"])).select("sid", "doc_id", *carried, "size", "tie"))
     return streams, targets
 
 
@@ -169,23 +172,23 @@ def mix_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """The mix as documents: one row for each pass that takes words of a document.
 
     A document taken whole keeps its text as it is; otherwise the row holds the words of
-    the blocks taken.  Documents that the mix leaves out are gone.  Rows that share an id
-    follow the first of them.
+    the blocks taken.  Documents that the mix leaves out are gone.  Every row counts by
+    itself, also if it shares its id or has none.
     """
-    streams, targets = _streams_and_targets(docs)
+    keyed = with_row_keys(docs, "mix-documents")
+    streams, targets = _streams_and_targets(keyed, ROW_KEY)
     passes = (
         taken_spans(streams, mix_slots(targets))
-        .groupBy("doc_id", "epoch", "sid", "piece", "nth", "size")
+        .groupBy(ROW_KEY, "epoch", "size")
         .agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("spans"))
-        .groupBy("doc_id")
-        .agg(F.min("nth").alias("nth"), F.collect_list(F.struct("nth", "size", "spans")).alias("passes"))
-        .select("doc_id", F.expr("filter(passes, p -> p.nth = nth)").alias("passes"))
+        .groupBy(ROW_KEY)
+        .agg(F.collect_list(F.struct("size", "spans")).alias("passes"))
     )
     whole = "aggregate(taken.spans, 0L, (n, s) -> n + s.last - s.first + 1) = taken.size"
     words = "regexp_extract_all(text, '[\\\\x20\\\\x09-\\\\x0D]*[^\\\\x20\\\\x09-\\\\x0D]+', 0)"
     cut = f"concat_ws('', flatten(transform(taken.spans, s -> slice({words}, int(s.first + 1), int(s.last - s.first + 1)))))"
     mixed = (
-        docs.join(passes, "doc_id")
+        keyed.join(passes, ROW_KEY)
         .withColumn("taken", F.explode("passes"))
         .withColumn("text", F.expr(f"if({whole}, text, {cut})"))
     )

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowtide.llm.common import ASCII_LOWER, materialize, read_table, words_of
+from rowtide.llm.common import ASCII_LOWER, ROW_KEY, materialize, read_table, with_row_keys, words_of
 from rowtide.llm.graph import connected_components
 
 SHINGLE_WORDS = 3
@@ -78,6 +78,17 @@ def close_pairs(prints: DataFrame, max_bits: int = MAX_BITS, blocks: int = BLOCK
     return left.join(right, same_block & (F.col("a") < F.col("b")) & near).select("a", "b")
 
 
+def _components(prints: DataFrame, id_col: str, max_bits: int) -> DataFrame:
+    """``(simhash, component_id)`` for every fingerprint; ``component_id`` is the smallest id of its group."""
+    nodes = prints.groupBy("simhash").agg(F.min(id_col).alias("first_id"))
+    component = connected_components(close_pairs(nodes.select("simhash"), max_bits))
+    grouped = nodes.join(component, F.col("simhash") == F.col("node"), "left").select(
+        "simhash", "first_id", F.coalesce("component", "simhash").alias("component")
+    )
+    smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    return grouped.join(smallest, "component").select("simhash", "component_id")
+
+
 def group_near_duplicates(
     docs: DataFrame,
     text_col: str = "text",
@@ -94,14 +105,7 @@ def group_near_duplicates(
     prints = materialize(
         with_fingerprints(docs.select(id_col, text_col), text_col, shingle_words).select(id_col, "simhash"), "simhash"
     )
-    nodes = prints.groupBy("simhash").agg(F.min(id_col).alias("first_id"))
-    component = connected_components(close_pairs(nodes.select("simhash"), max_bits))
-    grouped = nodes.join(component, F.col("simhash") == F.col("node"), "left").select(
-        "simhash", "first_id", F.coalesce("component", "simhash").alias("component")
-    )
-    smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    of_print = grouped.join(smallest, "component").select("simhash", "component_id")
-    return prints.join(of_print, "simhash").select(id_col, "simhash", "component_id")
+    return prints.join(_components(prints, id_col, max_bits), "simhash").select(id_col, "simhash", "component_id")
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -113,6 +117,12 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents without their near-duplicates: the smallest id of each group stays."""
-    kept = group_near_duplicates(docs).where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """The documents without their near-duplicates: exactly one row of each group stays.
+
+    It is one with the group's smallest id; a row without an id stays only if no other has one.
+    """
+    keyed = with_row_keys(docs, "near-duplicates")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW_KEY).alias("place")
+    prints = materialize(with_fingerprints(keyed.select("doc_id", ROW_KEY, "text")).select(place, "simhash"), "simhash")
+    kept = _components(prints, "place", MAX_BITS).select(F.col(f"component_id.{ROW_KEY}").alias(ROW_KEY)).distinct()
+    return keyed.join(kept, ROW_KEY, "left_semi").select(docs.columns)

@@ -209,6 +209,23 @@ def test_mix_meets_its_targets(spark, scratch_dir):
     assert words == {r.doc_id: r.taken for r in found}
 
 
+def test_rows_without_an_id_of_their_own_stay_once(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(150)) for name in "abcd"]
+    rows = [(None, texts[0]), (1, texts[1]), (1, texts[1]), (None, texts[1]), (2, texts[2]), (2, texts[3]), (None, texts[3])]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in rows], "doc_id long, text string, source string")
+    kept = simhash.keep_one_of_each_group(spark, docs, "")
+    order = lambda found: sorted((r.doc_id or 0, r.text) for r in found.collect())
+    assert order(kept) == [(0, texts[0]), (1, texts[1]), (2, texts[2]), (2, texts[3])]
+
+
+def test_every_row_of_the_mix_counts_by_itself(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(150)) for name in "abcd"]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in zip([None, None, 1, 1], texts)], "doc_id long, text string, source string")
+    mixed = mixing.mix_documents(spark, docs, "").collect()
+    assert sum(len(r.text.split()) for r in mixed) == 900
+    assert {(r.doc_id, r.text.split()[0][0]) for r in mixed} == {(None, "a"), (None, "b"), (1, "c"), (1, "d")}
+
+
 def test_listed_paths_keep_their_case(spark):
     entries = spark.createDataFrame([("A.com/Docs", dt.date(2026, 1, 1), "block")], "key string, day date, action string")
     urls = ["http://a.com/Docs/1", "http://A.COM/Docs", "http://a.com/docs/1"]
