@@ -86,3 +86,27 @@ def typed(text: Column, type_name: str, charset: str = "ISO-8859-1") -> Column:
         encoded = F.encode(text, charset)
         return F.when(text.rlike(r"^[\x00-\xFF]*\z"), encoded) if charset == "ISO-8859-1" else encoded
     return text.try_cast(type_name)
+
+
+_SPACES = r"^\s*"
+_WHOLE_NUMBER = _SPACES + r"[+-]?[0-9]+\s*\z"
+_NUMBER = _SPACES + r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+_MOMENT = _SPACES + r"[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?\s*\z"
+
+
+def strictly_typed(text: Column, type_name: str) -> Column:
+    """Stored text converted to ``type_name`` only if it is written as a value of that type.
+
+    Spark's own casts also take texts such as ``yes``, ``1.5`` for an integer, ``Infinity`` or a
+    year alone.  Here those are null, like numbers out of range and dates that do not exist.
+    """
+    if type_name in ("string", "binary"):
+        return typed(text, type_name)
+    if type_name == "boolean":
+        return F.when(text.isin("1", "true"), True).when(text.isin("0", "false"), False)
+    if type_name in ("int", "bigint"):
+        return F.when(text.rlike(_WHOLE_NUMBER), F.trim(text).try_cast(type_name))
+    if type_name in ("date", "timestamp_ntz"):
+        moment = F.when(text.rlike(_MOMENT), F.trim(text).try_cast("timestamp_ntz"))
+        return moment.cast("date") if type_name == "date" else moment
+    return F.when(text.rlike(_NUMBER), F.trim(text).try_cast(type_name))

@@ -151,3 +151,63 @@ def late_changes(changes: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> Data
         .select(*POSITION, *IDENTITY, "ts", F.col("_newest_before.ts").alias("newer_ts"))
         .dropDuplicates(POSITION)
     )
+
+
+def with_previous(
+    changes: DataFrame, carried: Column, name: str, earlier_ts: bool = False, bucket_ms: int = DEFAULT_BUCKET_MS
+) -> DataFrame:
+    """``changes`` with ``carried`` (a struct) of the preceding version of the same identity.
+
+    With ``earlier_ts`` that is the newest version with a strictly lower ts.  Null when there is
+    none.  Like the histories above this goes by buckets of source time, so a key with a large
+    share of all changes is spread over many groups.
+    """
+    b = F.floor(F.col("ts") / F.lit(int(bucket_ms))).cast("bigint")
+    base = changes.select("*", shard_key(), b.alias("_b"), carried.alias("_carried"))
+    if earlier_ts:
+        before = Window.partitionBy(*BUCKET).orderBy("ts").rangeBetween(Window.unboundedPreceding, -1)
+        inside = F.max_by("_carried", version_struct()).over(before)
+    else:
+        inside = F.lag("_carried").over(Window.partitionBy(*BUCKET).orderBy(*[F.col(c) for c in VERSION]))
+    lasts = base.groupBy(*BUCKET).agg(F.max_by("_carried", version_struct()).alias("_last"))
+    earlier = F.lag("_last").over(Window.partitionBy(*BUCKET[:-1]).orderBy("_b"))
+    joined = base.withColumn("_inside", inside).join(lasts.select(*BUCKET, earlier.alias("_earlier")), BUCKET)
+    return joined.select(*changes.columns, F.coalesce("_inside", "_earlier").alias(name))
+
+
+def lost_changes(changes: DataFrame) -> DataFrame:
+    """Updates whose before image contradicts the newest version with a lower ts.
+
+    ``columns`` names the fields of the before image that differ from that version's row; it is
+    empty when that version is a DELETE.  An absent field equals null.
+    """
+    needed = changes.select(*POSITION, *IDENTITY, "ts", "op", "row", "old_row")
+    placed = with_previous(needed, F.struct("ts", "op", "row"), "_before", earlier_ts=True)
+    before = F.col("_before.row")
+    differing = F.filter(
+        F.map_keys("old_row"),
+        lambda c: ~F.try_element_at(F.col("old_row"), c).eqNullSafe(F.try_element_at(before, c)),
+    )
+    deleted = F.col("_before.op") == "DELETE"
+    columns = F.when(deleted, F.array().cast("array<string>")).otherwise(F.array_sort(differing))
+    found = placed.where((F.col("op") == "UPDATE") & F.col("old_row").isNotNull() & F.col("_before").isNotNull())
+    found = found.select(*POSITION, *IDENTITY, "ts", F.col("_before.ts").alias("prev_ts"), columns.alias("columns"), deleted.alias("_deleted"))
+    return found.where(F.col("_deleted") | (F.size("columns") > 0)).drop("_deleted").distinct()
+
+
+def value_flow(changes: DataFrame, column: str) -> DataFrame:
+    """How rows move between the values of ``column``: ``from_value, to_value, n, mean_ms``.
+
+    Neighbouring versions with one value form a stay.  A move is a stay directly followed by one
+    with another value; ``mean_ms`` is the mean time between their starts.  A DELETE ends a stay
+    without a move; null is a value of its own.
+    """
+    versions = changes.select(*IDENTITY, *VERSION, "op", F.try_element_at(F.col("row"), F.lit(column)).alias("value"))
+    placed = with_previous(versions, F.struct("op", "value"), "_before")
+    live_before = F.coalesce(F.col("_before.op") != "DELETE", F.lit(False))
+    starts = placed.where((F.col("op") != "DELETE") & ~(live_before & F.col("value").eqNullSafe(F.col("_before.value"))))
+    starts = starts.withColumn("_moved", live_before)
+    moves = with_previous(starts, F.struct("ts"), "_start").where("_moved")
+    return moves.groupBy(F.col("_before.value").alias("from_value"), F.col("value").alias("to_value")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(F.col("ts") - F.col("_start.ts")).alias("mean_ms")
+    )

@@ -70,6 +70,13 @@ latest AS (
   SELECT db, tbl, dt, pk, ts, image AS row FROM latest WHERE op <> 'DELETE'
 )"""
 
+# The same with numbered databases folded into one: ``shop_01.orders_05`` is ``shop.orders``, ``01_05``.
+_TABLE_SHARD = r"""CASE WHEN regexp_matches(_base, '^(.*)_([0-9]+)\z') THEN regexp_extract(_base, '^(.*)_([0-9]+)\z', 2) END"""
+_DATABASE_SHARD = _TABLE_SHARD.replace("_base", "database")
+FOLDED_LATEST_CTE = LATEST_CTE.replace(
+    "database AS db,", r"regexp_replace(database, '_[0-9]+\z', '') AS db,"
+).replace(f"{_TABLE_SHARD} AS dt", f"nullif(concat_ws('_', {_DATABASE_SHARD}, {_TABLE_SHARD}), '') AS dt")
+
 
 def with_ctes(ctes: str, body: str) -> str:
     """A statement made of shared CTEs followed by a final SELECT."""

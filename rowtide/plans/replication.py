@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rowtide.operators import versions
 from rowtide.operators.changes import IDENTITY, VERSION, accepted_changes
 from rowtide.plans import tables
-from rowtide.plans.reference_sql import ACCEPTED_CTE, KEYED_ROWS_CTE, LATEST_CTE, with_ctes
+from rowtide.plans.reference_sql import ACCEPTED_CTE, FOLDED_LATEST_CTE, KEYED_ROWS_CTE, LATEST_CTE, with_ctes
 from rowtide.session import new_run_dir
 from rowtide.sources.snapshot import SEED_TS, snapshot_changes
 from rowtide.sources.topic import RECORD_SCHEMA, read_topic_stream, single_file_glob
@@ -29,7 +29,7 @@ REPLAY_BATCH_BYTES = 256 << 30
 _EMPTY_STATE = "db string, tbl string, dt string, pk string, ts bigint, row map<string,string>"
 
 
-def _store(spark: SparkSession, purpose: str) -> ReplicaStore:
+def new_store(spark: SparkSession, purpose: str) -> ReplicaStore:
     return ReplicaStore(spark, new_run_dir(spark, purpose))
 
 
@@ -38,7 +38,7 @@ def _live_or_empty(spark: SparkSession, store: ReplicaStore, targets=None) -> Da
     return live if live is not None else spark.createDataFrame([], _EMPTY_STATE)
 
 
-def _names(targets: list[dict]) -> list[tuple[str, str]]:
+def table_names(targets: list[dict]) -> list[tuple[str, str]]:
     return [(t["db"], t["tbl"]) for t in targets]
 
 
@@ -58,24 +58,34 @@ def replay_change_log(spark: SparkSession, folder: str, batch_bytes: int = REPLA
     The topic's files are applied in batches of up to ``batch_bytes``, so what a batch keeps
     at hand does not grow with the topic.
     """
-    store = _store(spark, "replay")
+    store = new_store(spark, "replay")
     source = topic_stream(spark, folder, max_bytes_per_trigger=batch_bytes)
     run_stream(spark, source, folder, store, f"{store.root}/_checkpoint")
     return _live_or_empty(spark, store)
 
 
-def run_stream(spark: SparkSession, source: DataFrame, folder: str, store: ReplicaStore, checkpoint: str) -> None:
-    query = start_replication(source, store, tables.settings(spark, folder), checkpoint, {"availableNow": True})
+def run_stream(
+    spark: SparkSession, source: DataFrame, folder: str, store: ReplicaStore, checkpoint: str, fold_databases: bool = False
+) -> None:
+    settings = tables.settings(spark, folder)
+    query = start_replication(source, store, settings, checkpoint, {"availableNow": True}, fold_databases)
     query.awaitTermination()
 
 
 def stream_replicate(spark: SparkSession, folder: str) -> DataFrame:
     """Follow the topic as a stream (run until caught up) and read all replicas."""
-    store = _store(spark, "stream")
+    store = new_store(spark, "stream")
     run_stream(spark, topic_stream(spark, folder), folder, store, f"{store.root}/_checkpoint")
     return _live_or_empty(spark, store)
 
 
+def replicate_folded_databases(spark: SparkSession, folder: str) -> DataFrame:
+    """Follow the topic with one replica for each table that numbered databases share."""
+    store = new_store(spark, "folded")
+    run_stream(spark, topic_stream(spark, folder), folder, store, f"{store.root}/_checkpoint", fold_databases=True)
+    return _live_or_empty(spark, store)
+
+
 def stream_resume(spark: SparkSession, folder: str, parts: int = 3) -> DataFrame:
     """Stop and restart the stream on one checkpoint while the topic grows.
 
@@ -83,7 +93,7 @@ def stream_resume(spark: SparkSession, folder: str, parts: int = 3) -> DataFrame
     slices; after each slice the stream runs until caught up and stops, then
     restarts from its checkpoint.
     """
-    store = _store(spark, "resume")
+    store = new_store(spark, "resume")
     landing = f"{store.root}/_landing"
     checkpoint = f"{store.root}/_checkpoint"
     msgs = tables.messages(spark, folder)
@@ -100,7 +110,7 @@ def stream_resume(spark: SparkSession, folder: str, parts: int = 3) -> DataFrame
 
 def batch_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted changes each micro-batch applied per table and operation."""
-    store = _store(spark, "metrics")
+    store = new_store(spark, "metrics")
     run_stream(spark, topic_stream(spark, folder), folder, store, f"{store.root}/_checkpoint")
     return spark.read.schema("db string, tbl string, op string, n bigint, batch_id bigint").parquet(
         store.metrics_path
@@ -109,7 +119,7 @@ def batch_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def apply_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all operations with each table's own strategy; report it per row."""
-    store = _store(spark, "apply")
+    store = new_store(spark, "apply")
     targets = replay_into(spark, folder, store)
     out = None
     for t in targets:
@@ -127,13 +137,13 @@ def _base_then(
     spark: SparkSession, folder: str, purpose: str, cut: int, then: Column | None, strategy: str
 ) -> tuple[ReplicaStore, list[dict]]:
     """Replicas from changes before ``cut``, then the chosen later changes applied."""
-    store = _store(spark, purpose)
+    store = new_store(spark, purpose)
     base = replay_into(spark, folder, store, 0, strategy_override="delete_insert", change_filter=F.col("ts") < F.lit(cut))
     later = F.col("ts") >= F.lit(cut)
     if then is not None:
         later = later & then
     more = replay_into(spark, folder, store, 1, strategy_override=strategy, change_filter=later)
-    names = sorted(set(_names(base)) | set(_names(more)))
+    names = sorted(set(table_names(base)) | set(table_names(more)))
     return store, names
 
 
@@ -163,7 +173,7 @@ def merge_on_read(spark: SparkSession, folder: str, cut: int = DEFAULT_CUT) -> D
 
 def delete_by_key(spark: SparkSession, folder: str, cut: int = DEFAULT_CUT) -> DataFrame:
     """Replicas as of ``cut`` with the rows named by later DELETEs removed, per shard."""
-    store = _store(spark, "delete-by-key")
+    store = new_store(spark, "delete-by-key")
     base = replay_into(spark, folder, store, 0, strategy_override="delete_insert", change_filter=F.col("ts") < F.lit(cut))
     ch = accepted_changes(tables.messages(spark, folder), tables.settings(spark, folder))
     deletes = versions.latest_per_key(
@@ -174,13 +184,13 @@ def delete_by_key(spark: SparkSession, folder: str, cut: int = DEFAULT_CUT) -> D
     named = sorted((r["db"], r["tbl"]) for r in deletes.select("db", "tbl").distinct().collect())
     for db, tbl in named:
         store.delete_keys(db, tbl, deletes.where((F.col("db") == db) & (F.col("tbl") == tbl)))
-    return _live_or_empty(spark, store, sorted(set(_names(base)) | set(named)))
+    return _live_or_empty(spark, store, sorted(set(table_names(base)) | set(named)))
 
 
 def apply_delete(spark: SparkSession, folder: str) -> DataFrame:
     """Tombstones that the replicas keep after the whole topic was applied."""
-    store = _store(spark, "apply-delete")
-    found = [store.read_tombstones(*name) for name in _names(replay_into(spark, folder, store))]
+    store = new_store(spark, "apply-delete")
+    found = [store.read_tombstones(*name) for name in table_names(replay_into(spark, folder, store))]
     if not found:
         return spark.createDataFrame([], "db string, tbl string, dt string, pk string, deleted_ts bigint")
     return reduce(DataFrame.unionByName, found)
@@ -188,7 +198,7 @@ def apply_delete(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Refused records or row images with their reason, as stored next to the replicas."""
-    store = _store(spark, "rejects")
+    store = new_store(spark, "rejects")
     replay_into(spark, folder, store)
     return spark.read.schema(
         "partition int, offset bigint, pos int, reason string, value string, run string, batch_id bigint"
@@ -197,19 +207,19 @@ def quarantine_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def sink_partitioned(spark: SparkSession, folder: str) -> DataFrame:
     """Orders replicas written partitioned by shard and read back: live rows per (db, dt)."""
-    store = _store(spark, "partitioned")
+    store = new_store(spark, "partitioned")
     targets = [t for t in replay_into(spark, folder, store) if t["tbl"] == "orders"]
-    live = _live_or_empty(spark, store, _names(targets))
+    live = _live_or_empty(spark, store, table_names(targets))
     return live.groupBy("db", "dt").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
 def sink_fanout(spark: SparkSession, folder: str) -> DataFrame:
     """One batch fanned out to one replica folder per logical table."""
-    store = _store(spark, "fanout")
+    store = new_store(spark, "fanout")
     targets = replay_into(spark, folder, store)
-    live = _live_or_empty(spark, store, _names(targets))
+    live = _live_or_empty(spark, store, table_names(targets))
     per = live.groupBy("db", "tbl").agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("dt").alias("n_dt"))
-    names = spark.createDataFrame(_names(targets), "db string, tbl string")
+    names = spark.createDataFrame(table_names(targets), "db string, tbl string")
     return names.join(per, ["db", "tbl"], "left").select(
         "db", "tbl", F.coalesce("n_rows", F.lit(0)).alias("n_rows"), F.coalesce("n_dt", F.lit(0)).alias("n_dt")
     )
@@ -217,7 +227,7 @@ def sink_fanout(spark: SparkSession, folder: str) -> DataFrame:
 
 def sink_append(spark: SparkSession, folder: str) -> DataFrame:
     """The change log after the topic was applied, with the batch written twice."""
-    store = _store(spark, "changelog")
+    store = new_store(spark, "changelog")
     replay_into(spark, folder, store, 0)
     replay_into(spark, folder, store, 0)
     return read_changelog(store).select("partition", "offset", "pos", "db", "tbl", "dt", "op", "pk", "ts")
@@ -225,7 +235,7 @@ def sink_append(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_table(spark: SparkSession, folder: str, db: str = "inv", tbl: str = "stock") -> DataFrame:
     """One replica as consumers read it, tombstones hidden."""
-    store = _store(spark, "scan")
+    store = new_store(spark, "scan")
     replay_into(spark, folder, store)
     live = store.read_live(db, tbl)
     return live.select("pk", "ts", "row")
@@ -235,7 +245,7 @@ def scan_partition(
     spark: SparkSession, folder: str, db: str = "shop_01", tbl: str = "orders", dt: str = "05"
 ) -> DataFrame:
     """One shard partition of a replica; the filter prunes every other partition's files."""
-    store = _store(spark, "scan-partition")
+    store = new_store(spark, "scan-partition")
     replay_into(spark, folder, store)
     return store.read_live(db, tbl).where(F.col("dt") == F.lit(dt)).select("pk", "ts", "row")
 
@@ -244,7 +254,7 @@ def compact_partition(
     spark: SparkSession, folder: str, dt: str = "05", num_files: int = 16, db: str = "shop_01", tbl: str = "orders"
 ) -> DataFrame:
     """Rewrite one partition into at most ``num_files`` files; rows unchanged."""
-    store = _store(spark, "compact-partition")
+    store = new_store(spark, "compact-partition")
     replay_into(spark, folder, store)
     store.compact(db, tbl, num_files, dt=dt, only_dt=True)
     return store.file_counts(db, tbl).select(F.col("dt"), "n_rows", "n_files")
@@ -252,7 +262,7 @@ def compact_partition(
 
 def compact_table(spark: SparkSession, folder: str, num_files: int = 16) -> DataFrame:
     """Rewrite every replica into at most ``num_files`` files per partition."""
-    store = _store(spark, "compact-table")
+    store = new_store(spark, "compact-table")
     targets = replay_into(spark, folder, store)
 
     def compact_one(name: tuple[str, str]) -> DataFrame:
@@ -261,7 +271,7 @@ def compact_table(spark: SparkSession, folder: str, num_files: int = 16) -> Data
         return store.file_counts(db, tbl).select(F.lit(db).alias("db"), F.lit(tbl).alias("tbl"), "dt", "n_rows", "n_files")
 
     with ThreadPoolExecutor(max_workers=8) as pool:
-        parts = list(pool.map(compact_one, _names(targets)))
+        parts = list(pool.map(compact_one, table_names(targets)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -270,10 +280,10 @@ def compact_table(spark: SparkSession, folder: str, num_files: int = 16) -> Data
 
 def stream_downstream(spark: SparkSession, folder: str, skip_deletes: bool = False) -> DataFrame:
     """What a consumer following the change log as a stream reads (after a compaction)."""
-    store = _store(spark, "downstream")
+    store = new_store(spark, "downstream")
     targets = replay_into(spark, folder, store)
     with ThreadPoolExecutor(max_workers=8) as pool:
-        list(pool.map(lambda t: store.compact(*t), _names(targets)))
+        list(pool.map(lambda t: store.compact(*t), table_names(targets)))
     follow = spark.readStream.schema(
         "partition int, offset bigint, pos int, db string, tbl string, dt string, op string, pk string, ts bigint"
     ).parquet(f"{store.changelog_path}/run=*/batch_id=*")
@@ -305,9 +315,9 @@ def changes_per_minute_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def evolve_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Orders replicas' ``note`` column, added mid-stream; older rows read null."""
-    store = _store(spark, "evolve")
+    store = new_store(spark, "evolve")
     targets = [t for t in replay_into(spark, folder, store) if t["tbl"] == "orders"]
-    live = _live_or_empty(spark, store, _names(targets))
+    live = _live_or_empty(spark, store, table_names(targets))
     return live.select("db", "dt", "pk", F.col("row")["note"].alias("note"))
 
 
@@ -324,12 +334,12 @@ def seeded_orders_changes(spark: SparkSession, folder: str) -> DataFrame:
 def seed_replica_from_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Seed the orders replicas from the snapshot (twice: a repeat changes nothing),
     then apply the feed's orders changes on top."""
-    store = _store(spark, "seed")
+    store = new_store(spark, "seed")
     seeds = snapshot_changes(tables.snapshot(spark, folder))
     apply_batch(seeds, -1, store, tables.settings(spark, folder))
     apply_batch(seeds, -1, store, tables.settings(spark, folder))
     targets = replay_into(spark, folder, store, 0, change_filter=F.col("tbl") == "orders")
-    names = sorted(set(_names(targets)) | {(r["db"], "orders") for r in seeds.select("db").distinct().collect()})
+    names = sorted(set(table_names(targets)) | {(r["db"], "orders") for r in seeds.select("db").distinct().collect()})
     live = _live_or_empty(spark, store, names).where(F.col("tbl") == "orders")
     return live.select(
         "db",
@@ -445,6 +455,7 @@ UNION ALL SELECT "partition", "offset", CAST(pos AS INTEGER), 'missing_key', txt
 """,
 )
 
+REPLICATE_FOLDED_DATABASES_SQL = with_ctes(FOLDED_LATEST_CTE, "SELECT db, tbl, dt, pk, ts, row FROM live")
 STREAM_REPLICATE_SQL = REPLAY_CHANGE_LOG_SQL
 STREAM_RESUME_SQL = REPLAY_CHANGE_LOG_SQL
 
@@ -537,9 +548,9 @@ def strategy_equivalence(spark: SparkSession, folder: str) -> DataFrame:
     strategies = ["delete_insert", "merge", "merge_on_read"]
 
     def summary(strategy: str) -> DataFrame:
-        store = _store(spark, f"equivalence-{strategy.replace('_', '-')}")
+        store = new_store(spark, f"equivalence-{strategy.replace('_', '-')}")
         targets = replay_into(spark, folder, store, strategy_override=strategy)
-        live = _live_or_empty(spark, store, _names(targets))
+        live = _live_or_empty(spark, store, table_names(targets))
         h = F.xxhash64("dt", "pk", "ts", F.to_json(F.array_sort(F.map_entries("row"))))
         return live.groupBy("db", "tbl").agg(
             F.count(F.lit(1)).alias(f"n_{strategy}"), F.bit_xor(h).alias(f"_f_{strategy}")

@@ -337,3 +337,51 @@ QUALIFY row_number() OVER (PARTITION BY db, tbl, dt, pk
     AND op <> 'DELETE'
 """,
 )
+
+
+def lost_change_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Updates whose before image contradicts the row's preceding version: changes were lost or misordered."""
+    return versions.lost_changes(tables.changes(spark, folder))
+
+
+LOST_CHANGE_AUDIT_SQL = with_ctes(
+    ACCEPTED_CTE,
+    """,
+placed AS (
+  SELECT *, old[pos + 1] AS old_row,
+         arg_max({'ts': ts, 'op': op, 'row': row}, {'ts': ts, 'p': "partition", 'o': "offset", 'i': pos}) OVER (
+           PARTITION BY db, tbl, dt, pk ORDER BY ts RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+  FROM accepted
+), judged AS (
+  SELECT *, CASE WHEN prev.op = 'DELETE' THEN []::VARCHAR[]
+                 ELSE list_sort(list_filter(map_keys(old_row), lambda c: old_row[c] IS DISTINCT FROM prev.row[c])) END AS columns
+  FROM placed WHERE op = 'UPDATE' AND old_row IS NOT NULL AND prev IS NOT NULL
+)
+SELECT "partition", "offset", pos, db, tbl, dt, pk, ts, prev.ts AS prev_ts, columns
+FROM judged WHERE prev.op = 'DELETE' OR len(columns) > 0
+""",
+)
+
+
+def order_status_flow(spark: SparkSession, folder: str) -> DataFrame:
+    """How often orders move from one status to another, and the mean time they take (ms)."""
+    orders = tables.changes(spark, folder).where(F.col("tbl") == "orders")
+    return versions.value_flow(orders, "status").withColumnsRenamed({"from_value": "from_status", "to_value": "to_status"})
+
+
+ORDER_STATUS_FLOW_SQL = with_ctes(
+    ACCEPTED_CTE,
+    """,
+versions AS (
+  SELECT db, dt, pk, ts, op, row['status'] AS status,
+         row_number() OVER w AS nth, lag(op) OVER w AS prev_op, lag(row['status']) OVER w AS prev_status
+  FROM accepted WHERE tbl = 'orders'
+  WINDOW w AS (PARTITION BY db, dt, pk ORDER BY ts, "partition", "offset", pos)
+), starts AS (
+  SELECT *, lag(ts) OVER (PARTITION BY db, dt, pk ORDER BY nth) AS prev_start FROM versions
+  WHERE op <> 'DELETE' AND (prev_op IS NULL OR prev_op = 'DELETE' OR status IS DISTINCT FROM prev_status)
+)
+SELECT prev_status AS from_status, status AS to_status, count(*) AS n, avg(ts - prev_start) AS mean_ms
+FROM starts WHERE prev_op <> 'DELETE' GROUP BY ALL
+""",
+)

@@ -78,6 +78,12 @@ def remove_written(spark: SparkSession, folder: str) -> None:
     files.delete(found, True)
 
 
+def partition_folder(spark: SparkSession, column: str, value: object) -> str:
+    """The folder name that Spark gives one value of a partition column."""
+    names = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    return names.getPartitionPathString(column, None if value is None else str(value))
+
+
 def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, bound: DataFrame | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only after checking it holds at most ``limit`` rows.
 

@@ -8,6 +8,7 @@ can start on an empty folder and partition values are never re-typed.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,6 +57,45 @@ def read_topic(spark: SparkSession, path: str, start: Mapping[int, int] | None =
     return spread(spark.read.schema(RECORD_SCHEMA).parquet(path).where(start_filter(start)))
 
 
+def window_offsets(messages: DataFrame, start: datetime, end: datetime) -> dict[int, tuple[int, int | None]]:
+    """The offsets each partition reached at two moments: ``{partition: (first, end)}``.
+
+    A moment stands for the lowest offset that arrived at or after it, whatever timestamps follow.
+    ``end`` is None where nothing arrived that late; partitions without a first offset are left out.
+    Only two numbers for each partition reach Spark's driver.
+    """
+    arrived = F.unix_micros("timestamp")
+
+    def reached(moment: datetime) -> Column:
+        micros = (moment - datetime(1970, 1, 1, tzinfo=UTC)) // timedelta(microseconds=1)
+        return F.min(F.when(arrived >= F.lit(micros), F.col("offset")))
+
+    found = messages.groupBy("partition").agg(reached(start).alias("first"), reached(end).alias("end")).collect()
+    return {r["partition"]: (r["first"], r["end"]) for r in found if r["first"] is not None}
+
+
+def read_topic_window(spark: SparkSession, path: str, start: datetime, end: datetime) -> DataFrame:
+    """Bounded read of what arrived between two moments (aware datetimes), records unchanged.
+
+    The moments become an offset range for each partition, so adjoining windows share no record
+    and miss none, even where timestamps run backwards.  The ranges are filters on the scan.
+    """
+    spans = window_offsets(spark.read.schema(RECORD_SCHEMA).parquet(path), start, end)
+    inside = F.lit(False)
+    for part, (first, last) in sorted(spans.items()):
+        span = (F.col("partition") == part) & (F.col("offset") >= first)
+        inside = inside | (span if last is None else span & (F.col("offset") < last))
+    return spread(spark.read.schema(RECORD_SCHEMA).parquet(path).where(inside))
+
+
+def read_kafka_window(spark: SparkSession, servers: str, topic: str, start: datetime, end: datetime) -> DataFrame:
+    """The same window read from Kafka, which looks the offsets up itself."""
+    reader = spark.read.format("kafka").option("kafka.bootstrap.servers", servers).option("subscribe", topic)
+    for name, moment in (("startingTimestamp", start), ("endingTimestamp", end)):
+        reader = reader.option(name, str(int(moment.timestamp() * 1000)))
+    return reader.option("startingOffsetsByTimestampStrategy", "latest").load().select(*RECORD_COLUMNS)
+
+
 def single_file_glob(path: str) -> str:
     """A glob matching exactly one file, so the file stream source can follow it.
 

@@ -4,6 +4,7 @@ Layout under a root folder::
 
     <root>/<db>/<tbl>/dt=<shard>/_range=<k>/*.parquet  replica (dt null: unsharded)
     <root>/<db>/<tbl>/_layout/                      key-range width and column list
+    <root>/<db>/<tbl>/_ranges/<n>/                  boundaries of key ranges cut by amount of data
     <root>/_side/<db>/<tbl>/batch_id=<n>/           merge-on-read side table
     <root>/_folds/<db>/<tbl>/                        batches folded into the replica
     <root>/_changelog/batch_id=<n>/                  accepted changes per batch
@@ -19,7 +20,8 @@ for integer keys, one range otherwise), so a batch rewrites only the
 ``(dt, _range)`` partitions it touches, by dynamic partition overwrite, keeping
 the newer of stored and incoming versions; replaying any batch is harmless.  The
 width comes from the table's settings or is chosen once, when the table is
-created, from the keys of its first batch.
+created, from the keys of its first batch.  ``fit_ranges`` replaces the fixed width by
+boundaries that follow the data (see ``tables.ranges``), for keys of any kind.
 
 What this gives up against a transactional table format: a partition swap is not
 atomic across partitions and readers are not isolated from it.  Run one writer per
@@ -30,19 +32,22 @@ crash left missing.
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from rowtide.functions.keys import range_index
+from rowtide.functions.keys import DEFAULT_TARGET_ROWS, integer_key, range_index
 from rowtide.functions.naming import folder_name
 from rowtide.operators.changes import STRATEGIES
 from rowtide.operators.versions import latest_per_key
-from rowtide.session import complete_folders, remove_written
+from rowtide.session import complete_folders, new_run_dir, partition_folder, remove_written, small_side
+from rowtide.tables.ranges import BOUNDS_SCHEMA, cut_points, order_key, with_range
 
 SHARD = "dt"
 RANGE = "_range"
@@ -59,6 +64,11 @@ _RESERVED = set(META) | {SHARD, RANGE, "batch_id"}
 _LAYOUT_SCHEMA = "range_width bigint, columns array<string>"
 _FOLDED_SCHEMA = "run string, batch_id bigint"
 
+_TARGET_SCHEMA = "target_rows bigint, at bigint"
+
+# Ends the name of content written aside that replaces all ranges of its ``dt`` values.
+_WHOLE = "-whole"
+
 
 def stored_column(column: str) -> str:
     """The replica column for a source column; ``~`` sets it apart from the replica's own."""
@@ -300,21 +310,55 @@ class ReplicaStore:
             .parquet(path)
         )
 
-    def _replace_partitions(self, db: str, tbl: str, rows: DataFrame, files_by: str | None = None) -> None:
+    def _replace_partitions(
+        self,
+        db: str,
+        tbl: str,
+        rows: DataFrame,
+        files_by: str | None = None,
+        replaced: list[tuple[str | None, int | None]] | None = None,
+        bounds: DataFrame | None = None,
+    ) -> None:
         """Replace partitions of an existing replica so that a crash loses nothing.
 
         Swapping removes old files before new ones arrive, and ``rows`` may read the old
         ones.  So the new content is first written aside in full.  ``files_by`` names a column
-        whose values get a file each.  After the swap the content written aside is removed.
+        whose values get a file each.  ``replaced`` lists partitions that ``rows`` stand for:
+        those that get none of them are emptied.  ``bounds`` become the table's boundaries.
+        After the swap the content written aside is removed.
         """
-        token = uuid.uuid4().hex
+        token = uuid.uuid4().hex + (_WHOLE if replaced else "")
         rows.write.parquet(f"{self.staging_path(db, tbl)}/{token}")
         staged = self.spark.read.schema(rows.schema).parquet(f"{self.staging_path(db, tbl)}/{token}")
+        if bounds is not None:
+            version = len(complete_folders(self.spark, self.ranges_path(db, tbl)))
+            bounds.write.mode("overwrite").parquet(f"{self.ranges_path(db, tbl)}/{version:09d}")
+        left = set(replaced or []) - set(self.touched_parts(staged) if replaced else [])
         if files_by:
             staged = staged.repartition(SHARD, RANGE, files_by).drop(files_by)
         self._overwrite_partitions(staged, self.table_path(db, tbl), rebalance=not files_by)
+        self._empty_partitions(db, tbl, left)
         remove_written(self.spark, f"{self.staging_path(db, tbl)}/{token}")
 
+    def _empty_partitions(self, db: str, tbl: str, parts: Iterable[tuple[str | None, int | None]]) -> None:
+        """Leave partitions without rows.
+
+        Overwriting many partitions in one write only reaches those that get rows, so each of
+        these is overwritten on its own, with a file that holds none.
+        """
+        layout = self.read_layout(db, tbl)
+        fields = [f for f in self.stored_schema(layout[1]).fields if f.name not in (SHARD, RANGE)]
+        nothing = self.spark.createDataFrame([], T.StructType(fields)).coalesce(1)
+
+        def empty(part: tuple[str | None, int | None]) -> None:
+            folder = "/".join(partition_folder(self.spark, c, v) for c, v in zip((SHARD, RANGE), part, strict=True))
+            nothing.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
+                f"{self.table_path(db, tbl)}/{folder}"
+            )
+
+        with ThreadPoolExecutor(max_workers=8) as pool:
+            list(pool.map(empty, parts))
+
     def _mark_swapped(self, db: str, tbl: str, tokens: list[str]) -> None:
         done = self.spark.range(1).select(F.lit(True).alias("swapped"))
         for token in tokens:
@@ -333,10 +377,15 @@ class ReplicaStore:
             return
         staged = self._read_declared([f"{self.staging_path(db, tbl)}/{t}" for t in tokens], layout[1])
         both, parts = align(staged, layout[1]), self.touched_parts(staged)
-        stored = self.read_stored(db, tbl)
+        stored, whole = self.read_stored(db, tbl), any(t.endswith(_WHOLE) for t in tokens)
+        if whole:
+            # Ranges were being cut anew: rows may still lie in partitions that no longer count.
+            dts = sorted({dt for dt, _ in parts}, key=str)
+            parts = self.touched_parts(stored.where(shard_filter(dts))) if stored is not None else []
         if stored is not None:
             both = both.unionByName(align(stored.where(parts_filter(parts)), layout[1]))
-        self._replace_partitions(db, tbl, self._newest(both))
+        rows = self._placed(db, tbl, self._newest(both))
+        self._replace_partitions(db, tbl, rows, replaced=parts if whole else None)
         self._mark_swapped(db, tbl, tokens)
 
     @staticmethod
@@ -385,6 +434,19 @@ class ReplicaStore:
             known = merged
         return width, known
 
+    def ranges_path(self, db: str, tbl: str) -> str:
+        return f"{self.table_path(db, tbl)}/_ranges"
+
+    def read_bounds(self, db: str, tbl: str) -> DataFrame | None:
+        """The current boundary table, or None while key ranges have a fixed width."""
+        versions = complete_folders(self.spark, self.ranges_path(db, tbl))
+        return self.spark.read.schema(BOUNDS_SCHEMA).parquet(f"{self.ranges_path(db, tbl)}/{versions[-1]}") if versions else None
+
+    def _placed(self, db: str, tbl: str, rows: DataFrame) -> DataFrame:
+        """Stored rows with the range that the boundary table, if there is one, has for them."""
+        bounds = self.read_bounds(db, tbl)
+        return rows if bounds is None else with_range(rows, bounds)
+
     @staticmethod
     def touched_parts(rows: DataFrame) -> list[tuple[str | None, int | None]]:
         """``(dt, _range)`` partitions a set of stored rows falls into (names only)."""
@@ -421,18 +483,20 @@ class ReplicaStore:
             side = to_stored(changes, cols, width, columns)
             side.write.mode("overwrite").parquet(f"{self.side_path(db, tbl)}/run={run}/batch_id={int(batch_id)}")
             return
-        incoming = align(to_stored(changes, cols, width, columns), cols)
         self.restore(db, tbl)
+        incoming = self._placed(db, tbl, align(to_stored(changes, cols, width, columns), cols))
         stored = self.read_stored(db, tbl) if existed else None
         if stored is None:
             self._overwrite_partitions(incoming, path)
             return
-        base = align(stored.where(shard_filter(touched)).where(parts_filter(self.touched_parts(incoming))), cols)
+        parts = self.touched_parts(incoming)
+        base = align(stored.where(shard_filter(touched)).where(parts_filter(parts)), cols)
         if strategy == "delete_insert":
             rows = self._delete_insert(base, incoming)
         else:
             rows = self._merge(base, incoming, cols)
         self._replace_partitions(db, tbl, rows)
+        self._cut_large_ranges(db, tbl, parts)
 
     def _delete_insert(self, base: DataFrame, incoming: DataFrame) -> DataFrame:
         """Add the changes and drop every row that a newer one replaces, in one pass.
@@ -465,6 +529,7 @@ class ReplicaStore:
         side, batches = self.read_side(db, tbl), self._read_side_batches(db, tbl)
         if side is None:
             return
+        side = self._placed(db, tbl, side)
         touched = self.touched_parts(side)
         if not touched:
             return
@@ -475,6 +540,7 @@ class ReplicaStore:
         folded = batches.select("run", "batch_id").distinct().collect()
         self._replace_partitions(db, tbl, self._newest(both))
         self.spark.createDataFrame(folded, _FOLDED_SCHEMA).coalesce(1).write.mode("append").parquet(self.folds_path(db, tbl))
+        self._cut_large_ranges(db, tbl, touched)
 
     def delete_keys(self, db: str, tbl: str, keys: DataFrame) -> None:
         """Remove stored rows named by ``keys`` (``pk``, ``dt``, and a newer version
@@ -493,7 +559,7 @@ class ReplicaStore:
             F.col("dt").alias(SHARD),
             range_index(F.col("pk"), width).alias(RANGE),
         )
-        incoming = align(tomb, cols)
+        incoming = self._placed(db, tbl, align(tomb, cols))
         if stored is None:
             self._overwrite_partitions(incoming, self.table_path(db, tbl))
             return
@@ -508,7 +574,139 @@ class ReplicaStore:
             return []
         return sorted((r["db"], r["tbl"]) for r in log.select("db", "tbl").distinct().collect())
 
+    # -- key ranges that follow the data ---------------------------------------
+    def _range_sizes(self, db: str, tbl: str, parts: list[tuple[str | None, int | None]] | None = None) -> DataFrame:
+        """Live rows of each stored ``(dt, _range)``, and how many of them have no integer key."""
+        stored = self.read_stored(db, tbl)
+        live = (stored if parts is None else stored.where(parts_filter(parts))).where(~F.col("_deleted"))
+        return live.groupBy(SHARD, RANGE).agg(
+            F.count(F.lit(1)).alias("n"), F.count(F.when(integer_key(F.col("_pk")).isNull(), 1)).alias("n_text")
+        )
+
+    def fit_ranges(self, db: str, tbl: str, target_rows: int = DEFAULT_TARGET_ROWS) -> None:
+        """Cut the key ranges of a replica so that each holds up to ``target_rows`` live rows.
+
+        Later batches keep to the ranges and cut only those that grow too large.  Calling this
+        again cuts a ``dt`` anew only where deletes have left too many small ranges (more than
+        twice as many as needed), or where its keys have become or ceased to be all integers.
+        """
+        self.fold_pending(db, tbl)
+        if self.read_stored(db, tbl) is None:
+            return
+        bounds = self.read_bounds(db, tbl)
+        known = self.spark.createDataFrame([], BOUNDS_SCHEMA) if bounds is None else bounds
+        modes = known.select(F.col(SHARD).alias("_dt"), "as_numbers").distinct()
+        per_dt = (
+            self._range_sizes(db, tbl)
+            .groupBy(SHARD)
+            .agg(F.sum("n").alias("n"), F.max("n").alias("most"), F.count(F.lit(1)).alias("ranges"), F.sum("n_text").alias("n_text"))
+        )
+        enough = 2 * F.ceil(F.col("n") / F.lit(int(target_rows)))
+        fits = (F.col("most") <= int(target_rows)) & (F.col("ranges") <= enough) & (F.col("as_numbers") == (F.col("n_text") == 0))
+        judged = per_dt.join(modes, F.col(SHARD).eqNullSafe(F.col("_dt")), "left")
+        unfit = [r[SHARD] for r in judged.where(~F.coalesce(fits, F.lit(False))).select(SHARD).collect()]
+        if unfit:
+            self._cut_ranges(db, tbl, self.touched_parts(self.read_stored(db, tbl).where(shard_filter(unfit))), target_rows, True)
+        self._record_target(db, tbl, target_rows)
+
+    def _record_target(self, db: str, tbl: str, target_rows: int) -> None:
+        if self._target_rows(db, tbl) != int(target_rows):
+            record = self.spark.createDataFrame([(int(target_rows), time.time_ns())], _TARGET_SCHEMA).coalesce(1)
+            record.write.mode("append").parquet(f"{self.table_path(db, tbl)}/_target")
+
+    def _target_rows(self, db: str, tbl: str) -> int | None:
+        """Live rows that a key range may hold, or None while ranges have a fixed width."""
+        try:
+            row = self.spark.read.schema(_TARGET_SCHEMA).parquet(f"{self.table_path(db, tbl)}/_target").orderBy(F.desc("at")).first()
+        except AnalysisException:
+            return None
+        return row and row["target_rows"]
+
+    def _cut_large_ranges(self, db: str, tbl: str, parts: list[tuple[str | None, int | None]]) -> None:
+        """Cut those of ``parts`` that have outgrown the table's target; others stay as they are."""
+        target = self._target_rows(db, tbl)
+        if target is None:
+            return
+        sizes = self._range_sizes(db, tbl, parts).where(F.col("n") > target)
+        large = [(r[SHARD], r[RANGE]) for r in sizes.collect()]
+        if not large:
+            return
+        bounds = self.read_bounds(db, tbl)
+        cut_before = set()
+        if bounds is not None:
+            found = bounds.where(shard_filter([dt for dt, _ in large])).select(SHARD).distinct()
+            cut_before = {r[SHARD] for r in found.collect()}
+        for whole in (True, False):
+            own = [part for part in large if (part[0] not in cut_before) == whole]
+            if own:
+                self._cut_ranges(db, tbl, own, target, whole)
+
+    def _cut_ranges(
+        self, db: str, tbl: str, parts: list[tuple[str | None, int | None]], target_rows: int, whole: bool
+    ) -> None:
+        """Cut partitions into even ranges: each on its own, or (``whole``) all of a ``dt`` together."""
+        rows = self.read_stored(db, tbl).where(parts_filter(parts))
+        bounds = self.read_bounds(db, tbl)
+        known = self.spark.createDataFrame([], BOUNDS_SCHEMA) if bounds is None else bounds
+        live = rows.where(~F.col("_deleted")).select(F.col(SHARD).alias("_dt"), F.col("_pk").alias("pk"), RANGE)
+        if whole:
+            modes = live.groupBy("_dt").agg(F.every(integer_key(F.col("pk")).isNotNull()).alias("as_numbers"))
+        else:
+            modes = known.groupBy(F.col(SHARD).alias("_dt")).agg(F.first("as_numbers").alias("as_numbers"))
+        modes = modes.withColumnRenamed("_dt", "_m_dt")
+        keys = live.join(small_side(modes), F.col("_dt").eqNullSafe(F.col("_m_dt")), "left").select(
+            F.col("_dt").alias(SHARD),
+            (F.lit(None).cast("bigint") if whole else F.col(RANGE)).alias("region"),
+            F.coalesce("as_numbers", F.lit(False)).alias("as_numbers"),
+            "pk",
+        )
+        cuts = cut_points(keys, target_rows)
+        if whole:
+            first = F.when(F.col("piece") > 0, F.col("first_pk"))
+            new = cuts.select(SHARD, "as_numbers", first.alias("first_pk"), F.col("piece").alias("range"))
+            kept = known.where(~F.coalesce(shard_filter(sorted({dt for dt, _ in parts}, key=str)), F.lit(False)))
+        else:
+            # The first piece keeps its range and lower end; further pieces get new numbers.
+            last = known.groupBy(F.col(SHARD).alias("_l_dt")).agg(F.max("range").alias("_last"))
+            further = cuts.where(F.col("piece") > 0).join(small_side(last), F.col(SHARD).eqNullSafe(F.col("_l_dt")))
+            nth = F.row_number().over(Window.partitionBy(SHARD).orderBy("region", "piece"))
+            new = further.select(SHARD, "as_numbers", "first_pk", (F.col("_last") + nth).alias("range"))
+            kept = known
+        path = new_run_dir(self.spark, "bounds")
+        kept.unionByName(new).write.parquet(path)
+        new_bounds = self.spark.read.schema(BOUNDS_SCHEMA).parquet(path)
+        self._replace_partitions(db, tbl, with_range(rows, new_bounds), replaced=parts if whole else None, bounds=new_bounds)
+
+    def key_ranges(self, db: str, tbl: str) -> DataFrame:
+        """Live rows and ranges of each ``dt``: ``dt, n_rows, ranges`` with ``min_pk, max_pk, n_rows`` in key order."""
+        bounds = self.read_bounds(db, tbl)
+        modes = bounds.groupBy(F.col(SHARD).alias("_dt")).agg(F.first("as_numbers").alias("as_numbers"))
+        live = self.read_stored(db, tbl).where(~F.col("_deleted")).select(SHARD, RANGE, "_pk")
+        live = live.join(small_side(modes), F.col(SHARD).eqNullSafe(F.col("_dt")), "left")
+        key = order_key(F.col("_pk"), F.col("as_numbers"))
+        per_range = live.groupBy(SHARD, RANGE).agg(F.min(key).alias("low"), F.max(key).alias("high"), F.count(F.lit(1)).alias("n"))
+        listed = F.transform(
+            F.array_sort(F.collect_list(F.struct("low", "high", "n"))),
+            lambda r: F.struct(r["low"]["text"].alias("min_pk"), r["high"]["text"].alias("max_pk"), r["n"].alias("n_rows")),
+        )
+        return per_range.groupBy(SHARD).agg(F.sum("n").alias("n_rows"), listed.alias("ranges"))
+
     # -- maintenance ---------------------------------------------------------
+    def purge_tombstones(self, db: str, tbl: str, keep_from: int) -> None:
+        """Remove tombstones of rows deleted before ``keep_from`` (ms); everything else stays.
+
+        Only partitions that hold such tombstones are rewritten; those that held nothing else
+        end up empty.  A change older than ``keep_from`` that first arrives afterwards is applied.
+        """
+        self.fold_pending(db, tbl)
+        stored = self.read_stored(db, tbl)
+        if stored is None:
+            return
+        old = F.col("_deleted") & (F.col("_ts") < F.lit(int(keep_from)))
+        parts = self.touched_parts(stored.where(old))
+        if parts:
+            self._replace_partitions(db, tbl, stored.where(parts_filter(parts)).where(~old), replaced=parts)
+
     def compact(self, db: str, tbl: str, num_files: int = 16, dt: str | None = None, only_dt: bool = False) -> None:
         """Rewrite a replica (or one ``dt`` partition) into at most ``num_files`` files per ``dt``.
 
