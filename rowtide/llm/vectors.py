@@ -14,23 +14,52 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def usable_vectors(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
+def usable_vectors(rows: DataFrame, id_col: str, vector_col: str, carry: tuple[str, ...] = ()) -> DataFrame:
     """``id, vector`` of the rows whose vector is complete and finite, as doubles.
 
     Vectors of another length than most have nothing to be compared with and are left
-    out.  Of rows that repeat an id, the smallest vector stands for it.
+    out.  Of rows that repeat an id, the smallest vector stands for it, with its columns ``carry``.
     """
     numbers = F.col(vector_col).cast("array<double>")
     finite = F.forall(numbers, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     whole = rows.where(F.col(id_col).isNotNull() & (F.size(numbers) > 0) & finite).select(
-        F.col(id_col).cast("long").alias("id"), numbers.alias("vector")
+        F.col(id_col).cast("long").alias("id"), numbers.alias("vector"), *carry
     )
     usual = whole.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
     if usual:
         whole = whole.where(F.size("vector") == usual.length)
+    if carry:
+        return whole.groupBy("id").agg(F.min(F.struct("vector", *carry)).alias("least")).select("id", "least.*")
     return whole.groupBy("id").agg(F.min("vector").alias("vector"))
 
 
+def whole_steps(vector: Column | str, steps: int) -> Column:
+    """Each component in whole ``steps`` of one, rounded down, still as doubles."""
+
+    def down(x: Column) -> Column:
+        # Beyond 2**52 every double is whole, and may be too large for an integer.
+        return F.when(F.abs(x * steps) < 2.0**52, F.floor(x * steps).cast("double")).otherwise(x * steps)
+
+    return F.transform(vector, down)
+
+
+def exact_products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Inner products of rows that hold whole numbers, exactly, as 64-bit integers.
+
+    Raises ``OverflowError`` if one does not fit.
+    """
+    largest = float(np.abs(a).max(initial=0)) * float(np.abs(b).max(initial=0)) * a.shape[1]
+    if largest < 2**53:
+        return (a.astype(np.float64) @ b.astype(np.float64).T).astype(np.int64)
+    if largest < 2**62:
+        return a.astype(np.int64) @ b.astype(np.int64).T
+    whole = np.vectorize(int, otypes=[object])
+    products = whole(a) @ whole(b).T
+    if max(map(abs, products.ravel()), default=0) >= 2**63:
+        raise OverflowError("an inner product does not fit into 64 bits; scale the vectors down")
+    return products.astype(np.int64)
+
+
 def matrix(batch: pa.RecordBatch, column: str = "vector") -> np.ndarray:
     """The vectors of a batch as rows of a matrix."""
     lists = batch.column(column)
@@ -81,20 +110,20 @@ def unpack(ids: pa.Scalar, vectors: pa.Scalar, dtype: str) -> tuple[np.ndarray,
     return numbers, np.frombuffer(vectors.as_buffer(), dtype).reshape(len(numbers), -1)
 
 
-def best_of_block(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+def best_of_block(scores: np.ndarray, k: int, least: float | int = -np.inf) -> tuple[np.ndarray, np.ndarray]:
     """Row and column numbers of the ``k`` best in each row of ``scores`` (all, if fewer).
 
-    Columns stand in order of id; of equal scores the first ones are taken.  Entries of
-    minus infinity take no part.
+    Columns stand in order of id; of equal scores the first ones are taken.  Entries equal to
+    ``least`` take no part.
     """
     if scores.shape[1] <= k:
-        return np.nonzero(scores > -np.inf)
+        return np.nonzero(scores > least)
     edge = np.partition(scores, scores.shape[1] - k, axis=1)[:, scores.shape[1] - k, None]
     above, level = scores > edge, scores == edge
     room = k - above.sum(axis=1, keepdims=True)
     crowded = np.flatnonzero(level.sum(axis=1) > room[:, 0])
     level[crowded] &= np.cumsum(level[crowded], axis=1) <= room[crowded]
-    return np.nonzero((above | level) & (scores > -np.inf))
+    return np.nonzero((above | level) & (scores > least))
 
 
 def ranked(found: DataFrame, k: int, score: Column) -> DataFrame:
