@@ -102,11 +102,11 @@ def _starts(ids: pa.Array) -> np.ndarray:
     return np.concatenate([[True], (known[1:] != known[:-1]) | (value[1:] != value[:-1])])
 
 
-def format_conversations(turns: DataFrame) -> DataFrame:
+def format_conversations(turns: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
     """Format ``conv_id, turn, role, text`` rows: ``conv_id, part, formatted, n_turns, loss``.
 
     ``loss`` lists the byte spans of ``formatted`` that hold assistant texts.  Each conversation is
-    one row with ``part`` 0.  One with more than ``PART_BYTES`` of text comes in several rows whose
+    one row with ``part`` 0.  One with more than ``part_bytes`` of text comes in several rows whose
     ascending ``part`` gives their order.  Turns stand by ``turn`` (null first), equal ones by
     role and text, and repeated rows are kept.  Null texts and roles count as empty.
     Other columns are ignored; no turns give no rows.
@@ -116,7 +116,7 @@ def format_conversations(turns: DataFrame) -> DataFrame:
         F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"),
     )
     size = F.sum(F.octet_length("text") + F.octet_length("role"))
-    long_ones = turns.groupBy(F.col("conv_id").alias("_id")).agg(size.alias("size")).where(F.col("size") > PART_BYTES)
+    long_ones = turns.groupBy(F.col("conv_id").alias("_id")).agg(size.alias("size")).where(F.col("size") > part_bytes)
     rows = turns.join(small_side(long_ones.select("_id", F.lit(True).alias("long"))), F.col("conv_id").eqNullSafe(F.col("_id")), "left")
     rows = rows.select("conv_id", F.coalesce("long", F.lit(False)).alias("long"), "turn", "role", "text")
     # Ranges end between conversations, and inside only the long ones.
@@ -127,11 +127,11 @@ def format_conversations(turns: DataFrame) -> DataFrame:
         held: pa.Table | None = None
         parts = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for piece in _slices(batch):
+            for piece in _slices(batch, 4 * part_bytes):
                 turns = piece if held is None else pa.concat_tables([held, piece]).combine_chunks()
                 # The last conversation may go on; a long one is written as far as it has come.
                 last = int(np.flatnonzero(_starts(turns["conv_id"].combine_chunks()))[-1])
-                grown = turns["long"][last].as_py() and _text_bytes(turns.slice(last)).sum() > PART_BYTES
+                grown = turns["long"][last].as_py() and _text_bytes(turns.slice(last)).sum() > part_bytes
                 done = turns.num_rows if grown else last
                 if done:
                     yield _format(turns.slice(0, done), parts)
@@ -147,12 +147,12 @@ def _text_bytes(turns: pa.Table) -> np.ndarray:
     return np.asarray(pc.binary_length(turns["text"])).astype(np.int64)
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[pa.Table]:
-    """The turns of a batch in pieces of a few megabytes of text, to bound the copying index."""
+def _slices(batch: pa.RecordBatch, size: int) -> Iterator[pa.Table]:
+    """The turns of a batch in pieces of about ``size`` bytes of text, to bound the copying index."""
     turns = pa.Table.from_batches([batch])
     if not turns.num_rows:
         return
-    step = np.cumsum(_text_bytes(turns)) // (4 * PART_BYTES)
+    step = np.cumsum(_text_bytes(turns)) // size
     edges = [0, *(np.flatnonzero(np.diff(step)) + 1).tolist(), turns.num_rows]
     yield from (turns.slice(a, b - a) for a, b in zip(edges, edges[1:]))
 
@@ -198,6 +198,12 @@ def digest_conversations(formatted: DataFrame) -> DataFrame:
             _, n_turns, turns, loss_chars, loss, chars = current
             return current[0], n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), chars
 
+        def table(rows: list[tuple]) -> pa.RecordBatch:
+            columns = zip(schema.split(", "), zip(*rows), strict=True)
+            return pa.RecordBatch.from_pydict({
+                field.split()[0]: pa.array(values, pa.int64() if field.endswith("long") else pa.string()) for field, values in columns
+            })
+
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 for row in batch.slice(start, 500).to_pylist():
@@ -213,13 +219,12 @@ def digest_conversations(formatted: DataFrame) -> DataFrame:
                         current[4].update(text.encode("utf-8", "surrogatepass"))
                     current[5] += len(row["formatted"])
                 if found:
-                    yield pa.RecordBatch.from_pydict(dict(zip(names, zip(*found), strict=True)))
+                    yield table(found)
                     found = []
         if current is not None:
-            yield pa.RecordBatch.from_pydict(dict(zip(names, zip(*[result()]), strict=True)))
+            yield table([result()])
 
     schema = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
-    names = [field.split()[0] for field in schema.split(", ")]
     whole = formatted.where("part = 0").mapInArrow(run, schema)
     # Only the parts of long conversations have to meet.  Digests take them in order, one at a time.
     parts = formatted.where("part > 0").repartition("conv_id").sortWithinPartitions("conv_id", "part")

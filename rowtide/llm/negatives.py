@@ -33,9 +33,8 @@ NO_SCORE = np.iinfo(np.int64).min
 
 
 def directions(length: int) -> np.ndarray:
-    """Reference directions: orthogonal as far as there is room, and the same for every run."""
-    drawn = np.random.default_rng(12).standard_normal((length, max(length, DIRECTIONS)))
-    return np.linalg.qr(drawn)[0].T[:DIRECTIONS]
+    """Orthogonal reference directions, the same for every run: as many as there is room for."""
+    return np.linalg.qr(np.random.default_rng(12).standard_normal((length, length)))[0].T[:DIRECTIONS]
 
 
 def angles(vectors: np.ndarray, references: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -70,7 +69,7 @@ def _stored(rows: DataFrame) -> DataFrame:
             if batch.num_rows:
                 norms, found = angles(matrix(batch), references)
                 nearest = found.argmin(axis=1)
-                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(found) + 1, dtype=np.int32) * DIRECTIONS), pa.array(found.ravel()))
+                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(found) + 1, dtype=np.int32) * len(references)), pa.array(found.ravel()))
                 extra = [pa.array(norms), lists, pa.array(nearest, pa.int32()), pa.array(found[np.arange(len(found)), nearest])]
                 yield pa.RecordBatch.from_arrays([*batch.columns, *extra], names=[*batch.schema.names, "norm", "angles", "nearest", "angle"])
 
