@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import ctypes
 import re
 import zlib
 from collections.abc import Callable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +41,32 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def carrying_extra_columns(stage: Stage) -> Stage:
+    """A stage that never sees columns beyond those of documents, whatever their names.
+
+    They travel beside each row in one struct.  Where the stage adds a column of the same name,
+    that one counts.
+    """
+
+    @wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        extra = [c for c in docs.columns if c not in DOCUMENT_COLUMNS]
+        if not extra:
+            return stage(spark, docs, sf_dir)
+        own = [c for c in docs.columns if c in DOCUMENT_COLUMNS]
+        done = stage(spark, docs.select(*own, F.struct(*extra).alias("_extra")), sf_dir)
+        added = [c for c in done.columns if c not in own and c != "_extra"]
+        left = [c for c in docs.columns if c not in added and (c in extra or c in done.columns)]
+        return done.select(*[F.col(f"_extra.`{c}`") if c in extra else F.col(c) for c in left], *added)
+
+    return run
+
+
 def with_row_keys(df: DataFrame, purpose: str) -> DataFrame:
     """``df``, written with a number of its own for each row in the column ``ROW_KEY``.
 
@@ -47,6 +75,40 @@ def with_row_keys(df: DataFrame, purpose: str) -> DataFrame:
     return materialize(df.withColumn(ROW_KEY, F.monotonically_increasing_id()), purpose)
 
 
+_kept: dict[tuple, object] = {}
+
+
+def kept_in_worker(key: tuple, build: Callable[[], object]) -> object:
+    """An object that the next task of this Python worker finds again, such as a filled memory.
+
+    A worker keeps one at a time, so what one stage needs never adds up with the next.
+    """
+    if key not in _kept:
+        _kept.clear()
+        release_memory()
+        _kept[key] = build()
+    return _kept[key]
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system: Python workers outlive their tasks."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
+def map_in_arrow(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema) -> DataFrame:
+    """``mapInArrow`` whose tasks leave no freed memory behind in their worker."""
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from run(batches)
+        finally:
+            release_memory()
+
+    return df.mapInArrow(task, schema)
+
+
 def map_batches(df: DataFrame, work: Callable[[pa.RecordBatch], dict | None], schema: str) -> DataFrame:
     """Apply ``work`` to every Arrow batch; it returns the output columns by name."""
 
@@ -55,7 +117,7 @@ def map_batches(df: DataFrame, work: Callable[[pa.RecordBatch], dict | None], sc
             if batch.num_rows and (columns := work(batch)) is not None:
                 yield pa.RecordBatch.from_pydict(columns)
 
-    return df.mapInArrow(run, schema)
+    return map_in_arrow(df, run, schema)
 
 
 def id_hash(column: Column) -> Column:

@@ -74,7 +74,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     never finds the vector with its own id, and ties go to the smaller id.
     """
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
-    longest = vectors.agg(F.max(length)).first()[0] or 1.0
+    longest, count = vectors.agg(F.max(length), F.count(F.lit(1))).first()
+    longest = longest or 1.0
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -89,15 +90,21 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 
     schema = "id long, vector array<double>, curve long, key long"
     placed = vectors.select("id", "vector").mapInArrow(place, schema)
-    cuts = [i / SEGMENTS for i in range(1, SEGMENTS)]
-    edges = placed.groupBy("curve").agg(F.percentile_approx("key", cuts, 10_000).alias("edges"))
-    edges = {r.curve: r.edges for r in edges.collect()}
-    of_curve = F.element_at(F.create_map(*(F.lit(x) for c, e in edges.items() for x in (c, e))), F.col("curve")) if edges else F.array().cast("array<long>")
+    # Every segment holds more than k vectors, so a query finds k in its own segment alone.
+    segments = max(1, min(SEGMENTS, count // (k + 1)))
+    cuts = [i / segments for i in range(1, segments + 1)]
+    edges = placed.groupBy("curve").agg(F.percentile_approx("key", cuts, 10_000).alias("edges")).collect()
+    # Equal keys make edges coincide; what remains are segments that hold vectors.
+    edges = {r.curve: F.array(*map(F.lit, sorted(set(r.edges) - {max(r.edges)}))).cast("array<long>") for r in edges}
+    of_curve = F.array().cast("array<long>")
+    if edges:
+        of_curve = F.element_at(F.create_map(*(x for c, e in edges.items() for x in (F.lit(c), e))), F.col("curve"))
     segment = F.size(F.filter(of_curve, lambda edge: edge < F.col("key"))).cast("long")
     blocks = pack(placed.withColumn("segment", segment).repartition("curve", "segment"), BLOCK, "<f8", ("curve", "segment"))
 
-    first = F.greatest(F.lit(0), F.least(F.lit(SEGMENTS - WINDOW), segment - WINDOW // 2))
-    window = F.explode(F.sequence(first, first + WINDOW - 1)).alias("segment")
+    last = F.size(of_curve)
+    first = F.greatest(F.lit(0), F.least(last + 1 - WINDOW, segment - WINDOW // 2))
+    window = F.explode(F.sequence(first, F.least(first + WINDOW - 1, last))).alias("segment")
     asked = queries.select("id", "vector").mapInArrow(place, schema).select("id", "vector", "curve", window)
     asked = pack(asked.repartition("curve", "segment"), QUERIES, "<f8", ("curve", "segment"))
     asked = asked.select("curve", "segment", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.llm.common import materialize, read_table
-from rowtide.llm.vectors import best_of_block, map_pairs, pack, ranked, unpack, usable_vectors
+from rowtide.llm.vectors import best_of_block, exact_products, map_pairs, pack, ranked, unpack, usable_vectors, whole_steps
 
 # Documents in a block, in the range of blocks that one task searches at a time, and queries searched together.
 BLOCK, RANGE, QUERIES = 512, 16_384, 1024
@@ -22,22 +22,25 @@ BLOCK, RANGE, QUERIES = 512, 16_384, 1024
 # Ranges are dealt to this many lanes; every lane gets all queries.
 LANES = 64
 
+# Stands for a pair that takes no part.
+NO_SCORE = np.iinfo(np.int64).min
 
-def inner_products(queries: np.ndarray, docs: np.ndarray) -> np.ndarray:
-    """Integer inner products, in floating point where that is exact."""
-    largest = float(np.abs(queries).max(initial=0)) * float(np.abs(docs).max(initial=0)) * queries.shape[1]
-    if largest < 2**53:
-        return queries.astype(np.float64) @ docs.astype(np.float64).T
-    return (queries @ docs.T).astype(np.float64)
+
+def score_bounds(queries: np.ndarray, highest: np.ndarray, lowest: np.ndarray) -> np.ndarray:
+    """What any document of a block can score at most; rounded up where doubles are not exact."""
+    positive, negative = np.maximum(queries, 0), np.minimum(queries, 0)
+    bounds = positive @ highest.T + negative @ lowest.T
+    size = positive @ np.abs(highest).T - negative @ np.abs(lowest).T
+    return np.where(size < 2**53, bounds, bounds + size * 1e-12)
 
 
 def search_range(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, docs: np.ndarray, k: int) -> tuple:
     """``query_id, vec_id, score`` of each query's ``k`` best documents in one range of blocks."""
     starts = np.arange(0, len(ids), BLOCK)
     highest, lowest = np.maximum.reduceat(docs, starts), np.minimum.reduceat(docs, starts)
-    bounds = inner_products(np.maximum(queries, 0), highest) + inner_products(np.minimum(queries, 0), lowest)
+    bounds = score_bounds(queries, highest, lowest)
     order = np.argsort(-bounds, axis=1, kind="stable")
-    best = np.full((len(query_ids), k), -np.inf)
+    best = np.full((len(query_ids), k), NO_SCORE)
     kth = best.min(axis=1)
     found = []
     for turn in range(len(starts)):
@@ -49,9 +52,9 @@ def search_range(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, do
         for b in np.unique(block[open_]):
             rows = np.flatnonzero(open_ & (block == b))
             span = slice(starts[b], starts[b] + BLOCK)
-            scores = inner_products(queries[rows], docs[span])
-            scores[query_ids[rows][:, None] == ids[span][None, :]] = -np.inf
-            row, column = best_of_block(np.where(scores >= kth[rows, None], scores, -np.inf), k)
+            scores = exact_products(queries[rows], docs[span])
+            scores[query_ids[rows][:, None] == ids[span][None, :]] = NO_SCORE
+            row, column = best_of_block(np.where(scores >= kth[rows, None], scores, NO_SCORE), k, NO_SCORE)
             found.append((rows[row], ids[span][column], scores[row, column]))
             best[rows] = np.partition(np.concatenate([best[rows], scores], axis=1), -k, axis=1)[:, -k:]
             kth[rows] = best[rows].min(axis=1)
@@ -61,7 +64,7 @@ def search_range(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, do
     order = np.lexsort((doc, -score, row))
     row, doc, score = row[order], doc[order], score[order]
     place = np.arange(len(row)) - np.searchsorted(row, row)
-    return query_ids[row[place < k]], doc[place < k], score[place < k].astype(np.int64)
+    return query_ids[row[place < k]], doc[place < k], score[place < k]
 
 
 def top_documents(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
@@ -71,14 +74,14 @@ def top_documents(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     document with its own id.  Ties go to the smaller id.  Documents are cut into ranges
     by id, so blocks follow document order.
     """
-    ranges = pack(vectors.repartitionByRange("id").sortWithinPartitions("id"), RANGE, "<i8")
+    ranges = pack(vectors.repartitionByRange("id").sortWithinPartitions("id"), RANGE, "<f8")
     ranges = ranges.withColumn("lane", F.pmod(F.xxhash64("ids"), F.lit(LANES)))
-    asked = pack(queries, QUERIES, "<i8").select(
+    asked = pack(queries, QUERIES, "<f8").select(
         F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(LANES - 1).cast("long"))).alias("lane")
     )
 
     def search(pair: dict) -> tuple:
-        return search_range(*unpack(pair["query_ids"], pair["queries"], "<i8"), *unpack(pair["ids"], pair["vectors"], "<i8"), k)
+        return search_range(*unpack(pair["query_ids"], pair["queries"], "<f8"), *unpack(pair["ids"], pair["vectors"], "<f8"), k)
 
     found = map_pairs(ranges.join(asked, "lane"), search, "query_id long, vec_id long, score long")
     return ranked(found, k, F.col("score")).select("query_id", "rank", "vec_id", "score")
@@ -91,6 +94,5 @@ def best_matches(spark: SparkSession, sf_dir: str, k: int = 20) -> DataFrame:
     or non-finite components take no part.
     """
     rows = usable_vectors(read_table(spark, sf_dir, "embeddings"), "vec_id", "embedding")
-    scaled = F.transform("vector", lambda x: F.floor(x * 64).cast("double"))
-    vectors = materialize(rows.select("id", scaled.alias("vector")), "exact-search")
+    vectors = materialize(rows.select("id", whole_steps("vector", 64).alias("vector")), "exact-search")
     return top_documents(vectors, vectors.where("id % 20 = 0"), k)

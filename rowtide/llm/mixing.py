@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rowtide.llm.common import ROW_KEY, WORD, materialize, read_table, with_row_keys
+from rowtide.llm.common import ROW_KEY, WORD, carrying_extra_columns, materialize, read_table, with_row_keys
 
 BLOCK_WORDS = 128
 SHARD_SLOTS = 100_000
@@ -95,7 +95,7 @@ def word_streams(docs: DataFrame) -> DataFrame:
 
 
 def mix_slots(targets: DataFrame) -> DataFrame:
-    """The mix as slots: ``shard, sid, epoch, block, take``.
+    """The mix as slots: ``shard, slot, sid, epoch, block, take``.
 
     ``take`` is how many of the block's words the slot holds: all of them, except in a
     source's last slot.  Every pass over a source ends with its short last block.
@@ -118,19 +118,25 @@ def mix_slots(targets: DataFrame) -> DataFrame:
     )
     multiplier = F.element_at(F.array(*map(F.lit, PRIMES)), (F.pmod(F.hash("sid"), F.lit(len(PRIMES))) + 1).cast("int"))
     in_pass = F.col("slot") % F.col("blocks")
-    moved = F.pmod(in_pass * F.pmod(multiplier, "full") + F.pmod(F.xxhash64("sid", "epoch"), "full"), F.col("full"))
+    # In decimals, as the product can leave 64 bits.
+    product = in_pass.cast("decimal(19,0)") * multiplier.cast("decimal(10,0)") % F.col("full").cast("decimal(19,0)")
+    moved = (product.cast("long") + F.pmod(F.xxhash64("sid", "epoch"), "full")) % F.col("full")
     block_length = F.when(F.col("block") < F.col("full"), BLOCK_WORDS).otherwise(F.col("source_size") % BLOCK_WORDS)
     words_before = F.col("epoch") * F.col("source_size") + in_pass * BLOCK_WORDS
     return (
         rows.withColumn("epoch", F.expr("slot div blocks"))
         .withColumn("block", F.when(in_pass < F.col("full"), moved).otherwise(F.col("full")))
         .withColumn("take", F.least(block_length, F.col("words") - words_before))
-        .select(F.pmod(F.xxhash64("sid", "slot"), "shards").alias("shard"), "sid", "epoch", "block", "take")
+        .select(F.pmod(F.xxhash64("sid", "slot"), "shards").alias("shard"), "slot", "sid", "epoch", "block", "take")
     )
 
 
 def taken_spans(streams: DataFrame, slots: DataFrame) -> DataFrame:
-    """Words of each document that each slot takes: ``first`` to ``last``, counted in the document."""
+    """The packed mix: for every ``shard, sid, slot`` the words ``first`` to ``last`` of each document in it.
+
+    Slots come out of a few rows that stand for many, so Spark takes them for a small table;
+    they grow with the corpus and are sorted and merged instead of broadcast.
+    """
     last_block = F.expr(f"(start + size - 1) div {BLOCK_WORDS}")
     blocks = F.explode(F.sequence(F.expr(f"start div {BLOCK_WORDS}"), last_block))
     pieces = streams.where("size > 0").select("*", blocks.alias("block"))
@@ -138,8 +144,8 @@ def taken_spans(streams: DataFrame, slots: DataFrame) -> DataFrame:
     first = F.greatest(F.lit(0), opens - F.col("start"))
     end = F.least("size", opens + F.col("take") - F.col("start"))
     return (
-        pieces.join(slots, ["sid", "block"])
-        .select("shard", *streams.columns, "epoch", first.alias("first"), (end - 1).alias("last"))
+        pieces.join(slots.hint("merge"), ["sid", "block"])
+        .select("shard", "slot", *streams.columns, "epoch", first.alias("first"), (end - 1).alias("last"))
         .where("last >= first")
     )
 
@@ -168,6 +174,7 @@ def mixed_words(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+@carrying_extra_columns
 def mix_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The mix as documents: one row for each pass that takes words of a document.
 
@@ -186,7 +193,9 @@ def mix_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     )
     whole = "aggregate(taken.spans, 0L, (n, s) -> n + s.last - s.first + 1) = taken.size"
     words = "regexp_extract_all(text, '[\\\\x20\\\\x09-\\\\x0D]*[^\\\\x20\\\\x09-\\\\x0D]+', 0)"
-    cut = f"concat_ws('', flatten(transform(taken.spans, s -> slice({words}, int(s.first + 1), int(s.last - s.first + 1)))))"
+    # As an argument the list of words is made once for all spans.
+    spans = "flatten(transform(taken.spans, s -> slice(w, int(s.first + 1), int(s.last - s.first + 1))))"
+    cut = f"concat_ws('', transform(array({words}), w -> concat_ws('', {spans})))"
     mixed = (
         keyed.join(passes, ROW_KEY)
         .withColumn("taken", F.explode("passes"))

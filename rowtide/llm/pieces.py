@@ -14,7 +14,6 @@ import re
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -23,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
-from rowtide.llm.common import read_table
+from rowtide.llm.common import carrying_extra_columns, kept_in_worker, map_in_arrow, read_table
 
 SPACE = "▁"
 NORMAL, BYTE = 1, 6
@@ -189,12 +188,6 @@ class PieceCodec(dict):
         return b"".join(map(self.raw.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
 
 
-@lru_cache(maxsize=1)
-def _shared_codec(pieces: tuple, scores: tuple, byte_pieces: tuple) -> PieceCodec:
-    """One codec for all tasks of a Python worker, so that each starts with its known chunks."""
-    return PieceCodec(Vocabulary(list(pieces), dict(scores), list(byte_pieces)))
-
-
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> DataFrame:
     """Add ``piece_ids``, ``n_pieces`` and ``decoded`` to every document.
 
@@ -205,7 +198,8 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "t
     at = docs.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _shared_codec(tuple(vocabulary.pieces), tuple(vocabulary.scores.items()), tuple(vocabulary.bytes_))
+        key = ("pieces", tuple(vocabulary.pieces), tuple(vocabulary.scores.items()), tuple(vocabulary.bytes_))
+        codec = kept_in_worker(key, lambda: PieceCodec(vocabulary))
         for whole in batches:
             for start in range(0, whole.num_rows, 1000):
                 batch = whole.slice(start, 1000)
@@ -224,7 +218,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "t
 
     schema = StructType(docs.schema.fields[:])
     schema = schema.add("piece_ids", ArrayType(IntegerType())).add("n_pieces", "integer").add("decoded", "string")
-    return docs.mapInArrow(run, schema)
+    return map_in_arrow(docs, run, schema)
 
 
 def _folder_vocabulary() -> Vocabulary:
@@ -237,6 +231,11 @@ def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     return encode_documents(docs, _folder_vocabulary()).drop("text")
 
 
+@carrying_extra_columns
 def tokenize_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents with their piece ids in place of the text."""
+    """The documents with their piece ids in place of the text.
+
+    Ids follow the best-scoring path.  For a merge-based model they can differ from what its own
+    tokenizer gives, so a model must not be trained on both.
+    """
     return encode_documents(docs, _folder_vocabulary()).drop("text", "decoded")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowtide.llm.common import Adam, WordBuckets, map_batches, read_table, sampled, sigmoid, words_of
+from rowtide.llm.common import Adam, WordBuckets, carrying_extra_columns, kept_in_worker, map_batches, map_in_arrow, read_table, sampled, sigmoid, words_of
 
 FEATURES = 1 << 16
 # A text's words, shapes and repeats each get their own part of the feature space.
@@ -45,7 +45,7 @@ class GradeModel:
 
 def _shape(word: str) -> str:
     """The word with letters and digits reduced to their kind, runs shortened: ``THE!!`` -> ``A!``."""
-    kinds = "".join("A" if c.isupper() else "a" if c.isalpha() else "0" if c.isdigit() else c for c in word[:64])
+    kinds = "".join("A" if c.isupper() else "a" if c.isalpha() else "0" if c.isdigit() else c for c in word)
     return "shape " + re.sub(r"(.)\1+", r"\1", kinds)
 
 
@@ -86,11 +86,8 @@ def fit_grades(rated: DataFrame, grades: int, text_col: str = "text", grade_col:
     """
 
     def features() -> callable:
-        extract = None
-
         def work(batch: pa.RecordBatch) -> dict:
-            nonlocal extract
-            extract = extract or TextFeatures()
+            extract = kept_in_worker(("text features",), TextFeatures)
             pairs = [extract.of(t) for t in batch.column(0).to_pylist()]
             return {
                 "grade": batch.column(1),
@@ -150,8 +147,8 @@ def score_grades(docs: DataFrame, model: GradeModel, text_col: str = "text") ->
     at = docs.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        extract = TextFeatures()
-        for batch in batches:
+        extract = kept_in_worker(("text features",), TextFeatures)
+        for batch in (whole.slice(at, 1000) for whole in batches for at in range(0, whole.num_rows, 1000)):
             pairs = (extract.of(t.as_py()) for t in batch.column(at))
             position = np.fromiter((model.weights[i] @ v for i, v in pairs), np.float64, batch.num_rows)
             tails = model.tails(position)
@@ -160,7 +157,7 @@ def score_grades(docs: DataFrame, model: GradeModel, text_col: str = "text") ->
                 names=[*batch.schema.names, "expected_grade", "keep_probability"],
             )
 
-    return docs.mapInArrow(run, schema)
+    return map_in_arrow(docs, run, schema)
 
 
 def graded_labels(labels: DataFrame) -> DataFrame:
@@ -196,6 +193,7 @@ def grade_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+@carrying_extra_columns
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents whose probability of at least ``KEEP_GRADE`` reaches the threshold."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")

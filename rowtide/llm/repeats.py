@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowtide.llm.anchors import ANCHOR, Anchors, find_anchors
-from rowtide.llm.common import materialize, read_table
+from rowtide.llm.common import carrying_extra_columns, map_in_arrow, materialize, read_table
 
 LENGTH = 100
 
@@ -66,7 +66,7 @@ def wide_anchors(texts: DataFrame, length: int) -> np.ndarray:
                 counted = found.content % SHARE == 0
                 yield pa.RecordBatch.from_pydict({"key": found.key[counted], "content": found.content[counted]})
 
-    counted = texts.select("text").mapInArrow(run, "key long, content long").distinct()
+    counted = map_in_arrow(texts.select("text"), run, "key long, content long").distinct()
     wide = counted.groupBy("key").count().where(F.col("count") > WIDE // SHARE)
     return np.sort(wide.select("key").toArrow().column(0).to_numpy())
 
@@ -132,7 +132,7 @@ def anchor_runs(texts: DataFrame, length: int, wide: np.ndarray) -> DataFrame:
             part[4:7] = [c.cast(pa.int32()) for c in part[4:7]]
             yield pa.RecordBatch.from_arrays(part, names=[c.split()[0] for c in RUN.split(", ")])
 
-    return texts.select("doc_id", "text_id", "text").mapInArrow(run, RUN)
+    return map_in_arrow(texts.select("doc_id", "text_id", "text"), run, RUN)
 
 
 def shared_runs(runs: DataFrame) -> DataFrame:
@@ -252,7 +252,7 @@ def repeated_spans(segments: DataFrame, length: int) -> DataFrame:
         if held:
             yield compare(held)
 
-    return segments.select(columns).repartition("key").sortWithinPartitions("key").mapInArrow(run, SPAN)
+    return map_in_arrow(segments.select(columns).repartition("key").sortWithinPartitions("key"), run, SPAN)
 
 
 def _cut_segments(length: int):
@@ -332,9 +332,10 @@ def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     docs = with_repeats(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "repeats").mapInArrow(run, schema)
+    return map_in_arrow(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "repeats"), run, schema)
 
 
+@carrying_extra_columns
 def remove_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents without the passages that repeat earlier text.
 
@@ -371,4 +372,4 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
             del columns[spans_at]
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    return marked.mapInArrow(run, docs.schema)
+    return map_in_arrow(marked, run, docs.schema)

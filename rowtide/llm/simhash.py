@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowtide.llm.common import ASCII_LOWER, ROW_KEY, materialize, read_table, with_row_keys, words_of
+from rowtide.llm.common import ASCII_LOWER, ROW_KEY, carrying_extra_columns, map_in_arrow, materialize, read_table, with_row_keys, words_of
 from rowtide.llm.graph import connected_components
 
 SHINGLE_WORDS = 3
@@ -56,7 +56,7 @@ def with_fingerprints(docs: DataFrame, text_col: str = "text", shingle_words: in
                 [*batch.columns, pa.array(prints.view(np.int64))], names=[*batch.schema.names, "simhash"]
             )
 
-    return docs.mapInArrow(run, StructType(docs.schema.fields[:]).add("simhash", "long"))
+    return map_in_arrow(docs, run, StructType(docs.schema.fields[:]).add("simhash", "long"))
 
 
 def close_pairs(prints: DataFrame, max_bits: int = MAX_BITS, blocks: int = BLOCKS) -> DataFrame:
@@ -116,6 +116,7 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+@carrying_extra_columns
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents without their near-duplicates: exactly one row of each group stays.
 

@@ -33,7 +33,8 @@ FIT_DOCUMENTS = 10_000
 EPOCHS = 150
 
 # A sentence ends at a full stop, question or exclamation mark before white space, or at a line end.
-SENTENCE = re.compile(r"[^\n]+?(?:[.!?]+(?=\s)|\n|$)")
+# Only the last mark of a run is looked at, so that long runs take no longer than other text.
+SENTENCE = re.compile(r"[^\n]+?(?:[.!?](?=\s)|\n|$)")
 INNER_WORD = re.compile(r"[^\W_]+")
 
 OFFENDING = ArrayType(StructType().add("start", "integer").add("length", "integer").add("score", "double"))

@@ -14,17 +14,20 @@ HOST = r"(?i)^\s*(?:[a-z][a-z0-9+.\-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 PATH = r"(?i)^\s*(?:[a-z][a-z0-9+.\-]*:)?//[^/?#]*(/[^?#]*)"
 
 
-def url_keys(url: Column) -> Column:
+def url_keys(url: Column, deepest: int | None = None) -> Column:
     """Every list key that covers a URL, most specific first.
 
+    ``deepest`` is the most path steps that any key of the list has.
+
     These are the host with each leading part of the path, then the host and its parent
     domains: ``a.b.com/x/y``, ``a.b.com/x``, ``a.b.com``, ``b.com``, ``com``.
     """
     host = F.lower(F.regexp_replace(F.regexp_extract(url, HOST, 1), r"\.+$", ""))
     steps = F.filter(F.split(F.regexp_extract(url, PATH, 1), "/"), lambda s: s != "")
+    depth = F.size(steps) if deepest is None else F.least(F.size(steps), F.lit(deepest))
     labels = F.split(host, r"\.")
     paths = F.transform(
-        F.when(F.size(steps) > 0, F.sequence(F.size(steps), F.lit(1), F.lit(-1))).otherwise(F.array().cast("array<int>")),
+        F.when(depth > 0, F.sequence(depth, F.lit(1), F.lit(-1))).otherwise(F.array().cast("array<int>")),
         lambda n: F.concat(host, F.lit("/"), F.array_join(F.slice(steps, F.lit(1), n), "/")),
     )
     domains = F.transform(
@@ -69,8 +72,9 @@ def judge_captures(captures: DataFrame, entries: DataFrame, url_col: str = "url"
     captures = captures.drop("blocked", "matched_key", "listed_since")
     day = F.to_date(F.col(fetched_col))
     visits = captures.select(F.col(url_col).alias("visit_url"), day.alias("visit_day")).dropna().distinct()
-    keys = visits.select("visit_url", "visit_day", F.posexplode(url_keys(F.col("visit_url"))).alias("place", "key"))
     lists = entry_intervals(entries)
+    deepest = lists.agg(F.max(F.size(F.split("key", "/")) - 1)).first()[0] or 0
+    keys = visits.select("visit_url", "visit_day", F.posexplode(url_keys(F.col("visit_url"), deepest)).alias("place", "key"))
     in_force = (F.col("visit_day") >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col("visit_day") < F.col("valid_to")))
     judged = (
         keys.join(lists, (keys["key"] == lists["key"]) & in_force)
