@@ -67,6 +67,14 @@ def carrying_extra_columns(stage: Stage) -> Stage:
     return run
 
 
+def drop_finished_shuffles(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files of results that nothing refers to any more.
+
+    It does so when the JVM collects garbage, which an idle driver may not do for half an hour.
+    """
+    spark._jvm.System.gc()
+
+
 def with_row_keys(df: DataFrame, purpose: str) -> DataFrame:
     """``df``, written with a number of its own for each row in the column ``ROW_KEY``.
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowtide.llm.anchors import ANCHOR, Anchors, find_anchors
-from rowtide.llm.common import carrying_extra_columns, map_in_arrow, materialize, read_table
+from rowtide.llm.common import carrying_extra_columns, drop_finished_shuffles, map_in_arrow, materialize, read_table
 
 LENGTH = 100
 
@@ -288,7 +288,10 @@ def with_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     texts = docs.where("doc_id is not null and text is not null").select(
         F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_id"), "text"
     )
+    # Texts are shuffled next, so what led to them and to the runs should not fill the disks as well.
+    drop_finished_shuffles(docs.sparkSession)
     runs = materialize(shared_runs(anchor_runs(texts, length, wide_anchors(texts, length))), "repeats")
+    drop_finished_shuffles(docs.sparkSession)
     compared = runs.where("not covered").groupBy("doc_id", "text_id").agg(F.collect_list(F.struct("key", "start", "count", "offset")).alias("runs"))
     segments = texts.join(compared, ["doc_id", "text_id"]).mapInArrow(
         _cut_segments(length), "key long, doc_id long, text_id long, start int, count int, offset int, bytes binary"
