@@ -71,7 +71,9 @@ def drop_finished_shuffles(spark: SparkSession) -> None:
     """Have Spark delete the shuffle files of results that nothing refers to any more.
 
     It does so when the JVM collects garbage, which an idle driver may not do for half an hour.
+    The last query counts as referred to until another has run, so a tiny one goes first.
     """
+    spark.range(8).repartition(2).count()
     spark._jvm.System.gc()
 
 
