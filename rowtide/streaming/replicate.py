@@ -19,6 +19,8 @@ import hashlib
 import uuid
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from operator import or_
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
@@ -43,6 +45,7 @@ from rowtide.session import is_complete, spread
 from rowtide.tables.replica import ReplicaStore
 
 CHANGELOG_COLUMNS = ["partition", "offset", "pos", "db", "tbl", "dt", "op", "pk", "ts"]
+NOTE_SCHEMA = "partition int, first bigint, last bigint, run string, batch_id bigint"
 POSITION_SCHEMA = "partition int, offset bigint, pos int, run string, batch_id bigint"
 
 
@@ -54,16 +57,26 @@ def run_name(checkpoint: str | None = None) -> str:
 def unseen(rows: DataFrame, path: str, run: str, batch_id: int) -> DataFrame:
     """``rows`` without the topic positions that other batches already wrote under ``path``.
 
-    Transport may deliver a record again in any later batch.  Only offsets in the range of
-    this batch are looked up.
+    Transport may deliver a record again in any later batch.  Each batch notes, before it
+    writes, which offsets it has of every topic partition.  Only batches whose notes meet those of
+    this one are looked through, which are none unless something came twice.
     """
-    bounds = rows.agg(F.min("offset"), F.max("offset")).first()
+    spark, notes = rows.sparkSession, f"{path}_offsets"
+    spans = rows.groupBy("partition").agg(F.min("offset").alias("first"), F.max("offset").alias("last")).collect()
+    if not spans:
+        return rows
+    own = spark.createDataFrame(spans, "partition int, first bigint, last bigint").coalesce(1)
+    own.write.mode("overwrite").parquet(f"{notes}/run={run}/batch_id={int(batch_id)}")
+    meets = [(F.col("partition") == s["partition"]) & (F.col("first") <= s["last"]) & (F.col("last") >= s["first"]) for s in spans]
+    others = ~((F.col("run") == run) & (F.col("batch_id") == batch_id))
+    noted = spark.read.schema(NOTE_SCHEMA).parquet(notes).where(others & reduce(or_, meets))
+    met = [(F.col("run") == r["run"]) & (F.col("batch_id") == r["batch_id"]) for r in noted.select("run", "batch_id").distinct().collect()]
+    if not met:
+        return rows
     try:
-        written = rows.sparkSession.read.schema(POSITION_SCHEMA).parquet(path)
+        written = spark.read.schema(POSITION_SCHEMA).parquet(path).where(reduce(or_, met))
     except AnalysisException:
         return rows
-    own = (F.col("run") == run) & (F.col("batch_id") == batch_id)
-    written = written.where(F.col("offset").between(bounds[0], bounds[1]) & ~own)
     same = [rows[c].eqNullSafe(written[c]) for c in ("partition", "offset", "pos")]
     return rows.join(written, same[0] & same[1] & same[2], "left_anti")
 

@@ -262,8 +262,18 @@ class ReplicaStore:
         if side is None:
             return base
         cols = payload_columns(side)
-        both = align(side, cols) if base is None else align(base, cols).unionByName(align(side, cols))
-        return self._newest(both)
+        side = align(side, cols)
+        if base is None:
+            return self._newest(side)
+        base = align(base, cols)
+        changed = side.select(F.col("_pk").alias("_c_pk"), F.col(SHARD).alias("_c_dt")).distinct()
+        keys = small_side(changed)
+        if keys is changed:
+            return self._newest(base.unionByName(side))
+        # Few rows have changes waiting: only these meet them, and the others stay where they are.
+        same = (F.col("_pk") == F.col("_c_pk")) & F.col(SHARD).eqNullSafe(F.col("_c_dt"))
+        waiting = base.join(keys, same, "left_semi").unionByName(side)
+        return base.join(keys, same, "left_anti").unionByName(self._newest(waiting))
 
     def read_tombstones(self, db: str, tbl: str) -> DataFrame | None:
         """Deleted rows that the replica remembers: ``db, tbl, dt, pk, deleted_ts``."""
@@ -713,7 +723,8 @@ class ReplicaStore:
         The key ranges of a ``dt`` share the files: rows are spread over hash buckets of the
         key within each range, so the partition is written by several tasks.  A range
         needs a file of its own, so a ``dt`` with more ranges than ``num_files`` gets one file
-        for each.  Rows are unchanged, so the change log gets nothing; the rewrite is
+        for each.  A ``dt`` that has no more files than that is left alone, so compacting again
+        rewrites nothing.  Rows are unchanged, so the change log gets nothing; the rewrite is
         recorded with ``data_change = false``.
         """
         self.fold_pending(db, tbl)
@@ -721,7 +732,14 @@ class ReplicaStore:
         if stored is None:
             return
         rows = stored.where(shard_filter([dt])) if only_dt else stored
-        ranges = rows.select(SHARD, RANGE).distinct().groupBy(SHARD).agg(F.count(F.lit(1)).alias("_ranges"))
+        files = rows.select(SHARD, RANGE, F.col("_metadata.file_path").alias("_file")).distinct()
+        counts = files.groupBy(SHARD, RANGE).agg(F.count(F.lit(1)).alias("_files")).groupBy(SHARD)
+        ranges = counts.agg(F.count(F.lit(1)).alias("_ranges"), F.sum("_files").alias("_files"))
+        crowded = ranges.where(F.col("_files") > F.greatest("_ranges", F.lit(int(num_files))))
+        dts = [r[SHARD] for r in crowded.select(SHARD).collect()]
+        if not dts:
+            return
+        rows, ranges = rows.where(shard_filter(dts)), ranges.where(shard_filter(dts))
         share = F.greatest(F.lit(1), F.floor(F.lit(int(num_files)) / F.col("_ranges")))
         bucket = F.pmod(F.xxhash64("_pk"), share)
         cols = stored.columns

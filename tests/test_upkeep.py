@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.types import strictly_typed
 from rowtide.operators.ordering import numbered
-from rowtide.plans import replication, schema, state, tables, topic, upkeep
+from rowtide.plans import incidents, replication, schema, state, tables, topic, upkeep
 from rowtide.sources.topic import RECORD_COLUMNS, read_topic_window
 from rowtide.streaming import repair
 from rowtide.streaming.replicate import read_all_live, replicate_batch
@@ -28,6 +28,8 @@ CASES = [
     (topic.read_topic_window, topic.READ_TOPIC_WINDOW_SQL),
     (state.order_status_flow, state.ORDER_STATUS_FLOW_SQL),
     (state.lost_change_audit, state.LOST_CHANGE_AUDIT_SQL),
+    (incidents.undo_changes, incidents.UNDO_CHANGES_SQL),
+    (incidents.snapshot_handover_check, incidents.SNAPSHOT_HANDOVER_CHECK_SQL),
     (upkeep.purge_tombstones, upkeep.PURGE_TOMBSTONES_SQL),
     (upkeep.replay_rejects, upkeep.REPLAY_REJECTS_SQL),
     (replication.replicate_folded_databases, replication.REPLICATE_FOLDED_DATABASES_SQL),
