@@ -18,7 +18,7 @@ from rowtide.plans.reference_sql import ACCEPTED_CTE, FOLDED_LATEST_CTE, KEYED_R
 from rowtide.session import new_run_dir
 from rowtide.sources.snapshot import SEED_TS, snapshot_changes
 from rowtide.sources.topic import RECORD_SCHEMA, read_topic_stream, single_file_glob
-from rowtide.streaming import minute_counts
+from rowtide.streaming import group_totals, minute_counts
 from rowtide.streaming.replicate import apply_batch, read_all_live, read_changelog, replicate_batch, start_replication
 from rowtide.tables.replica import ReplicaStore
 
@@ -313,6 +313,17 @@ def changes_per_minute_stream(spark: SparkSession, folder: str) -> DataFrame:
     return minute_counts.read_totals(spark, root)
 
 
+def stock_totals_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Items, quantity and reserved quantity per warehouse, kept current by a stream.
+
+    Items that move to another warehouse or disappear leave the totals of the old one.
+    """
+    root, what = new_run_dir(spark, "stock-totals"), (("inv", "stock"), "warehouse_id", ["qty", "reserved"])
+    source, settings = topic_stream(spark, folder), tables.settings(spark, folder)
+    group_totals.start_group_totals(source, settings, root, f"{root}/_checkpoint", *what, {"availableNow": True}).awaitTermination()
+    return group_totals.read_group_totals(spark, root, *what).withColumnRenamed("n_rows", "n_items")
+
+
 def evolve_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Orders replicas' ``note`` column, added mid-stream; older rows read null."""
     store = new_store(spark, "evolve")
@@ -500,6 +511,18 @@ FROM accepted GROUP BY ALL
 """,
 )
 
+STOCK_TOTALS_STREAM_SQL = with_ctes(
+    LATEST_CTE,
+    r"""
+SELECT row['warehouse_id'] AS warehouse_id, count(*) AS n_items,
+       CAST(coalesce(sum(CASE WHEN regexp_matches(row['qty'], '^-?[0-9]+\z') THEN TRY_CAST(row['qty'] AS BIGINT) END), 0)
+            AS DECIMAL(38,0)) AS qty,
+       CAST(coalesce(sum(CASE WHEN regexp_matches(row['reserved'], '^-?[0-9]+\z') THEN TRY_CAST(row['reserved'] AS BIGINT) END), 0)
+            AS DECIMAL(38,0)) AS reserved
+FROM live WHERE db = 'inv' AND tbl = 'stock' GROUP BY ALL
+""",
+)
+
 _SEEDED_CTE = ACCEPTED_CTE + r""",
 seeded AS (
   SELECT source_db AS db,

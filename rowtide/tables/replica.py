@@ -237,6 +237,15 @@ class ReplicaStore:
             return None
         return self._read_declared(self.table_path(db, tbl), layout[1])
 
+    def read_touched(self, db: str, tbl: str, keys: DataFrame, columns: list[str]) -> DataFrame:
+        """Stored rows of the key ranges that ``keys`` (``pk, dt``) fall into, with ``columns`` as payload."""
+        layout = self.read_layout(db, tbl)
+        stored = None if layout is None else self._read_declared(self.table_path(db, tbl), layout[1])
+        if stored is None:
+            return self.spark.createDataFrame([], self.stored_schema(columns))
+        places = keys.select(F.col("pk").alias("_pk"), F.col("dt").alias(SHARD), range_index(F.col("pk"), layout[0]).alias(RANGE))
+        return align(stored.where(parts_filter(self.touched_parts(self._placed(db, tbl, places)))), columns)
+
     def _read_side_batches(self, db: str, tbl: str) -> DataFrame | None:
         layout = self.read_layout(db, tbl)
         if layout is None:

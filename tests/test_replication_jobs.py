@@ -11,7 +11,7 @@ JOBS = [
     "apply_changes", "apply_delete", "apply_insert", "changes_per_minute_stream", "delete_by_key",
     "evolve_schema", "merge_on_read", "orders_daily_revenue", "orders_revenue_by_shard_status", "quarantine_rejects",
     "replay_change_log", "scan_partition", "scan_table", "seed_replica_from_snapshot", "sink_append", "sink_fanout",
-    "sink_partitioned", "strategy_equivalence", "stream_downstream", "stream_replicate", "stream_resume",
+    "sink_partitioned", "stock_totals_stream", "strategy_equivalence", "stream_downstream", "stream_replicate", "stream_resume",
     "update_delete_insert", "update_merge",
 ]
 
