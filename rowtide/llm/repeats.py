@@ -34,6 +34,11 @@ PART = 100_000
 WIDE = 4096
 SHARE = 64
 
+# Such anchors are remembered in a bitmap of this many bits (16 MB), however many there are.
+# An anchor that shares the bit of another is compared by hash too, which finds the same repeats.
+BITS = 1 << 27
+PAGE = 1 << 15
+
 # Runs and windows that are handled at once while texts are read.
 ROWS = 1_000_000
 
@@ -53,10 +58,25 @@ def _joined(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(texts.buffers()[2] or b"", np.uint8)[ends[0] : ends[-1]], ends[1:] - ends[0]
 
 
-def wide_anchors(texts: DataFrame, length: int) -> np.ndarray:
+class WideAnchors:
+    """A bitmap of anchors; only pages with a bit set are kept."""
+
+    def __init__(self, numbers: np.ndarray, pages: list[bytes]):
+        self.page = np.zeros(BITS // PAGE, np.int32)
+        self.page[numbers] = np.arange(1, len(pages) + 1)
+        self.bytes = np.frombuffer(b"".join([bytes(PAGE // 8), *pages]), np.uint8)
+
+    def holds(self, keys: np.ndarray) -> np.ndarray:
+        """Whether each anchor's bit is set."""
+        bit = keys & (len(self.page) * PAGE - 1)
+        found = self.bytes[self.page[bit // PAGE].astype(np.int64) * (PAGE // 8) + bit % PAGE // 8]
+        return (found >> (bit % 8).astype(np.uint8)) & 1 == 1
+
+
+def wide_anchors(texts: DataFrame, length: int) -> WideAnchors:
     """Anchors with more than about ``WIDE`` different surroundings, such as a phrase that most texts hold.
 
-    One in ``SHARE`` surroundings is counted.
+    One in ``SHARE`` surroundings is counted.  Spark builds the bitmap page by page.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,7 +88,10 @@ def wide_anchors(texts: DataFrame, length: int) -> np.ndarray:
 
     counted = map_in_arrow(texts.select("text"), run, "key long, content long").distinct()
     wide = counted.groupBy("key").count().where(F.col("count") > WIDE // SHARE)
-    return np.sort(wide.select("key").toArrow().column(0).to_numpy())
+    bit = wide.select(F.col("key").bitwiseAND(F.lit(BITS - 1)).alias("bit"))
+    pages = bit.groupBy(F.floor(F.col("bit") / F.lit(PAGE)).alias("page")).agg(F.bitmap_construct_agg(F.col("bit") % F.lit(PAGE)).alias("bits"))
+    found = pages.toArrow()
+    return WideAnchors(found.column("page").to_numpy(), found.column("bits").to_pylist())
 
 
 def _split_runs(found: Anchors, split: np.ndarray, data: np.ndarray, begins: np.ndarray, length: int) -> Anchors:
@@ -86,7 +109,7 @@ def _split_runs(found: Anchors, split: np.ndarray, data: np.ndarray, begins: np.
     return out
 
 
-def anchor_runs(texts: DataFrame, length: int, wide: np.ndarray) -> DataFrame:
+def anchor_runs(texts: DataFrame, length: int, wide: WideAnchors) -> DataFrame:
     """All anchors of ``texts(doc_id, text_id, text)``; ``covered`` marks runs that an earlier text of the batch holds too.
 
     Marking copies here means that a text with very many copies sends only one for each batch.
@@ -101,7 +124,7 @@ def anchor_runs(texts: DataFrame, length: int, wide: np.ndarray) -> DataFrame:
             batch = batch.take(np.lexsort([np.asarray(batch.column(1)), np.asarray(batch.column(0))]))
             data, ends = _joined(batch.column(2))
             found = find_anchors(data, ends, length)
-            split = np.isin(found.key, wide)
+            split = wide.holds(found.key)
             part = np.cumsum(np.where(split, found.count, 1)) // ROWS
             edges = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1).tolist(), len(part)]
             begins = np.concatenate([[0], ends[:-1]])
@@ -113,9 +136,8 @@ def anchor_runs(texts: DataFrame, length: int, wide: np.ndarray) -> DataFrame:
     def marked(found: Anchors, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         key, content, start, count, offset = found.key, found.content, found.start, found.count, found.offset
         doc, text_id = (np.asarray(batch.column(i))[found.text] for i in range(2))
-        both = key ^ (content * 31)
-        order = np.argsort(both, kind="stable")
-        follows = np.concatenate([[False], both[order][1:] == both[order][:-1]])
+        order = np.lexsort([content, key])
+        follows = np.concatenate([[False], (key[order][1:] == key[order][:-1]) & (content[order][1:] == content[order][:-1])])
         first = np.maximum.accumulate(np.where(follows, 0, np.arange(len(order))))
         covered = np.zeros(len(order), bool)
         # Rows that repeat an id and its text hold the same in the same place, which is no earlier one.

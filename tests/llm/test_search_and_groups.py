@@ -157,6 +157,22 @@ def test_a_phrase_in_very_many_texts_is_spread_over_tasks(spark, scratch_dir, mo
     assert largest[0] < 4500
 
 
+def test_anchors_that_share_a_bit_with_a_wide_one_lose_no_repeat(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(repeats, "WIDE", 0)
+    monkeypatch.setattr(repeats, "BITS", repeats.PAGE)
+    rng = np.random.default_rng(12)
+    letters = lambda n: "".join(rng.choice(list("abcdefgh "), n))
+    passages = [letters(400) for _ in range(40)]
+    texts = {i: letters(1500) + passages[i % 40][i % 90 : 200 + i] + letters(90) for i in range(200)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    wide = repeats.wide_anchors(docs, repeats.LENGTH)
+    share = wide.holds(rng.integers(-(2**63), 2**63 - 1, 10_000)).mean()
+    assert 0 < share < 0.5
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    found = {r.doc_id: (r.n_removed, r.kept_sha256) for r in repeats.repeated_bytes(spark, scratch_dir).collect()}
+    assert found == {i: (n, hashlib.sha256(kept).hexdigest()) for i, (kept, n) in brute_repeats(texts, repeats.LENGTH).items()}
+
+
 def test_rows_that_repeat_an_id_do_not_remove_each_other(spark):
     text = "".join(np.random.default_rng(8).choice(list("abcdef "), 400))
     docs = spark.createDataFrame([(1, text), (1, text), (None, text), (2, text)], "doc_id long, text string")
