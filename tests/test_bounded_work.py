@@ -7,8 +7,10 @@ from __future__ import annotations
 
 import glob
 
+from pyspark.sql import functions as F
+
 from rowtide.operators.changes import accepted_changes
-from rowtide.plans import incidents
+from rowtide.plans import incidents, replication
 from rowtide.streaming.replicate import read_changelog, replicate_batch, unseen
 from rowtide.tables.replica import ReplicaStore
 from tests.test_recovery import DAY, frame, live, record, settings
@@ -93,3 +95,20 @@ def test_undone_changes_stay_undone_and_later_work_stays(spark, scratch_dir):
     assert live(store) == want
     replicate_batch(frame(spark, [record(0, 20, 1, "next", 4 * DAY, 3, "UPDATE")]), 2, store, conf)
     assert live(store)[0] == ("1", "next")
+
+
+def test_replays_under_several_strategies_parse_the_topic_once(spark, monkeypatch):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("binary")
+    def counted(value):
+        read.add(1)
+        return value
+
+    rows = [record(0, i, i % 20, "a", DAY + i, 0) for i in range(40)]
+    rows += [record(0, 50, 3, "b", 2 * DAY, 1, "UPDATE"), record(0, 51, 4, "a", 2 * DAY, 1, "DELETE"), record(0, 51, 4, "a", 2 * DAY, 1, "DELETE")]
+    topic = frame(spark, rows)
+    monkeypatch.setattr(replication.tables, "messages", lambda *_: topic.withColumn("value", counted("value")))
+    monkeypatch.setattr(replication.tables, "settings", lambda *_: settings(spark))
+    assert [tuple(r) for r in replication.strategy_equivalence(spark, "").collect()] == [("d", "t", 19, 19, 19, True)]
+    assert read.value == len(rows)
